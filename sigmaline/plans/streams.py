@@ -15,7 +15,7 @@ from sigmaline.session import new_work_dir, use_plant_clock
 from sigmaline.sources import records as REC
 from sigmaline.sources.lake import archive_stream, hour_range, scan_lake
 from sigmaline.sources.limits import scan_limit_lines
-from sigmaline.sources.tables import read_table, table_path
+from sigmaline.sources.tables import read_table, read_table_stream
 from sigmaline.streaming import detection as D
 
 STREAM_RECORDS_DDL = "seq bigint, arrived_at timestamp_ntz, partition_key string, datehour string, data string"
@@ -58,7 +58,7 @@ def lake_hour_range(spark: SparkSession, tables_dir: str, first: str = HOUR_RANG
 
 def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_plant_clock(spark)
-    return spark.readStream.schema(STREAM_RECORDS_DDL).parquet(table_path(tables_dir, "stream_records"))
+    return read_table_stream(spark, tables_dir, "stream_records", STREAM_RECORDS_DDL)
 
 
 def lake_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
