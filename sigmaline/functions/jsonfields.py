@@ -1,12 +1,16 @@
 """Field access on JSON text through Spark's VARIANT type.
 
-Records are parsed once with ``try_parse_json``; fields are then read by
-name. Malformed text gives null instead of an error.
+Records are parsed once with ``try_parse_json``. Each field needed is then
+extracted once as its own sub-variant column (``with_fields``); typed
+readers below work on that column. Malformed text gives null, never an
+error.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import zlib
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmaline.functions.numbers import finite_or_null
@@ -42,56 +46,78 @@ def json_path(key: str) -> str:
     return f'$["{escaped}"]'
 
 
-def field(v: Column, key: str) -> Column:
-    """The raw variant of a field; SQL null when the key is absent."""
-    return F.try_variant_get(v, json_path(key), "variant")
+def field_column(key: str) -> str:
+    """Name of the column ``with_fields`` stores a key's sub-variant in."""
+    return "_f_" + "".join(ch if ch.isalnum() else "_" for ch in key) + f"_{zlib.crc32(key.encode()) % 10_000}"
+
+
+def with_fields(df: DataFrame, v: Column, keys: list[str] | tuple[str, ...]) -> DataFrame:
+    """Extract each key's value once, as a variant column (null if absent).
+
+    The object is cast once to a struct of variants, one member per key,
+    instead of walking the record once per key.
+    """
+    members = ", ".join(f"`{k.replace('`', '``')}`: variant" for k in keys)
+    picked = df.withColumn("_fields", F.try_variant_get(v, "$", f"struct<{members}>"))
+    return picked.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        *[F.col("_fields").getField(k).alias(field_column(k)) for k in keys],
+    )
+
+
+def drop_fields(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
+    return df.drop(*[field_column(k) for k in keys])
+
 
+def col(key: str) -> Column:
+    return F.col(field_column(key))
 
-def present(v: Column, key: str) -> Column:
+
+def present(f: Column) -> Column:
     """True when the key exists and its value is not JSON null."""
-    f = field(v, key)
     return f.isNotNull() & ~F.is_variant_null(f)
 
 
-def field_type(v: Column, key: str) -> Column:
-    """The variant type name of a field (e.g. 'STRING', 'BIGINT')."""
-    return F.schema_of_variant(field(v, key))
+def is_json_null(f: Column) -> Column:
+    return f.isNotNull() & F.is_variant_null(f)
+
 
+def kind(f: Column) -> Column:
+    """The variant type name of a value (e.g. 'STRING', 'BIGINT')."""
+    return F.schema_of_variant(f)
 
-def is_number(v: Column, key: str) -> Column:
-    """True when the field holds a JSON number."""
-    return field_type(v, key).rlike(_NUMERIC_TYPE)
 
+def is_number(f: Column) -> Column:
+    """True when the value is a JSON number."""
+    return kind(f).rlike(_NUMERIC_TYPE)
 
-def text(v: Column, key: str) -> Column:
-    """A field as text. Strings come back unquoted, other scalars as written;
+
+def as_text(f: Column) -> Column:
+    """The value as text: strings unquoted, other scalars as written;
     absent and null give null."""
-    return F.when(present(v, key), F.try_variant_get(v, json_path(key), "string"))
+    return F.when(present(f), F.try_variant_get(f, "$", "string"))
 
 
-def string_field(v: Column, key: str) -> Column:
-    """A field's value only when it is a JSON string, else null."""
-    return F.when(field_type(v, key) == F.lit("STRING"), F.try_variant_get(v, json_path(key), "string"))
+def as_string(f: Column) -> Column:
+    """The value only when it is a JSON string, else null."""
+    return F.when(kind(f) == F.lit("STRING"), F.try_variant_get(f, "$", "string"))
 
 
-def lenient_double(v: Column, key: str) -> Column:
-    """A field as a finite double.
+def as_number(f: Column) -> Column:
+    """The value as a double when it is a JSON number, else null."""
+    return F.when(is_number(f), F.try_variant_get(f, "$", "double"))
 
-    A JSON number gives its value; a string that parses as a finite number
-    ("51.23") gives that number; anything else (text, NaN, booleans, null,
-    absent) gives null.
-    """
-    typ = field_type(v, key)
-    from_number = F.try_variant_get(v, json_path(key), "double")
-    from_text = F.try_variant_get(v, json_path(key), "string").try_cast("double")
-    value = F.when(typ.rlike(_NUMERIC_TYPE), from_number).when(typ == F.lit("STRING"), from_text)
-    return finite_or_null(value)
 
+def as_lenient_double(f: Column) -> Column:
+    """A finite double from a JSON number or a numeric string ("51.23");
+    text, NaN, booleans, null and absent give null."""
+    typ = kind(f)
+    value = (F.when(typ.rlike(_NUMERIC_TYPE), F.try_variant_get(f, "$", "double"))
+             .when(typ == F.lit("STRING"), F.try_variant_get(f, "$", "string").try_cast("double")))
+    return finite_or_null(value)
 
-def preferred_double(v: Column, first: str, second: str) -> Column:
-    """``first`` when that key is present and not null, else ``second``.
 
-    The choice is made on presence alone: a present but unparseable value
-    under ``first`` gives null rather than falling back.
-    """
-    return F.when(present(v, first), lenient_double(v, first)).otherwise(lenient_double(v, second))
+def preferred_double(first: Column, second: Column) -> Column:
+    """``first`` when present and not null, else ``second``. The choice is
+    made on presence alone: an unparseable ``first`` gives null."""
+    return F.when(present(first), as_lenient_double(first)).otherwise(as_lenient_double(second))

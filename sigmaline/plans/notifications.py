@@ -15,9 +15,9 @@ from sigmaline.sources.envelopes import OK, decode_envelopes
 from sigmaline.sources.tables import read_table
 
 
-def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _decoded(spark: SparkSession, tables_dir: str, keep_parsed: bool = False) -> DataFrame:
     use_plant_clock(spark)
-    return decode_envelopes(read_table(spark, tables_dir, "alert_envelopes"))
+    return decode_envelopes(read_table(spark, tables_dir, "alert_envelopes"), keep_parsed)
 
 
 def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ok = _decoded(spark, tables_dir).where(F.col("status") == OK).select("envelope_id", "record_index", "payload")
+    ok = _decoded(spark, tables_dir, keep_parsed=True).where(F.col("status") == OK).select("envelope_id", "record_index", "parsed")
     return N.alert_fields(ok)
 
 
@@ -60,12 +60,13 @@ def alert_message(spark: SparkSession, tables_dir: str, notified_at: dt.datetime
     return N.render(alert_defaults(spark, tables_dir), notified_at).select("envelope_id", "record_index", "message")
 
 
-NOTIFICATION_COLUMNS = [
-    F.col("envelope_id"), F.col("record_index"), F.col("ProductId").alias("product_id"),
-    F.col("AnomalyType").alias("anomaly_type"), F.col("direction"),
-    F.col("MeasuredValue").alias("measured_value"), F.col("UpperLimit").alias("upper_limit"),
-    F.col("LowerLimit").alias("lower_limit"), F.col("subject"), F.col("message"),
-]
+def notification_columns() -> list:
+    return [
+        F.col("envelope_id"), F.col("record_index"), F.col("ProductId").alias("product_id"),
+        F.col("AnomalyType").alias("anomaly_type"), F.col("direction"),
+        F.col("MeasuredValue").alias("measured_value"), F.col("UpperLimit").alias("upper_limit"),
+        F.col("LowerLimit").alias("lower_limit"), F.col("subject"), F.col("message"),
+    ]
 
 
 def send_notifications(spark: SparkSession, tables_dir: str, publish: Publisher | None = accept_all,
@@ -81,7 +82,7 @@ def send_notifications(spark: SparkSession, tables_dir: str, publish: Publisher
         raise ValueError("no notification target configured")
     work_dir = work_dir or new_work_dir(spark, "notify")
     rendered = N.render(alert_defaults(spark, tables_dir), notified_at)
-    notifications = rendered.select(*NOTIFICATION_COLUMNS)
+    notifications = rendered.select(*notification_columns())
     publish_each(rendered, publish).write.mode("overwrite").parquet(f"{work_dir}/receipts")
     alert_rejects(spark, tables_dir).write.mode("overwrite").parquet(f"{work_dir}/rejects")
     return notifications, spark.read.parquet(f"{work_dir}/receipts"), spark.read.parquet(f"{work_dir}/rejects")

@@ -281,3 +281,83 @@ ORACLE_SQL = {
     "reading_quality": READING_QUALITY_SQL,
     "dedup_stream_records": DEDUP_STREAM_RECORDS_SQL,
 }
+
+# Input-stream records: JSON objects only; numbers or numeric strings for
+# the measurement, the unit-named key winning when present and not null.
+def _rec_num(key: str) -> str:
+    x = f"""try_cast(json_extract_string(j, '$."{key}"') AS DOUBLE)"""
+    return f"CASE WHEN isnan({x}) OR isinf({x}) THEN NULL ELSE {x} END"
+
+
+def _rec_present(key: str) -> str:
+    return f"""coalesce(json_type(j, '$."{key}"') NOT IN ('NULL'), false)"""
+
+
+def _rec_pick(first: str, second: str) -> str:
+    return f"CASE WHEN {_rec_present(first)} THEN {_rec_num(first)} ELSE {_rec_num(second)} END"
+
+
+STREAM_OBJECTS_SQL = """
+SELECT seq, datehour, j FROM (
+  SELECT seq, datehour,
+         CASE WHEN json_valid(fixed) AND json_type(fixed::JSON) = 'OBJECT' THEN fixed::JSON END AS j
+  FROM (SELECT seq, datehour,
+               regexp_replace(data, '([:\\[,]\\s*)-?(?:NaN|Infinity)(\\s*[,}\\]])', '\\1null\\2', 'g') AS fixed
+        FROM stream_records)
+) WHERE j IS NOT NULL
+"""
+
+LAKE_SCAN_SQL = f"""
+SELECT seq, json_extract_string(j, '$.timestamp') AS timestamp,
+       {_rec_pick('thickness (µm)', 'thickness')} AS thickness,
+       json_extract_string(j, '$.product_id') AS product_id, datehour
+FROM ({STREAM_OBJECTS_SQL}) o
+"""
+
+LAKE_HOUR_RANGE_SQL = f"SELECT * FROM ({LAKE_SCAN_SQL}) WHERE datehour BETWEEN '2026/03/10/00' AND '2026/03/12/23'"
+
+READING_STREAM_SQL = f"""
+SELECT seq, event_time, machine_id, product_id, md_length, td_position, thickness, line_speed FROM (
+  SELECT seq,
+         CASE WHEN regexp_full_match(json_extract_string(j, '$.timestamp'), '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              THEN try_strptime(json_extract_string(j, '$.timestamp'), '%Y-%m-%d %H:%M:%S') END AS event_time,
+         json_extract_string(j, '$.machine_id') AS machine_id,
+         json_extract_string(j, '$.product_id') AS product_id,
+         {_rec_num('md_length (m)')} AS md_length,
+         CAST({_rec_num('td_position (mm)')} AS INTEGER) AS td_position,
+         {_rec_pick('thickness (µm)', 'thickness')} AS thickness,
+         {_rec_pick('line_speed (m/min)', 'line_speed')} AS line_speed
+  FROM ({STREAM_OBJECTS_SQL}) o
+) WHERE event_time IS NOT NULL
+"""
+
+REPLAY_STREAM_DETECTION_SQL = f"""
+SELECT * FROM ({judged_sql(f'''
+  SELECT s.seq, s.date_key, s.product_id, s.event_time, s.thickness, s.row_num, s.moving_avg,
+         b.ucl_i_d, b.lcl_i_d, b.ucl_d, b.lcl_d
+  FROM (SELECT seq, date_key, product_id, event_time, thickness,
+               row_number() OVER w AS row_num,
+               avg(thickness) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS moving_avg
+        FROM (SELECT seq, event_time, product_id, thickness, strftime(event_time, '%Y-%m-%d') AS date_key
+              FROM ({READING_STREAM_SQL}) r WHERE product_id IS NOT NULL) p
+        WINDOW w AS (PARTITION BY date_key, product_id ORDER BY event_time, seq)) s
+  JOIN ({BASELINE_SCAN_SQL}) b ON s.date_key = b.date_key AND s.product_id = b.product_id''')})
+WHERE AnomalyType <> 'Normal'
+"""
+
+RAW_LAKE_BASELINES_SQL = baseline_rows_sql(f"""
+  SELECT product_id, {_MEAN} AS mu, stddev_samp(thickness) AS sigma FROM (
+    SELECT product_id, thickness,
+           CASE WHEN regexp_full_match(timestamp, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END AS t
+    FROM ({LAKE_SCAN_SQL}) l) x
+  WHERE product_id IS NOT NULL AND t >= TIMESTAMP '2026-03-17 00:00:00' AND t < TIMESTAMP '2026-03-20 00:00:00'
+  GROUP BY product_id""", "'2026-03-20'")
+
+ORACLE_SQL.update({
+    "lake_scan": LAKE_SCAN_SQL,
+    "lake_hour_range": LAKE_HOUR_RANGE_SQL,
+    "reading_stream": READING_STREAM_SQL,
+    "replay_stream_detection": REPLAY_STREAM_DETECTION_SQL,
+    "raw_lake_baselines": RAW_LAKE_BASELINES_SQL,
+})

@@ -31,12 +31,13 @@ def explode_records(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def decode_envelopes(envelopes: DataFrame) -> DataFrame:
+def decode_envelopes(envelopes: DataFrame, keep_parsed: bool = False) -> DataFrame:
     """Decode each record: base64 (line breaks ignored) → UTF-8 → JSON object.
 
     ``status`` is ok, bad_base64, bad_utf8 or bad_json (first failure wins);
-    ``payload`` is the decoded text for ok records only. A bad record never
-    affects the others.
+    ``payload`` is the decoded text for ok records only, and with
+    ``keep_parsed`` the parsed variant is kept as ``parsed`` so later steps
+    do not parse it again. A bad record never affects the others.
     """
     rec = explode_records(envelopes)
     cleaned = F.regexp_replace(F.col("raw"), r"[\r\n]", "")
@@ -44,7 +45,8 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     text = F.when(b64_ok, F.unbase64(cleaned).cast("string"))
     rec = rec.withColumn("_text", text)
     utf8_ok = F.is_valid_utf8(F.col("_text"))
-    is_object = J.parse_json_lenient(F.col("_text")).isNotNull() & J.starts_as_object(F.col("_text"))
+    rec = rec.withColumn("_v", F.when(utf8_ok, J.parse_json_lenient(F.col("_text"))))
+    is_object = F.col("_v").isNotNull() & J.starts_as_object(F.col("_text"))
     status = (
         F.when(~b64_ok, F.lit(BAD_BASE64))
         .when(~utf8_ok, F.lit(BAD_UTF8))
@@ -52,7 +54,8 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
         .otherwise(F.lit(OK))
     )
     rec = rec.withColumn("status", status)
+    extra = [F.when(F.col("status") == OK, F.col("_v")).alias("parsed")] if keep_parsed else []
     return rec.select(
         "envelope_id", "record_index", "sequence_number", "status",
-        F.when(F.col("status") == OK, F.col("_text")).alias("payload"),
+        F.when(F.col("status") == OK, F.col("_text")).alias("payload"), *extra,
     )

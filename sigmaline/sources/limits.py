@@ -34,17 +34,18 @@ def decode_baseline_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
     Extra fields are ignored and repeated keys give repeated rows.
     """
     text = F.col(line_col)
+    keys = ("product_id", "date_key", *LIMIT_FIELDS)
     parsed = lines.withColumn("_v", J.parse_json_lenient(text))
-    v = F.col("_v")
-    pid = J.string_field(v, "product_id")
-    day = J.string_field(v, "date_key")
-    keep = v.isNotNull() & J.starts_as_object(text) & pid.isNotNull() & day.isNotNull()
+    parsed = J.with_fields(parsed, F.col("_v"), keys)
+    pid = J.as_string(J.col("product_id"))
+    day = J.as_string(J.col("date_key"))
+    keep = F.col("_v").isNotNull() & J.starts_as_object(text) & pid.isNotNull() & day.isNotNull()
     others = [c for c in lines.columns if c != line_col]
     return parsed.where(keep).select(
         *others,
         pid.alias("product_id"),
         day.alias("date_key"),
-        *[J.lenient_double(v, f).alias(f) for f in LIMIT_FIELDS],
+        *[J.as_lenient_double(J.col(f)).alias(f) for f in LIMIT_FIELDS],
     )
 
 

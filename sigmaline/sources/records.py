@@ -28,6 +28,11 @@ LINE_SPEED_KEYS = ("line_speed (m/min)", "line_speed")
 MD_LENGTH_KEY = "md_length (m)"
 TD_POSITION_KEY = "td_position (mm)"
 
+WIRE_KEYS = (
+    "timestamp", "machine_id", "product_id", MD_LENGTH_KEY, TD_POSITION_KEY,
+    *THICKNESS_KEYS, *LINE_SPEED_KEYS,
+)
+
 READING_COLUMNS = [
     "seq", "event_time", "machine_id", "product_id",
     "md_length", "td_position", "thickness", "line_speed",
@@ -45,9 +50,9 @@ def with_decoded(records: DataFrame, rules: ChartRules = DEFAULT_RULES, data_col
     bad_time. (A missing product is a separate check, see ``with_reason``.)
     """
     data = F.col(data_col)
-    v = _variant(data)
-    decoded = records.withColumn("_v", v)
-    ts = J.text(F.col("_v"), "timestamp")
+    decoded = records.withColumn("_v", _variant(data))
+    decoded = J.with_fields(decoded, F.col("_v"), WIRE_KEYS)
+    ts = J.as_text(J.col("timestamp"))
     decoded = decoded.withColumn("event_time", parse_event_time(ts, rules.time_pattern))
     reason = (
         F.when(F.col("_v").isNull(), F.lit(NOT_JSON))
@@ -57,15 +62,15 @@ def with_decoded(records: DataFrame, rules: ChartRules = DEFAULT_RULES, data_col
     return decoded.withColumn("reason", reason)
 
 
-def reading_fields(v: Column) -> list[Column]:
-    """Typed reading fields of a decoded record, by name."""
+def reading_fields() -> list[Column]:
+    """Typed reading fields of a decoded record (see ``with_decoded``)."""
     return [
-        J.text(v, "machine_id").alias("machine_id"),
-        J.text(v, "product_id").alias("product_id"),
-        J.lenient_double(v, MD_LENGTH_KEY).alias("md_length"),
-        J.lenient_double(v, TD_POSITION_KEY).try_cast("int").alias("td_position"),
-        J.preferred_double(v, *THICKNESS_KEYS).alias("thickness"),
-        J.preferred_double(v, *LINE_SPEED_KEYS).alias("line_speed"),
+        J.as_text(J.col("machine_id")).alias("machine_id"),
+        J.as_text(J.col("product_id")).alias("product_id"),
+        J.as_lenient_double(J.col(MD_LENGTH_KEY)).alias("md_length"),
+        J.as_lenient_double(J.col(TD_POSITION_KEY)).try_cast("int").alias("td_position"),
+        J.preferred_double(J.col(THICKNESS_KEYS[0]), J.col(THICKNESS_KEYS[1])).alias("thickness"),
+        J.preferred_double(J.col(LINE_SPEED_KEYS[0]), J.col(LINE_SPEED_KEYS[1])).alias("line_speed"),
     ]
 
 
@@ -77,17 +82,16 @@ def stream_readings(records: DataFrame, rules: ChartRules = DEFAULT_RULES) -> Da
     null give null. Redelivered copies stay separate rows with their own seq.
     """
     decoded = with_decoded(records, rules).where(F.col("reason").isNull())
-    v = F.col("_v")
-    return decoded.select(F.col("seq"), F.col("event_time"), *reading_fields(v)).select(*READING_COLUMNS)
+    return decoded.select(F.col("seq"), F.col("event_time"), *reading_fields()).select(*READING_COLUMNS)
 
 
 def with_reason(records: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
     """Every record with the first reason it cannot be judged, null if none:
     not_json, not_object, bad_time, then no_product."""
     decoded = with_decoded(records, rules)
-    no_product = J.text(F.col("_v"), "product_id").isNull()
+    no_product = J.as_text(J.col("product_id")).isNull()
     reason = F.coalesce(F.col("reason"), F.when(no_product, F.lit(NO_PRODUCT)))
-    return decoded.withColumn("reason", reason).drop("_v")
+    return J.drop_fields(decoded.withColumn("reason", reason).drop("_v"), WIRE_KEYS)
 
 
 def record_rejects(records: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
@@ -114,13 +118,13 @@ def lake_rows(records: DataFrame) -> DataFrame:
     ``timestamp`` stays unparsed text; ``thickness`` prefers the unit name;
     ``product_id`` is exact text. Other records are skipped.
     """
-    v = _variant(F.col("data"))
-    obj = records.withColumn("_v", v).where(F.col("_v").isNotNull() & J.starts_as_object(F.col("data")))
-    vv = F.col("_v")
+    obj = records.withColumn("_v", _variant(F.col("data")))
+    obj = obj.where(F.col("_v").isNotNull() & J.starts_as_object(F.col("data")))
+    obj = J.with_fields(obj, F.col("_v"), ("timestamp", "product_id", *THICKNESS_KEYS))
     return obj.select(
         F.col("seq"),
-        J.text(vv, "timestamp").alias("timestamp"),
-        J.preferred_double(vv, *THICKNESS_KEYS).alias("thickness"),
-        J.text(vv, "product_id").alias("product_id"),
+        J.as_text(J.col("timestamp")).alias("timestamp"),
+        J.preferred_double(J.col(THICKNESS_KEYS[0]), J.col(THICKNESS_KEYS[1])).alias("thickness"),
+        J.as_text(J.col("product_id")).alias("product_id"),
         F.col("datehour"),
     )
