@@ -46,78 +46,105 @@ def json_path(key: str) -> str:
     return f'$["{escaped}"]'
 
 
+def _safe(key: str) -> str:
+    return "".join(ch if ch.isalnum() else "_" for ch in key) + f"_{zlib.crc32(key.encode()) % 10_000}"
+
+
 def field_column(key: str) -> str:
-    """Name of the column ``with_fields`` stores a key's sub-variant in."""
-    return "_f_" + "".join(ch if ch.isalnum() else "_" for ch in key) + f"_{zlib.crc32(key.encode()) % 10_000}"
+    """Column holding a key's value as a variant (see ``with_fields``)."""
+    return "_f_" + _safe(key)
+
+
+def type_column(key: str) -> str:
+    """Column holding the variant type name of a key's value."""
+    return "_t_" + _safe(key)
+
 
+def number_column(key: str) -> str:
+    """Column holding a key's value read leniently as a double."""
+    return "_n_" + _safe(key)
 
-def with_fields(df: DataFrame, v: Column, keys: list[str] | tuple[str, ...]) -> DataFrame:
-    """Extract each key's value once, as a variant column (null if absent).
 
-    The object is cast once to a struct of variants, one member per key,
-    instead of walking the record once per key.
+def with_fields(df: DataFrame, v: Column, keys, numbers=()) -> DataFrame:
+    """Extract the given keys of a parsed object, once each.
+
+    Adds, per key, its value as a variant (null when absent) and its type
+    name; for keys in ``numbers`` also its lenient double (a JSON number, or
+    a string that parses as one). Each step is its own projection: the
+    values are computed once per row and the readers below only refer to
+    them, which keeps the generated code small.
     """
     members = ", ".join(f"`{k.replace('`', '``')}`: variant" for k in keys)
-    picked = df.withColumn("_fields", F.try_variant_get(v, "$", f"struct<{members}>"))
-    return picked.select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        *[F.col("_fields").getField(k).alias(field_column(k)) for k in keys],
-    )
+    base = [F.col(f"`{c}`") for c in df.columns]
+    picked = df.select(*base, F.try_variant_get(v, "$", f"struct<{members}>").alias("_fields"))
+    split = picked.select(*base, *[F.col("_fields").getField(k).alias(field_column(k)) for k in keys])
+    typed = split.select("*", *[F.schema_of_variant(F.col(field_column(k))).alias(type_column(k)) for k in keys])
+    if not numbers:
+        return typed
+    return typed.select("*", *[_lenient_number(k).alias(number_column(k)) for k in numbers])
 
 
-def drop_fields(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
-    return df.drop(*[field_column(k) for k in keys])
+def drop_fields(df: DataFrame, keys) -> DataFrame:
+    cols = [c for k in keys for c in (field_column(k), type_column(k), number_column(k))]
+    return df.drop(*cols)
 
 
-def col(key: str) -> Column:
+def _f(key: str) -> Column:
     return F.col(field_column(key))
 
 
-def present(f: Column) -> Column:
+def kind(key: str) -> Column:
+    """The variant type name of the key's value (e.g. 'STRING', 'BIGINT')."""
+    return F.col(type_column(key))
+
+
+def present(key: str) -> Column:
     """True when the key exists and its value is not JSON null."""
-    return f.isNotNull() & ~F.is_variant_null(f)
+    return _f(key).isNotNull() & ~F.is_variant_null(_f(key))
 
 
-def is_json_null(f: Column) -> Column:
-    return f.isNotNull() & F.is_variant_null(f)
+def is_json_null(key: str) -> Column:
+    return _f(key).isNotNull() & F.is_variant_null(_f(key))
 
 
-def kind(f: Column) -> Column:
-    """The variant type name of a value (e.g. 'STRING', 'BIGINT')."""
-    return F.schema_of_variant(f)
+def is_absent(key: str) -> Column:
+    return _f(key).isNull()
 
 
-def is_number(f: Column) -> Column:
+def is_number(key: str) -> Column:
     """True when the value is a JSON number."""
-    return kind(f).rlike(_NUMERIC_TYPE)
+    return kind(key).rlike(_NUMERIC_TYPE)
 
 
-def as_text(f: Column) -> Column:
+def as_text(key: str) -> Column:
     """The value as text: strings unquoted, other scalars as written;
     absent and null give null."""
-    return F.when(present(f), F.try_variant_get(f, "$", "string"))
+    return F.when(present(key), F.try_variant_get(_f(key), "$", "string"))
 
 
-def as_string(f: Column) -> Column:
+def as_string(key: str) -> Column:
     """The value only when it is a JSON string, else null."""
-    return F.when(kind(f) == F.lit("STRING"), F.try_variant_get(f, "$", "string"))
+    return F.when(kind(key) == F.lit("STRING"), F.try_variant_get(_f(key), "$", "string"))
 
 
-def as_number(f: Column) -> Column:
+def as_number(key: str) -> Column:
     """The value as a double when it is a JSON number, else null."""
-    return F.when(is_number(f), F.try_variant_get(f, "$", "double"))
+    return F.when(is_number(key), F.try_variant_get(_f(key), "$", "double"))
+
+
+def _lenient_number(key: str) -> Column:
+    return (F.when(kind(key).rlike(_NUMERIC_TYPE), F.try_variant_get(_f(key), "$", "double"))
+            .when(kind(key) == F.lit("STRING"), F.try_variant_get(_f(key), "$", "string").try_cast("double")))
 
 
-def as_lenient_double(f: Column) -> Column:
+def lenient_double(key: str) -> Column:
     """A finite double from a JSON number or a numeric string ("51.23");
-    text, NaN, booleans, null and absent give null."""
-    typ = kind(f)
-    value = (F.when(typ.rlike(_NUMERIC_TYPE), F.try_variant_get(f, "$", "double"))
-             .when(typ == F.lit("STRING"), F.try_variant_get(f, "$", "string").try_cast("double")))
-    return finite_or_null(value)
+    text, NaN, booleans, null and absent give null. The key must be listed
+    in ``numbers`` of ``with_fields``."""
+    return finite_or_null(F.col(number_column(key)))
 
 
-def preferred_double(first: Column, second: Column) -> Column:
+def preferred_double(first: str, second: str) -> Column:
     """``first`` when present and not null, else ``second``. The choice is
     made on presence alone: an unparseable ``first`` gives null."""
-    return F.when(present(first), as_lenient_double(first)).otherwise(as_lenient_double(second))
+    return F.when(present(first), lenient_double(first)).otherwise(lenient_double(second))

@@ -34,6 +34,12 @@ def number_readings(prepared: DataFrame) -> DataFrame:
     Rows with a null measurement take numbers too. Identical redelivered
     copies share seq and take consecutive numbers; being identical, which
     copy comes first does not matter.
+
+    The readings are shuffled once, by (date_key, product_id, second), to
+    rank them within their second. Alongside, a grouped count per second
+    (combined map-side, so only counts cross the network) feeds a running
+    sum over each product-day (at most 86,400 rows per group), and these
+    offsets are joined back on the keys the ranked rows are partitioned by.
     """
     second_keys = [*KEYS, "event_time"]
     per_second = prepared.groupBy(*second_keys).agg(F.count(F.lit(1)).alias("_in_second"))

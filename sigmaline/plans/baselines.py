@@ -13,7 +13,7 @@ from sigmaline.operators import limits as L
 from sigmaline.plans import common
 from sigmaline.plans.defaults import ARRIVAL_SLACK_HOURS, EMPTY_DAY, RUN_DAY
 from sigmaline.session import new_work_dir
-from sigmaline.sources.lake import hour_range
+from sigmaline.sources.lake import hour_filter
 from sigmaline.sources.limits import BASELINE_COLUMNS, LIMIT_FIELDS, read_baseline_files, write_baselines
 from sigmaline.sources.records import lake_rows
 
@@ -100,7 +100,7 @@ def raw_lake_baselines(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     start, end = L.window_bounds(as_of)
     first = start.strftime("%Y/%m/%d/%H")
     last = (end + dt.timedelta(hours=slack_hours)).strftime("%Y/%m/%d/%H")
-    records = hour_range(common.stream_records(spark, tables_dir), first, last, column="datehour")
+    records = common.stream_records(spark, tables_dir, prefilter=hour_filter(first, last))
     rows = lake_rows(records)
     et = parse_event_time(F.col("timestamp"))
     window = rows.select(F.col("seq"), et.alias("event_time"), "product_id", "thickness").where(

@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmaline.config import DEFAULT_RULES, ChartRules
-from sigmaline.session import use_plant_clock
+from sigmaline.session import spread, use_plant_clock
 from sigmaline.sources.limits import scan_limit_lines
 from sigmaline.sources.readings import prepare_readings, time_window_prefilter
 from sigmaline.sources.tables import read_table
 
 
-def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def readings(spark: SparkSession, tables_dir: str, *, prefilter=None) -> DataFrame:
+    """The readings table; ``prefilter`` is applied at the scan, so it
+    reaches the Parquet reader."""
     use_plant_clock(spark)
-    return read_table(spark, tables_dir, "readings")
+    raw = read_table(spark, tables_dir, "readings")
+    if prefilter is not None:
+        raw = raw.where(prefilter)
+    return raw
 
 
 def prepared(spark: SparkSession, tables_dir: str, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
@@ -32,7 +37,7 @@ def prepared_between(spark: SparkSession, tables_dir: str, start: dt.datetime, e
     row groups outside the window are skipped before any parsing.
     """
     fmt = "%Y-%m-%d %H:%M:%S"
-    raw = readings(spark, tables_dir).where(time_window_prefilter(start.strftime(fmt), end.strftime(fmt)))
+    raw = readings(spark, tables_dir, prefilter=time_window_prefilter(start.strftime(fmt), end.strftime(fmt)))
     p = prepare_readings(raw, rules)
     return p.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
 
@@ -43,6 +48,12 @@ def published_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_limit_lines(read_table(spark, tables_dir, "limit_lines"))
 
 
-def stream_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_records(spark: SparkSession, tables_dir: str, *, prefilter=None) -> DataFrame:
+    """The input-stream records, spread over all cores before the JSON
+    decoding when the scan alone would not; ``prefilter`` is applied at the
+    scan."""
     use_plant_clock(spark)
-    return read_table(spark, tables_dir, "stream_records")
+    raw = read_table(spark, tables_dir, "stream_records")
+    if prefilter is not None:
+        raw = raw.where(prefilter)
+    return spread(raw, "seq")

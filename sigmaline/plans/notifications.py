@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from sigmaline.operators import notify as N
 from sigmaline.operators.delivery import Publisher, accept_all, publish_each
 from sigmaline.plans.defaults import NOTIFIED_AT
-from sigmaline.session import new_work_dir, use_plant_clock
+from sigmaline.session import new_work_dir, spread, use_plant_clock
 from sigmaline.sources.envelopes import OK, decode_envelopes
 from sigmaline.sources.tables import read_table
 
 
 def _decoded(spark: SparkSession, tables_dir: str, keep_parsed: bool = False) -> DataFrame:
     use_plant_clock(spark)
-    return decode_envelopes(read_table(spark, tables_dir, "alert_envelopes"), keep_parsed)
+    return decode_envelopes(spread(read_table(spark, tables_dir, "alert_envelopes"), "envelope_id"), keep_parsed)
 
 
 def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from sigmaline.plans import common
 from sigmaline.plans.defaults import HOUR_RANGE, NOTIFIED_AT
 from sigmaline.session import new_work_dir, use_plant_clock
 from sigmaline.sources import records as REC
-from sigmaline.sources.lake import archive_stream, hour_range, scan_lake
+from sigmaline.sources.lake import archive_stream, hour_filter, scan_lake
 from sigmaline.sources.limits import scan_limit_lines
 from sigmaline.sources.tables import read_table, read_table_stream
 from sigmaline.streaming import detection as D
@@ -52,7 +52,7 @@ def lake_hour_range(spark: SparkSession, tables_dir: str, first: str = HOUR_RANG
     The hour filter is applied to the stored records before decoding, so it
     reaches the Parquet scan (or prunes hour folders of an archive).
     """
-    records = hour_range(common.stream_records(spark, tables_dir), first, last, column="datehour")
+    records = common.stream_records(spark, tables_dir, prefilter=hour_filter(first, last))
     return REC.lake_rows(records)
 
 

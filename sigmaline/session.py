@@ -53,3 +53,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Redistribute a scan that yields fewer splits than the cluster has
+    task slots, so expensive per-row decoding runs on every core.
+
+    A large table arrives in thousands of splits and is returned as is; a
+    small file stored as one row group would otherwise be decoded by one
+    task. Rows are hash-partitioned on ``key``, which is deterministic, so
+    a retried task sees the same rows.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, key)
+    return df

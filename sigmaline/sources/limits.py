@@ -36,16 +36,16 @@ def decode_baseline_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
     text = F.col(line_col)
     keys = ("product_id", "date_key", *LIMIT_FIELDS)
     parsed = lines.withColumn("_v", J.parse_json_lenient(text))
-    parsed = J.with_fields(parsed, F.col("_v"), keys)
-    pid = J.as_string(J.col("product_id"))
-    day = J.as_string(J.col("date_key"))
+    parsed = J.with_fields(parsed, F.col("_v"), keys, LIMIT_FIELDS)
+    pid = J.as_string("product_id")
+    day = J.as_string("date_key")
     keep = F.col("_v").isNotNull() & J.starts_as_object(text) & pid.isNotNull() & day.isNotNull()
     others = [c for c in lines.columns if c != line_col]
     return parsed.where(keep).select(
         *others,
         pid.alias("product_id"),
         day.alias("date_key"),
-        *[J.as_lenient_double(J.col(f)).alias(f) for f in LIMIT_FIELDS],
+        *[J.lenient_double(f).alias(f) for f in LIMIT_FIELDS],
     )
 
 

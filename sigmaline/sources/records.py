@@ -33,6 +33,8 @@ WIRE_KEYS = (
     *THICKNESS_KEYS, *LINE_SPEED_KEYS,
 )
 
+NUMBER_KEYS = (MD_LENGTH_KEY, TD_POSITION_KEY, *THICKNESS_KEYS, *LINE_SPEED_KEYS)
+
 READING_COLUMNS = [
     "seq", "event_time", "machine_id", "product_id",
     "md_length", "td_position", "thickness", "line_speed",
@@ -51,8 +53,8 @@ def with_decoded(records: DataFrame, rules: ChartRules = DEFAULT_RULES, data_col
     """
     data = F.col(data_col)
     decoded = records.withColumn("_v", _variant(data))
-    decoded = J.with_fields(decoded, F.col("_v"), WIRE_KEYS)
-    ts = J.as_text(J.col("timestamp"))
+    decoded = J.with_fields(decoded, F.col("_v"), WIRE_KEYS, NUMBER_KEYS)
+    ts = J.as_text("timestamp")
     decoded = decoded.withColumn("event_time", parse_event_time(ts, rules.time_pattern))
     reason = (
         F.when(F.col("_v").isNull(), F.lit(NOT_JSON))
@@ -65,12 +67,12 @@ def with_decoded(records: DataFrame, rules: ChartRules = DEFAULT_RULES, data_col
 def reading_fields() -> list[Column]:
     """Typed reading fields of a decoded record (see ``with_decoded``)."""
     return [
-        J.as_text(J.col("machine_id")).alias("machine_id"),
-        J.as_text(J.col("product_id")).alias("product_id"),
-        J.as_lenient_double(J.col(MD_LENGTH_KEY)).alias("md_length"),
-        J.as_lenient_double(J.col(TD_POSITION_KEY)).try_cast("int").alias("td_position"),
-        J.preferred_double(J.col(THICKNESS_KEYS[0]), J.col(THICKNESS_KEYS[1])).alias("thickness"),
-        J.preferred_double(J.col(LINE_SPEED_KEYS[0]), J.col(LINE_SPEED_KEYS[1])).alias("line_speed"),
+        J.as_text("machine_id").alias("machine_id"),
+        J.as_text("product_id").alias("product_id"),
+        J.lenient_double(MD_LENGTH_KEY).alias("md_length"),
+        J.lenient_double(TD_POSITION_KEY).try_cast("int").alias("td_position"),
+        J.preferred_double(*THICKNESS_KEYS).alias("thickness"),
+        J.preferred_double(*LINE_SPEED_KEYS).alias("line_speed"),
     ]
 
 
@@ -89,7 +91,7 @@ def with_reason(records: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFr
     """Every record with the first reason it cannot be judged, null if none:
     not_json, not_object, bad_time, then no_product."""
     decoded = with_decoded(records, rules)
-    no_product = J.as_text(J.col("product_id")).isNull()
+    no_product = J.as_text("product_id").isNull()
     reason = F.coalesce(F.col("reason"), F.when(no_product, F.lit(NO_PRODUCT)))
     return J.drop_fields(decoded.withColumn("reason", reason).drop("_v"), WIRE_KEYS)
 
@@ -120,11 +122,11 @@ def lake_rows(records: DataFrame) -> DataFrame:
     """
     obj = records.withColumn("_v", _variant(F.col("data")))
     obj = obj.where(F.col("_v").isNotNull() & J.starts_as_object(F.col("data")))
-    obj = J.with_fields(obj, F.col("_v"), ("timestamp", "product_id", *THICKNESS_KEYS))
+    obj = J.with_fields(obj, F.col("_v"), ("timestamp", "product_id", *THICKNESS_KEYS), THICKNESS_KEYS)
     return obj.select(
         F.col("seq"),
-        J.as_text(J.col("timestamp")).alias("timestamp"),
-        J.preferred_double(J.col(THICKNESS_KEYS[0]), J.col(THICKNESS_KEYS[1])).alias("thickness"),
-        J.as_text(J.col("product_id")).alias("product_id"),
+        J.as_text("timestamp").alias("timestamp"),
+        J.preferred_double(*THICKNESS_KEYS).alias("thickness"),
+        J.as_text("product_id").alias("product_id"),
         F.col("datehour"),
     )
