@@ -9,6 +9,7 @@ from sigmaline.operators.encode import encode_records
 from sigmaline.plans import common
 from sigmaline.session import use_plant_clock
 from sigmaline.sources import readings as RD
+from sigmaline.sources.csvfiles import csv_readings as read_csv_lines
 from sigmaline.sources.csvfiles import header_groups
 from sigmaline.sources.tables import read_table
 
@@ -43,3 +44,10 @@ def csv_header_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collectors' CSV files grouped by header."""
     use_plant_clock(spark)
     return header_groups(read_table(spark, tables_dir, "csv_lines"))
+
+
+def csv_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collectors' CSV data lines as typed readings, each line read with
+    its own file's header."""
+    use_plant_clock(spark)
+    return read_csv_lines(read_table(spark, tables_dir, "csv_lines"))
