@@ -361,3 +361,40 @@ ORACLE_SQL.update({
     "replay_stream_detection": REPLAY_STREAM_DETECTION_SQL,
     "raw_lake_baselines": RAW_LAKE_BASELINES_SQL,
 })
+
+# Per record: the first of five attempts without a scripted fault delivers it.
+BATCHED_DELIVERY_SQL = """
+WITH f AS (SELECT DISTINCT seq, attempt, error_code FROM send_faults WHERE attempt BETWEEN 1 AND 5),
+firsts AS (
+  SELECT s.seq, min(a.attempt) AS ok_at
+  FROM stream_records s CROSS JOIN (SELECT range AS attempt FROM range(1, 6)) a
+  WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.seq = s.seq AND f.attempt = a.attempt)
+  GROUP BY s.seq
+)
+SELECT s.seq,
+       CASE WHEN ok_at IS NULL THEN 'failed' ELSE 'delivered' END AS status,
+       CAST(coalesce(ok_at, 5) AS INTEGER) AS attempts,
+       f.error_code AS last_error
+FROM stream_records s LEFT JOIN firsts USING (seq)
+LEFT JOIN f ON f.seq = s.seq AND f.attempt = coalesce(ok_at - 1, 5)
+"""
+
+DECODE_REJECTS_SQL = f"""
+SELECT reason, count(*) AS records FROM (
+  SELECT CASE
+           WHEN NOT json_valid(fixed) THEN 'not_json'
+           WHEN json_type(fixed::JSON) <> 'OBJECT' THEN 'not_object'
+           WHEN NOT coalesce(regexp_full_match(json_extract_string(fixed::JSON, '$.timestamp'),
+                                               '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}'), false)
+                OR try_strptime(json_extract_string(fixed::JSON, '$.timestamp'), '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_time'
+           WHEN json_extract_string(fixed::JSON, '$.product_id') IS NULL THEN 'no_product'
+         END AS reason
+  FROM (SELECT regexp_replace(data, '([:\\[,]\\s*)-?(?:NaN|Infinity)(\\s*[,}}\\]])', '\\1null\\2', 'g') AS fixed
+        FROM stream_records)
+) WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+ORACLE_SQL.update({
+    "batched_delivery": BATCHED_DELIVERY_SQL,
+    "decode_rejects": DECODE_REJECTS_SQL,
+})

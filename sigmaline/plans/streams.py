@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sigmaline.config import DEFAULT_RULES
 from sigmaline.operators import notify as N
 from sigmaline.operators import reports as R
-from sigmaline.operators.delivery import ScriptedEndpoint, deliver_in_chunks
+from sigmaline.operators.delivery import Publisher, ScriptedEndpoint, accept_all, deliver_in_chunks, publish_each
 from sigmaline.plans import common
 from sigmaline.plans.defaults import HOUR_RANGE, NOTIFIED_AT
 from sigmaline.session import new_work_dir, use_plant_clock
@@ -148,15 +148,34 @@ def stream_from_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("seq bigint, event_time timestamp, product_id string, thickness double").parquet(f"{work}/out")
 
 
-def stream_alert_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every alert of the live detector rendered as a notification, end to
-    end: the alerts pass through the JSON alert sink, and each micro-batch's
-    notifications are rendered from what the sink holds."""
-    out = run_detector(spark, tables_dir)
+ALERT_KEYS = ("ProductId", "TargetTime", "AnomalyType", "BaselineRef")
+
+
+def notify_stream_alerts(publish: Publisher, out_dir: str, notified_at=None):
+    """A per-micro-batch callback that renders the batch's alerts (as read
+    back from the JSON alert sink) and publishes each one once. Receipts go
+    to ``{out_dir}/receipts``, one folder per batch, replaced on a re-run,
+    so a restart publishes every alert at least once."""
+    def on_alerts(alerts: DataFrame, batch_id: int) -> None:
+        when = notified_at or N.plant_now()
+        rendered = N.render(alerts, when).withColumn(
+            "message", N.message(N.breach_direction(alerts), when,
+                                 target_time=F.date_format("TargetTime", DEFAULT_RULES.time_pattern)))
+        receipts = publish_each(rendered, publish, keys=ALERT_KEYS)
+        receipts.write.mode("overwrite").parquet(f"{out_dir}/receipts/batch={batch_id:012d}")
+    return on_alerts
+
+
+def stream_alert_notifications(spark: SparkSession, tables_dir: str, publish: Publisher = accept_all) -> DataFrame:
+    """Every alert of the live detector turned into a published notification,
+    end to end: alerts pass through the JSON alert sink, and each
+    micro-batch's alerts are rendered and published one by one."""
+    work = new_work_dir(spark, "stream-notify")
+    out = run_detector(spark, tables_dir, on_alerts=notify_stream_alerts(publish, work, NOTIFIED_AT))
     alerts = D.read_alerts(spark, f"{out}/{D.ALERTS}")
-    rendered = N.render(alerts.withColumn("TargetTime", F.col("TargetTime")), NOTIFIED_AT)
-    rendered = rendered.withColumn(
-        "message", N.message(rendered, NOTIFIED_AT, target_time=F.date_format("TargetTime", DEFAULT_RULES.time_pattern)))
+    rendered = N.render(alerts, NOTIFIED_AT).withColumn(
+        "message", N.message(N.breach_direction(alerts), NOTIFIED_AT,
+                             target_time=F.date_format("TargetTime", DEFAULT_RULES.time_pattern)))
     return rendered.select("ProductId", "TargetTime", "AnomalyType", "MeasuredValue", "UpperLimit", "LowerLimit",
                            "direction", "subject", "message")
 
