@@ -20,6 +20,11 @@ def parse_event_time(text: Column, pattern: str = DEFAULT_RULES.time_pattern) ->
     with the session in UTC they read back unchanged.
     """
     shaped = text.rlike(_TIME_SHAPE)
+    if pattern == DEFAULT_RULES.time_pattern:
+        # Once the shape is exact, a plain cast parses the same text (and
+        # rejects the same impossible dates and times) at a fraction of the
+        # cost of a pattern-driven parse.
+        return F.when(shaped, text.try_cast("timestamp"))
     return F.when(shaped, F.try_to_timestamp(text, F.lit(pattern)))
 
 

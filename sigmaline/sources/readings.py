@@ -66,5 +66,9 @@ def prepare_readings(readings: DataFrame, rules: ChartRules = DEFAULT_RULES) ->
         event_time.alias("event_time"),
         F.col("product_id"),
         nan_to_null(measurement(readings)).alias("thickness"),
+        F.col("timestamp"),
     ).where(F.col("event_time").isNotNull() & F.col("product_id").isNotNull())
-    return prepared.withColumn("date_key", day_key(F.col("event_time"), rules.date_pattern))
+    # A valid time is exactly 'yyyy-MM-dd HH:mm:ss', so its first ten
+    # characters are the day key.
+    date_key = F.substring(F.col("timestamp"), 1, 10) if rules.date_pattern == "yyyy-MM-dd" else day_key(F.col("event_time"), rules.date_pattern)
+    return prepared.withColumn("date_key", date_key).drop("timestamp")

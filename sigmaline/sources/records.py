@@ -1,6 +1,8 @@
 """Decoding of input-stream records: one JSON object per record.
 
 The same decoder serves the live stream, the raw lake and batch replays.
+Records are parsed by Spark's streaming JSON reader straight into the wire
+fields, as text, then typed.
 A record is usable when its text is a JSON object with a valid
 ``yyyy-MM-dd HH:mm:ss`` timestamp; every other record is set aside with a
 reason instead of failing the job.
@@ -10,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sigmaline.config import DEFAULT_RULES, ChartRules
 from sigmaline.functions import jsonfields as J
+from sigmaline.functions.numbers import finite_or_null
 from sigmaline.functions.times import day_key, parse_event_time
 
 # Reasons a record cannot be used, in the order they are tested.
@@ -41,24 +45,57 @@ READING_COLUMNS = [
 ]
 
 
-def _variant(data: Column) -> Column:
-    return J.parse_json_lenient(data)
+def _record_schema(keys) -> T.StructType:
+    """Every wire field as text, plus a slot for records that do not parse.
+
+    Reading each field as text accepts numbers and numeric strings alike
+    (the number's own text), leaves absent and null fields null, and keeps
+    nested values as their JSON text; typing happens afterwards.
+    """
+    return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField(_CORRUPT, T.StringType())])
+
+
+_CORRUPT = "_corrupt_record"
+
+
+def _parse(data: Column, keys) -> Column:
+    return F.from_json(data, _record_schema(keys), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+
+
+def _wire(key: str) -> Column:
+    return F.col("_j").getField(key)
+
+
+def _is_object(data: Column) -> Column:
+    return F.col("_j").isNotNull() & F.col("_j").getField(_CORRUPT).isNull() & J.starts_as_object(data)
+
+
+def number(text: Column) -> Column:
+    """A finite double from a field's text (a JSON number or a numeric
+    string); text, NaN, infinities, booleans, null and absent give null."""
+    return finite_or_null(text.try_cast("double"))
+
+
+def preferred_number(first: str, second: str) -> Column:
+    """The field ``first`` when present and not null, else ``second``. The
+    choice is made on presence alone: an unparseable ``first`` gives null."""
+    return F.when(_wire(first).isNotNull(), number(_wire(first))).otherwise(number(_wire(second)))
 
 
 def with_decoded(records: DataFrame, rules: ChartRules = DEFAULT_RULES, data_col: str = "data") -> DataFrame:
-    """Add the parsed record ``_v``, its event time and the first reject reason.
+    """Add the parsed record ``_j``, its event time and the first reject reason.
 
-    ``reason`` is null for a usable record, else one of not_json, not_object,
-    bad_time. (A missing product is a separate check, see ``with_reason``.)
+    The record text is parsed once, by Spark's streaming JSON reader, into
+    the wire fields. ``reason`` is null for a usable record, else one of
+    not_json, not_object, bad_time. (A missing product is a separate check,
+    see ``with_reason``.) Only records that are not objects are parsed a
+    second time, to tell text that is not JSON from JSON that is no object.
     """
     data = F.col(data_col)
-    decoded = records.withColumn("_v", _variant(data))
-    decoded = J.with_fields(decoded, F.col("_v"), WIRE_KEYS, NUMBER_KEYS)
-    ts = J.as_text("timestamp")
-    decoded = decoded.withColumn("event_time", parse_event_time(ts, rules.time_pattern))
+    decoded = records.withColumn("_j", _parse(data, WIRE_KEYS))
+    decoded = decoded.withColumn("event_time", parse_event_time(_wire("timestamp"), rules.time_pattern))
     reason = (
-        F.when(F.col("_v").isNull(), F.lit(NOT_JSON))
-        .when(~J.starts_as_object(data), F.lit(NOT_OBJECT))
+        F.when(~_is_object(data), F.when(J.parse_json_lenient(data).isNull(), F.lit(NOT_JSON)).otherwise(F.lit(NOT_OBJECT)))
         .when(F.col("event_time").isNull(), F.lit(BAD_TIME))
     )
     return decoded.withColumn("reason", reason)
@@ -67,12 +104,12 @@ def with_decoded(records: DataFrame, rules: ChartRules = DEFAULT_RULES, data_col
 def reading_fields() -> list[Column]:
     """Typed reading fields of a decoded record (see ``with_decoded``)."""
     return [
-        J.as_text("machine_id").alias("machine_id"),
-        J.as_text("product_id").alias("product_id"),
-        J.lenient_double(MD_LENGTH_KEY).alias("md_length"),
-        J.lenient_double(TD_POSITION_KEY).try_cast("int").alias("td_position"),
-        J.preferred_double(*THICKNESS_KEYS).alias("thickness"),
-        J.preferred_double(*LINE_SPEED_KEYS).alias("line_speed"),
+        _wire("machine_id").alias("machine_id"),
+        _wire("product_id").alias("product_id"),
+        number(_wire(MD_LENGTH_KEY)).alias("md_length"),
+        number(_wire(TD_POSITION_KEY)).try_cast("int").alias("td_position"),
+        preferred_number(*THICKNESS_KEYS).alias("thickness"),
+        preferred_number(*LINE_SPEED_KEYS).alias("line_speed"),
     ]
 
 
@@ -91,9 +128,9 @@ def with_reason(records: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFr
     """Every record with the first reason it cannot be judged, null if none:
     not_json, not_object, bad_time, then no_product."""
     decoded = with_decoded(records, rules)
-    no_product = J.as_text("product_id").isNull()
+    no_product = _wire("product_id").isNull()
     reason = F.coalesce(F.col("reason"), F.when(no_product, F.lit(NO_PRODUCT)))
-    return J.drop_fields(decoded.withColumn("reason", reason).drop("_v"), WIRE_KEYS)
+    return decoded.withColumn("reason", reason).drop("_j")
 
 
 def record_rejects(records: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
@@ -120,13 +157,12 @@ def lake_rows(records: DataFrame) -> DataFrame:
     ``timestamp`` stays unparsed text; ``thickness`` prefers the unit name;
     ``product_id`` is exact text. Other records are skipped.
     """
-    obj = records.withColumn("_v", _variant(F.col("data")))
-    obj = obj.where(F.col("_v").isNotNull() & J.starts_as_object(F.col("data")))
-    obj = J.with_fields(obj, F.col("_v"), ("timestamp", "product_id", *THICKNESS_KEYS), THICKNESS_KEYS)
+    obj = records.withColumn("_j", _parse(F.col("data"), ("timestamp", "product_id", *THICKNESS_KEYS)))
+    obj = obj.where(_is_object(F.col("data")))
     return obj.select(
         F.col("seq"),
-        J.as_text("timestamp").alias("timestamp"),
-        J.preferred_double(*THICKNESS_KEYS).alias("thickness"),
-        J.as_text("product_id").alias("product_id"),
+        _wire("timestamp").alias("timestamp"),
+        preferred_number(*THICKNESS_KEYS).alias("thickness"),
+        _wire("product_id").alias("product_id"),
         F.col("datehour"),
     )
