@@ -18,6 +18,11 @@ from sigmaline.sources.limits import BASELINE_COLUMNS, LIMIT_FIELDS, read_baseli
 from sigmaline.sources.records import lake_rows
 
 
+def baseline_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published baseline line as one table, bad lines skipped."""
+    return common.published_baselines(spark, tables_dir)
+
+
 def _window(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     start, end = L.window_bounds(as_of)
     return common.prepared_between(spark, tables_dir, start, end)

@@ -398,3 +398,104 @@ ORACLE_SQL.update({
     "batched_delivery": BATCHED_DELIVERY_SQL,
     "decode_rejects": DECODE_REJECTS_SQL,
 })
+
+BASELINE_AUDIT_SQL = f"""
+SELECT p.line_id, p.date_key, p.product_id, c.product_id IS NOT NULL AS computed_found,
+       CASE WHEN c.product_id IS NOT NULL THEN
+         greatest(abs(p.mean - c.mean), abs(p.std_dev - c.std_dev), abs(p.ucl_i_d - c.ucl_i_d),
+                  abs(p.lcl_i_d - c.lcl_i_d), abs(p.ucl_d - c.ucl_d), abs(p.lcl_d - c.lcl_d)) END AS max_abs_diff,
+       CASE WHEN c.product_id IS NULL THEN 'missing'
+            WHEN greatest(abs(p.mean - c.mean), abs(p.std_dev - c.std_dev), abs(p.ucl_i_d - c.ucl_i_d),
+                          abs(p.lcl_i_d - c.lcl_i_d), abs(p.ucl_d - c.ucl_d), abs(p.lcl_d - c.lcl_d)) IS NULL
+              OR greatest(abs(p.mean - c.mean), abs(p.std_dev - c.std_dev), abs(p.ucl_i_d - c.ucl_i_d),
+                          abs(p.lcl_i_d - c.lcl_i_d), abs(p.ucl_d - c.ucl_d), abs(p.lcl_d - c.lcl_d)) <= 0.0001 THEN 'match'
+            ELSE 'differs' END AS status
+FROM ({BASELINE_SCAN_SQL}) p
+LEFT JOIN ({BACKFILL_BASELINES_SQL}) c ON p.date_key = c.date_key AND p.product_id = c.product_id
+"""
+
+ORACLE_SQL.update({
+    "baseline_scan": BASELINE_SCAN_SQL,
+    "baseline_audit": BASELINE_AUDIT_SQL,
+})
+
+# Alert envelopes: one row per record, decoded base64 → UTF-8 → JSON object.
+ENVELOPE_DECODE_SQL = r"""
+WITH rec AS (
+  SELECT envelope_id, CAST(generate_subscripts(Records, 1) AS INTEGER) AS record_index, unnest(Records) AS r
+  FROM alert_envelopes
+), cleaned AS (
+  SELECT envelope_id, record_index, r.kinesis.sequenceNumber AS sequence_number,
+         regexp_replace(r.kinesis.data, '[\r\n]', '', 'g') AS b64
+  FROM rec
+), decoded AS (
+  SELECT *, CASE WHEN regexp_full_match(b64, '(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
+                 THEN from_base64(b64) END AS bytes
+  FROM cleaned
+), texts AS (
+  SELECT *, try(decode(bytes)) AS txt FROM decoded
+), judged AS (
+  SELECT *, regexp_replace(txt, '([:\[,]\s*)-?(?:NaN|Infinity)(\s*[,}\]])', '\1null\2', 'g') AS fixed FROM texts
+)
+SELECT envelope_id, record_index, sequence_number,
+       CASE WHEN bytes IS NULL THEN 'bad_base64'
+            WHEN txt IS NULL THEN 'bad_utf8'
+            WHEN coalesce(json_type(try_cast(fixed AS JSON)), '') <> 'OBJECT' THEN 'bad_json'
+            ELSE 'ok' END AS status,
+       CASE WHEN bytes IS NOT NULL AND txt IS NOT NULL AND json_type(try_cast(fixed AS JSON)) = 'OBJECT'
+            THEN txt END AS payload
+FROM judged
+"""
+
+
+def _alert_text(key: str) -> str:
+    return f"coalesce(CASE WHEN json_type(j, '$.{key}') <> 'NULL' THEN json_extract_string(j, '$.{key}') END, 'unknown') AS {key}"
+
+
+_NUMERIC_JSON = "('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT')"
+
+
+def _alert_number(key: str) -> str:
+    return (f"CASE WHEN json_type(j, '$.{key}') IS NULL THEN 0.0 "
+            f"WHEN json_type(j, '$.{key}') IN {_NUMERIC_JSON} THEN CAST(json_extract(j, '$.{key}') AS DOUBLE) END AS {key}")
+
+
+def _alert_usable() -> str:
+    keys = ["MeasuredValue", "UpperLimit", "LowerLimit"]
+    return " AND ".join(f"(json_type(j, '$.{k}') IS NULL OR json_type(j, '$.{k}') IN {_NUMERIC_JSON})" for k in keys)
+
+
+ALERT_DEFAULTS_SQL = f"""
+SELECT envelope_id, record_index, {_alert_text('AnomalyType')}, {_alert_text('TargetTime')},
+       {_alert_number('MeasuredValue')}, {_alert_number('UpperLimit')}, {_alert_number('LowerLimit')},
+       {_alert_text('BaselineRef')}, {_alert_text('ProductId')}
+FROM (SELECT envelope_id, record_index,
+             regexp_replace(payload, '([:\\[,]\\s*)-?(?:NaN|Infinity)(\\s*[,}}\\]])', '\\1null\\2', 'g')::JSON AS j
+      FROM ({ENVELOPE_DECODE_SQL}) d WHERE status = 'ok') p
+WHERE {_alert_usable()}
+"""
+
+
+def _two(x: str) -> str:
+    return f"printf('%.2f', sign({x}) * floor(abs({x}) * 100 + 0.5) / 100)"
+
+
+BREACH_DIRECTION_SQL = f"""
+SELECT envelope_id, record_index,
+       CASE WHEN MeasuredValue > UpperLimit THEN 'above' WHEN MeasuredValue < LowerLimit THEN 'below' ELSE 'inside' END AS direction,
+       {_two('MeasuredValue')} AS shown_value,
+       CASE WHEN MeasuredValue > UpperLimit THEN {_two('UpperLimit')}
+            WHEN MeasuredValue < LowerLimit THEN {_two('LowerLimit')} END AS shown_limit
+FROM ({ALERT_DEFAULTS_SQL}) a
+"""
+
+ALERT_SUBJECT_SQL = f"""
+SELECT envelope_id, record_index, ProductId, '[SPC alert] Product ' || ProductId AS subject FROM ({ALERT_DEFAULTS_SQL}) a
+"""
+
+ORACLE_SQL.update({
+    "envelope_decode": ENVELOPE_DECODE_SQL,
+    "alert_defaults": ALERT_DEFAULTS_SQL,
+    "breach_direction": BREACH_DIRECTION_SQL,
+    "alert_subject": ALERT_SUBJECT_SQL,
+})

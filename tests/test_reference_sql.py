@@ -2,7 +2,7 @@
 
 import pytest
 
-from sigmaline.plans import baselines, detection, ingest, streams
+from sigmaline.plans import baselines, detection, ingest, notifications, streams
 from sigmaline.plans.reference_sql import ORACLE_SQL
 from tests import oracle
 
@@ -43,6 +43,12 @@ JOBS = {
     "reading_stream": streams.reading_stream,
     "decode_rejects": streams.decode_rejects,
     "batched_delivery": streams.batched_delivery,
+    "baseline_scan": baselines.baseline_scan,
+    "baseline_audit": baselines.baseline_audit,
+    "envelope_decode": notifications.envelope_decode,
+    "alert_defaults": notifications.alert_defaults,
+    "breach_direction": notifications.breach_direction,
+    "alert_subject": notifications.alert_subject,
 }
 
 
