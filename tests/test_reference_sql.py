@@ -65,3 +65,23 @@ def test_every_reference_statement_has_a_job():
 def test_matches_reference_sql(spark, sf01, con, name):
     df = JOBS[name](spark, sf01)
     oracle.assert_same(df, con, ORACLE_SQL[name], df.columns)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    import os
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return oracle.duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+    df = JOBS[name](spark, odd_dir)
+    oracle.assert_same(df, odd_con, ORACLE_SQL[name], df.columns)
