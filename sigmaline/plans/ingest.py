@@ -10,7 +10,7 @@ from sigmaline.plans import common
 from sigmaline.session import use_plant_clock
 from sigmaline.sources import readings as RD
 from sigmaline.sources.csvfiles import csv_readings as read_csv_lines
-from sigmaline.sources.csvfiles import header_groups
+from sigmaline.sources.csvfiles import column_types, csv_records as encode_csv_lines, header_groups
 from sigmaline.sources.tables import read_table
 
 
@@ -51,3 +51,16 @@ def csv_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     its own file's header."""
     use_plant_clock(spark)
     return read_csv_lines(read_table(spark, tables_dir, "csv_lines"))
+
+
+def csv_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collector file and column: numeric when every present value
+    parses as a number, as the producer decides before encoding."""
+    use_plant_clock(spark)
+    return column_types(read_table(spark, tables_dir, "csv_lines"))
+
+
+def csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collector CSV lines encoded as input-stream records."""
+    use_plant_clock(spark)
+    return encode_csv_lines(read_table(spark, tables_dir, "csv_lines"))

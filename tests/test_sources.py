@@ -124,3 +124,17 @@ def test_csv_header_groups(spark):
     a = got['timestamp,product_id,"thickness (µm)"']
     assert (a.columns, a.files, a.rows, a.first_file) == (["timestamp", "product_id", "thickness (µm)"], 2, 2, "a/thk_1.csv")
     assert got["product_id,timestamp"].rows == 0
+
+
+def test_csv_records_round_trip_through_the_stream_decoder(spark, sf01):
+    from sigmaline.plans import ingest
+    from sigmaline.sources.records import stream_readings
+    encoded = ingest.csv_records(spark, sf01)
+    as_records = encoded.select(F.col("line_id").alias("seq"), F.col("data").cast("string").alias("data"))
+    decoded = {r.seq: r for r in stream_readings(as_records).collect()}
+    direct = {r.line_id: r for r in ingest.csv_readings(spark, sf01).where("event_time IS NOT NULL").collect()}
+    assert set(decoded) == set(direct)
+    for k, r in direct.items():
+        d = decoded[k]
+        assert (d.event_time, d.product_id, d.machine_id, d.thickness, d.line_speed) == \
+               (r.event_time, r.product_id, r.machine_id, r.thickness, r.line_speed)
