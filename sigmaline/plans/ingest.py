@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sigmaline.operators import reports as R
 from sigmaline.operators.encode import encode_records
 from sigmaline.plans import common
-from sigmaline.session import use_plant_clock
+from sigmaline.operators.delivery import Sender, accept_all_records, deliver_in_chunks
+from sigmaline.session import new_work_dir, spread, use_plant_clock
 from sigmaline.sources import readings as RD
 from sigmaline.sources.csvfiles import csv_readings as read_csv_lines
 from sigmaline.sources.csvfiles import column_types, csv_records as encode_csv_lines, header_groups
@@ -64,3 +65,17 @@ def csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collector CSV lines encoded as input-stream records."""
     use_plant_clock(spark)
     return encode_csv_lines(read_table(spark, tables_dir, "csv_lines"))
+
+
+def ingest_readings(spark: SparkSession, tables_dir: str, send: Sender = accept_all_records) -> DataFrame:
+    """The producer end to end: read the collector CSV lines, type each
+    file's columns, encode every line as a JSON record with a random
+    partition key and deliver the records in calls of at most 500 with
+    retry. Returns one receipt per line (written once, then read back:
+    evaluating the delivery again would send again)."""
+    use_plant_clock(spark)
+    records = encode_csv_lines(spread(read_table(spark, tables_dir, "csv_lines"), "file_name"))
+    receipts = deliver_in_chunks(records.select("line_id", "data", "partition_key"), send, key="line_id")
+    work = new_work_dir(spark, "ingest")
+    receipts.write.mode("overwrite").parquet(f"{work}/receipts")
+    return spark.read.parquet(f"{work}/receipts")
