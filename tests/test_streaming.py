@@ -147,3 +147,21 @@ def test_stream_equals_batch_on_stored_records(spark, sf001):
     b = sorted(tuple(r) for r in batch.where(F.col("TargetTime") <= F.lit(bound - timedelta(seconds=5))).select(*cols).collect())
     s_in = [r for r in s if r[1] <= bound - timedelta(seconds=5)]
     assert s_in == b
+
+
+def test_start_from_latest_skips_existing_and_resumes(spark, tmp_dir):
+    from sigmaline.sources.records import stream_readings
+    src = os.path.join(tmp_dir, "src")
+    write_record_file(src, 0, [(1, record_json("2026-02-17 10:00:00", "P", 1.0))], base_mtime=time.time() - 3600)
+
+    def run():
+        records = spark.readStream.schema(RECORDS_DDL).parquet(src)
+        fresh = D.from_latest(records, spark, f"{tmp_dir}/ck-start")
+        q = (stream_readings(fresh).writeStream.format("parquet").option("checkpointLocation", f"{tmp_dir}/ck")
+             .trigger(availableNow=True).start(f"{tmp_dir}/out"))
+        q.awaitTermination()
+        return sorted(r.seq for r in spark.read.schema("seq bigint").parquet(f"{tmp_dir}/out").collect())
+
+    assert run() == []
+    write_record_file(src, 1, [(2, record_json("2026-02-17 10:00:01", "P", 2.0))], base_mtime=time.time() + 60)
+    assert run() == [2]
