@@ -40,12 +40,6 @@ def starts_as_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{")
 
 
-def json_path(key: str) -> str:
-    """A variant path for a top-level key, quoted so any name works."""
-    escaped = key.replace("\\", "\\\\").replace('"', '\\"')
-    return f'$["{escaped}"]'
-
-
 def _safe(key: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in key) + f"_{zlib.crc32(key.encode()) % 10_000}"
 
@@ -84,11 +78,6 @@ def with_fields(df: DataFrame, v: Column, keys, numbers=()) -> DataFrame:
     return typed.select("*", *[_lenient_number(k).alias(number_column(k)) for k in numbers])
 
 
-def drop_fields(df: DataFrame, keys) -> DataFrame:
-    cols = [c for k in keys for c in (field_column(k), type_column(k), number_column(k))]
-    return df.drop(*cols)
-
-
 def _f(key: str) -> Column:
     return F.col(field_column(key))
 
@@ -142,9 +131,3 @@ def lenient_double(key: str) -> Column:
     text, NaN, booleans, null and absent give null. The key must be listed
     in ``numbers`` of ``with_fields``."""
     return finite_or_null(F.col(number_column(key)))
-
-
-def preferred_double(first: str, second: str) -> Column:
-    """``first`` when present and not null, else ``second``. The choice is
-    made on presence alone: an unparseable ``first`` gives null."""
-    return F.when(present(first), lenient_double(first)).otherwise(lenient_double(second))

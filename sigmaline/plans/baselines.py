@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmaline.config import DEFAULT_RULES
 from sigmaline.functions.times import parse_event_time
 from sigmaline.operators import limits as L
 from sigmaline.plans import common

@@ -11,7 +11,7 @@ from sigmaline.config import ChartRules
 from sigmaline.operators import judge as J
 from sigmaline.operators import limits as L
 from sigmaline.operators import sequence as S
-from sigmaline.plans import common, detection
+from sigmaline.plans import detection
 from sigmaline.sources.readings import prepare_readings
 from tests.builders import readings_df, reading_row
 
