@@ -106,10 +106,21 @@ def test_record_encode_round_trip(spark):
     assert len(enc) == 3 and len({r.partition_key for r in enc}) == 3
     decoded = [json.loads(bytes(r.data).decode("utf-8")) for r in enc]
     assert all(bytes(r.data).endswith(b"\n") for r in enc)
-    assert decoded[0]["thickness_um"] is None and decoded[0]["product_id"] == "P-µ"
-    assert set(decoded[0]) == {"timestamp", "machine_id", "product_id", "md_length_m", "td_position_mm",
-                               "thickness_um", "thickness", "line_speed_m_min", "line_speed"}
-    assert "P-µ".encode("utf-8") in bytes(enc[0].data)
+    assert decoded[0]["thickness (µm)"] is None and decoded[0]["product_id"] == "P-µ"
+    assert set(decoded[0]) == {"timestamp", "machine_id", "product_id", "md_length (m)", "td_position (mm)",
+                               "thickness (µm)", "thickness", "line_speed (m/min)", "line_speed"}
+    assert "P-µ".encode("utf-8") in bytes(enc[0].data) and "(µm)".encode("utf-8") in bytes(enc[0].data)
+
+
+def test_encoded_readings_decode_back(spark, sf001):
+    from sigmaline.plans import ingest
+    from sigmaline.sources.records import stream_readings
+    from sigmaline.plans import common
+    enc = ingest.record_encode(spark, sf001)
+    decoded = stream_readings(enc.select("seq", F.col("data").cast("string").alias("data")))
+    back = {(r.seq, r.event_time, r.product_id, r.thickness) for r in decoded.where("product_id IS NOT NULL").collect()}
+    prepared = {(r.seq, r.event_time, r.product_id, r.thickness) for r in common.prepared(spark, sf001).collect()}
+    assert back == prepared
 
 
 def test_csv_header_groups(spark):
