@@ -499,3 +499,5 @@ ORACLE_SQL.update({
     "breach_direction": BREACH_DIRECTION_SQL,
     "alert_subject": ALERT_SUBJECT_SQL,
 })
+
+ORACLE_SQL.update({"csv_header_groups": CSV_HEADER_GROUPS_SQL})
