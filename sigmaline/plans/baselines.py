@@ -73,9 +73,12 @@ def daily_baselines(spark: SparkSession, tables_dir: str, as_of: dt.datetime = R
     return read_baseline_files(spark, store).where(F.col("date_key") == day).select(*BASELINE_COLUMNS)
 
 
-def backfill_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Baselines for every day present in the readings, in one pass."""
-    return L.backfill_baselines(common.prepared(spark, tables_dir)).select("date_key", "product_id", *LIMIT_FIELDS)
+def backfill_baselines(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Baselines for every day present in the readings, computed in one pass
+    and published one folder per day; returned as read back."""
+    store = store or new_work_dir(spark, "baselines")
+    publish_day(L.backfill_baselines(common.prepared(spark, tables_dir)), store)
+    return read_baseline_files(spark, store).select("date_key", "product_id", *LIMIT_FIELDS)
 
 
 def baseline_write(spark: SparkSession, tables_dir: str, rerun: dt.datetime = RUN_DAY, empty: dt.datetime = EMPTY_DAY) -> DataFrame:
