@@ -13,7 +13,7 @@ from sigmaline.plans import common
 from sigmaline.plans.defaults import HOUR_RANGE, NOTIFIED_AT
 from sigmaline.session import new_work_dir, use_plant_clock
 from sigmaline.sources import records as REC
-from sigmaline.sources.lake import archive_stream, hour_filter, scan_lake
+from sigmaline.sources.lake import archive_stream, hour_filter, hour_range, scan_lake
 from sigmaline.sources.limits import scan_limit_lines
 from sigmaline.sources.tables import read_table, read_table_stream
 from sigmaline.streaming import detection as D
@@ -46,13 +46,20 @@ def lake_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REC.lake_rows(common.stream_records(spark, tables_dir))
 
 
-def lake_hour_range(spark: SparkSession, tables_dir: str, first: str = HOUR_RANGE[0], last: str = HOUR_RANGE[1]) -> DataFrame:
+def lake_hour_range(spark: SparkSession, tables_dir: str, first: str = HOUR_RANGE[0], last: str = HOUR_RANGE[1],
+                    lake_root: str | None = None) -> DataFrame:
     """Lake rows of an inclusive range of arrival hours.
 
-    The hour filter is applied to the stored records before decoding, so it
-    reaches the Parquet scan (or prunes hour folders of an archive).
+    With ``lake_root`` (an archive written by ``lake_archive``) only the
+    hour folders in the range are listed and read. Without it the stored
+    records table is read with the hour filter pushed into the Parquet scan.
+    Records are decoded after the selection.
     """
-    records = common.stream_records(spark, tables_dir, prefilter=hour_filter(first, last))
+    if lake_root is not None:
+        use_plant_clock(spark)
+        records = hour_range(scan_lake(spark, lake_root), first, last)
+    else:
+        records = common.stream_records(spark, tables_dir, prefilter=hour_filter(first, last))
     return REC.lake_rows(records)
 
 

@@ -148,3 +148,18 @@ def test_csv_records_round_trip_through_the_stream_decoder(spark, sf01):
         d = decoded[k]
         assert (d.event_time, d.product_id, d.machine_id, d.thickness, d.line_speed) == \
                (r.event_time, r.product_id, r.machine_id, r.thickness, r.line_speed)
+
+
+def test_lake_jobs_read_the_archive_by_hour(spark, sf001, tmp_dir):
+    from sigmaline.plans import baselines, streams
+    from sigmaline.sources.tables import read_table
+    lake = os.path.join(tmp_dir, "lake")
+    archive_batch(read_table(spark, sf001, "stream_records"), lake)
+    from_archive = streams.lake_hour_range(spark, sf001, lake_root=lake)
+    from_table = streams.lake_hour_range(spark, sf001)
+    assert sorted(map(tuple, from_archive.collect())) == sorted(map(tuple, from_table.collect()))
+    plan = from_archive._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
+    a = sorted(map(tuple, baselines.raw_lake_baselines(spark, sf001, lake_root=lake).collect()))
+    b = sorted(map(tuple, baselines.raw_lake_baselines(spark, sf001).collect()))
+    assert a == b
