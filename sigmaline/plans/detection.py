@@ -94,11 +94,17 @@ def alert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_alerts(spark, sink)
 
 
-def alerts_from_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alerts_from_lake(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Alerts of all stored readings judged against baselines computed from
-    the readings themselves (each day against the three days before)."""
+    the readings themselves (each day against the three days before).
+
+    The baselines are published first (one folder per day) and read back,
+    so the size check before the join and the join itself read a small
+    written table instead of recomputing the backfill."""
+    store = store or new_work_dir(spark, "baselines")
     prepared = common.prepared(spark, tables_dir)
-    return J.detect(prepared, L.backfill_baselines(prepared))
+    write_baselines(L.backfill_baselines(prepared), store)
+    return J.detect(prepared, read_baseline_files(spark, store))
 
 
 def daily_spc_cycle(spark: SparkSession, tables_dir: str, day: dt.datetime = RUN_DAY,

@@ -73,17 +73,19 @@ def send_notifications(spark: SparkSession, tables_dir: str, publish: Publisher
                        notified_at: dt.datetime = NOTIFIED_AT, work_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decode, render and publish every usable alert, one call each.
 
-    Returns (notifications, receipts, rejects). Receipts and rejects are
-    written once under ``work_dir`` and read back, since every evaluation of
-    the publishing plan would publish again. Without a target nothing is
+    Returns (notifications, receipts, rejects). The rendered notifications
+    are written once under ``work_dir`` and published from there; receipts
+    and rejects are written once too and read back, since every evaluation
+    of the publishing plan would publish again. Without a target nothing is
     sent: the call fails before the job starts.
     """
     if publish is None:
         raise ValueError("no notification target configured")
     work_dir = work_dir or new_work_dir(spark, "notify")
-    rendered = N.render(alert_defaults(spark, tables_dir), notified_at)
-    notifications = rendered.select(*notification_columns())
-    publish_each(rendered, publish).write.mode("overwrite").parquet(f"{work_dir}/receipts")
+    rendered = N.render(alert_defaults(spark, tables_dir), notified_at).select(*notification_columns())
+    rendered.write.mode("overwrite").parquet(f"{work_dir}/notifications")
+    notifications = spark.read.parquet(f"{work_dir}/notifications")
+    publish_each(notifications, publish).write.mode("overwrite").parquet(f"{work_dir}/receipts")
     alert_rejects(spark, tables_dir).write.mode("overwrite").parquet(f"{work_dir}/rejects")
     return notifications, spark.read.parquet(f"{work_dir}/receipts"), spark.read.parquet(f"{work_dir}/rejects")
 

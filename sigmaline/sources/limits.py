@@ -59,9 +59,10 @@ def write_baselines(baselines: DataFrame, root: str) -> None:
 
     Only the days present in ``baselines`` are replaced (dynamic partition
     overwrite), so a rerun of one day leaves the others alone, and an empty
-    result writes and removes nothing.
+    result writes and removes nothing. Baselines number products x days, so
+    each day's rows are gathered into one task and written as one file.
     """
-    out = baselines.select(*BASELINE_COLUMNS, F.col("date_key").alias(DAY_PARTITION))
+    out = baselines.select(*BASELINE_COLUMNS, F.col("date_key").alias(DAY_PARTITION)).repartition(DAY_PARTITION)
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
