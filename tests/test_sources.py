@@ -163,3 +163,10 @@ def test_lake_jobs_read_the_archive_by_hour(spark, sf001, tmp_dir):
     a = sorted(map(tuple, baselines.raw_lake_baselines(spark, sf001, lake_root=lake).collect()))
     b = sorted(map(tuple, baselines.raw_lake_baselines(spark, sf001).collect()))
     assert a == b
+
+
+def test_command_line_lists_every_job():
+    from sigmaline.__main__ import jobs
+    names = set(jobs())
+    assert {"detect_anomalies", "backfill_baselines", "detect_anomalies_stream", "notify_alerts", "csv_records"} <= names
+    assert "run_detector" not in names
