@@ -165,3 +165,38 @@ def test_start_from_latest_skips_existing_and_resumes(spark, tmp_dir):
     assert run() == []
     write_record_file(src, 1, [(2, record_json("2026-02-17 10:00:01", "P", 2.0))], base_mtime=time.time() + 60)
     assert run() == [2]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_disorder_within_delay_matches_batch(spark, tmp_dir, baselines_dir, seed):
+    import datetime as dt
+    import random
+
+    from sigmaline.operators.sequence import sequence_readings
+    from sigmaline.sources.records import detection_readings
+
+    rng = random.Random(seed)
+    start = dt.datetime(2026, 2, 16, 23, 58, 30)
+    made, seq = [], 1
+    for _ in range(120):
+        t = start + dt.timedelta(seconds=rng.randint(0, 150))
+        value = None if rng.random() < 0.1 else round(rng.uniform(40, 60), 2)
+        made.append((t, seq, record_json(t.strftime("%Y-%m-%d %H:%M:%S"), rng.choice(["A", "B", "C"]), value)))
+        seq += 1
+    # arrival order: event time plus up to 4 s of jitter, so nothing is late
+    arrival = sorted(made, key=lambda m: (m[0] + dt.timedelta(seconds=rng.randint(0, 4)), rng.random()))
+    src = os.path.join(tmp_dir, "src")
+    cuts = sorted(rng.sample(range(1, len(arrival)), 3))
+    for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(arrival)])):
+        write_record_file(src, i, [(s, d) for _, s, d in arrival[a:b]])
+    write_record_file(src, 9, [SENTINEL])
+    start_stream = spark.readStream.schema(RECORDS_DDL).option("maxFilesPerTrigger", 1).parquet(src)
+    D.detect_stream(start_stream, lambda: read_baseline_files(spark, baselines_dir), f"{tmp_dir}/out", f"{tmp_dir}/ck",
+                    keep=(D.SEQUENCED,)).awaitTermination()
+    streamed = {(r.seq, r.row_num, None if r.moving_avg is None else round(r.moving_avg, 9))
+                for r in spark.read.parquet(f"{tmp_dir}/out/{D.SEQUENCED}").where("product_id <> 'SENTINEL'").collect()}
+    records = spark.createDataFrame([(s, d) for _, s, d in made], RECORDS_DDL)
+    batch = {(r.seq, r.row_num, None if r.moving_avg is None else round(r.moving_avg, 9))
+             for r in sequence_readings(detection_readings(records)).collect()}
+    assert streamed == batch
+    assert not os.path.exists(f"{tmp_dir}/out/{D.LATE}") or spark.read.parquet(f"{tmp_dir}/out/{D.LATE}").count() == 0
