@@ -40,5 +40,7 @@ PROVISIONAL = "Provisional"
 CONFIRMED = "Confirmed"
 
 # Largest number of rows a lookup table may have before a join stops
-# broadcasting it and shuffles both sides instead.
-BROADCAST_MAX_ROWS = 2_000_000
+# broadcasting it and shuffles both sides instead. A baseline row is about
+# 100 bytes, so the bound keeps a broadcast near 25 MB: forty years of daily
+# limits for forty products fit under it.
+BROADCAST_MAX_ROWS = 250_000
