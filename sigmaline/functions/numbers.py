@@ -25,10 +25,13 @@ def round_half_up(col: Column, decimals: int) -> Column:
 
     Computed as sign(x) * floor(|x| * 10^d + 0.5) / 10^d in doubles, the same
     arithmetic a SQL engine's round() uses, so results agree across engines.
-    Null stays null; NaN must be removed first (floor maps it to 0).
+    The floor is taken as y - (y mod 1), which is exact in doubles and, unlike
+    Spark's integer-valued floor, cannot overflow. Null stays null; remove NaN
+    first.
     """
     scale = float(10**decimals)
-    return F.signum(col) * F.floor(F.abs(col) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    y = F.abs(col) * F.lit(scale) + F.lit(0.5)
+    return F.signum(col) * (y - y % F.lit(1.0)) / F.lit(scale)
 
 
 def two_decimals(col: Column) -> Column:
@@ -40,7 +43,12 @@ def exact_mean(col: Column, scale: int) -> Column:
     """Average of the non-null values, summed exactly as a decimal.
 
     The sum is order independent, so the mean is the same however the rows
-    are split into partitions; only the final division is in doubles.
+    are split into partitions; only the final division is in doubles. Values
+    or sums too large for the decimal fall back to the double average rather
+    than failing the job.
     """
     dec = f"decimal(38,{scale})"
-    return F.sum(col.cast(dec)).cast("double") / F.count(col)
+    as_dec = col.try_cast(dec)
+    exact = F.try_sum(as_dec).cast("double") / F.count(col)
+    fits = (F.count(as_dec) == F.count(col)) & exact.isNotNull()
+    return F.when(fits, exact).otherwise(F.avg(col))

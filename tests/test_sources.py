@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sigmaline.operators import limits as L
@@ -170,3 +171,12 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"detect_anomalies", "backfill_baselines", "detect_anomalies_stream", "notify_alerts", "csv_records"} <= names
     assert "run_detector" not in names
+
+
+def test_extreme_values_do_not_fail_the_job(spark):
+    # made-up readings far outside any real thickness, to exercise overflow paths
+    rows = [reading_row(1, "2026-02-16 12:00:00", "HUGE", 1e30), reading_row(2, "2026-02-16 12:00:01", "HUGE", 3e30),
+            reading_row(3, "2026-02-16 12:00:02", "BIG", 1e300), reading_row(4, "2026-02-16 12:00:03", "BIG", -1e300)]
+    got = {r.product_id: r for r in L.daily_baselines(prepare_readings(readings_df(spark, rows)), dt.datetime(2026, 2, 17)).collect()}
+    assert got["HUGE"].mean == pytest.approx(2e30)
+    assert got["BIG"].mean == pytest.approx(0.0, abs=1e285)
