@@ -16,6 +16,11 @@ therefore split so that no task ever holds a whole product-day:
   as a halo, so a window over each block sees every frame it needs.
 
 Both are exact: the result equals the single-window plan row for row.
+
+When the data is small enough that every product-day fits one task (the
+largest one has at most ``block_rows`` rows, checked with one grouped count
+that is combined map-side), the single window is used instead: it needs one
+shuffle where the split plan needs three.
 """
 
 from __future__ import annotations
@@ -28,7 +33,36 @@ from sigmaline.config import DEFAULT_RULES, ChartRules
 KEYS = ["date_key", "product_id"]
 
 
-def number_readings(prepared: DataFrame) -> DataFrame:
+def largest_product_day(prepared: DataFrame) -> int:
+    """Rows of the largest (date_key, product_id) group (0 when empty)."""
+    counts = prepared.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
+    top = counts.agg(F.max("n")).first()[0]
+    return int(top or 0)
+
+
+def fits_one_task(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES) -> bool:
+    """Whether every product-day can be windowed whole in one task."""
+    return largest_product_day(prepared) <= rules.block_rows
+
+
+def _single_window(prepared: DataFrame, moving: bool, rules: ChartRules) -> DataFrame:
+    day = Window.partitionBy(*KEYS).orderBy("event_time", "seq")
+    out = prepared.withColumn("row_num", F.row_number().over(day).cast("bigint"))
+    if moving:
+        out = out.withColumn("moving_avg", F.avg("thickness").over(day.rowsBetween(-(rules.subgroup_size - 1), 0)))
+    return out
+
+
+def number_readings(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES, *, split: bool | None = None) -> DataFrame:
+    """Add ``row_num`` (see ``split_numbering``), choosing the plan by size:
+    one window per product-day when each fits one task, else the split plan.
+    ``split`` forces a plan."""
+    if split is None:
+        split = not fits_one_task(prepared, rules)
+    return split_numbering(prepared) if split else _single_window(prepared, False, rules)
+
+
+def split_numbering(prepared: DataFrame) -> DataFrame:
     """Add ``row_num``: 1.. within (date_key, product_id) by (event_time, seq).
 
     Rows with a null measurement take numbers too. Identical redelivered
@@ -70,9 +104,14 @@ def with_moving_average(numbered: DataFrame, rules: ChartRules = DEFAULT_RULES)
     return averaged.where(F.col("_part") == F.col("_block")).drop("_block", "_part")
 
 
-def sequence_readings(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
-    """Numbered readings with their moving mean."""
-    return with_moving_average(number_readings(prepared), rules)
+def sequence_readings(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES, *, split: bool | None = None) -> DataFrame:
+    """Numbered readings with their moving mean, choosing the plan by size
+    (see ``number_readings``)."""
+    if split is None:
+        split = not fits_one_task(prepared, rules)
+    if not split:
+        return _single_window(prepared, True, rules)
+    return with_moving_average(split_numbering(prepared), rules)
 
 
 def xbar_subgroups(numbered: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:

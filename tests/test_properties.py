@@ -54,8 +54,8 @@ def test_numbering_is_exact_and_order_free(spark, items):
     forward = prepare_readings(readings_df(spark, rows))
     backward = prepare_readings(readings_df(spark, list(reversed(rows))))
     expected = as_set(plain(forward))
-    assert as_set(S.sequence_readings(forward, ChartRules(block_rows=5))) == expected
-    assert as_set(S.sequence_readings(backward, ChartRules(block_rows=6))) == expected
+    assert as_set(S.sequence_readings(forward, ChartRules(block_rows=5), split=True)) == expected
+    assert as_set(S.sequence_readings(backward, ChartRules(block_rows=6), split=True)) == expected
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))

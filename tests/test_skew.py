@@ -24,7 +24,7 @@ def as_set(df):
 @pytest.mark.parametrize("block_rows", [5, 7, 64])
 def test_blocks_equal_single_window(spark, sf01, block_rows):
     prepared = common.prepared(spark, sf01)
-    ours = S.sequence_readings(prepared, ChartRules(block_rows=block_rows))
+    ours = S.sequence_readings(prepared, ChartRules(block_rows=block_rows), split=True)
     assert as_set(ours) == as_set(plain_plan(prepared))
 
 
@@ -37,7 +37,18 @@ def test_hot_product_day_split(spark):
     rows += [reading_row(90_000 + i, f"2026-02-17 11:00:{i:02d}", "COLD", 1.0) for i in range(20)]
     from sigmaline.sources.readings import prepare_readings
     prepared = prepare_readings(readings_df(spark, rows))
-    ours = S.sequence_readings(prepared, ChartRules(block_rows=100))
+    ours = S.sequence_readings(prepared, ChartRules(block_rows=100), split=True)
     assert as_set(ours) == as_set(plain_plan(prepared))
     nums = sorted(r.row_num for r in ours.where("product_id = 'HOT'").collect())
     assert nums == list(range(1, 3001))
+
+
+def test_plan_choice_by_size(spark, sf01):
+    prepared = common.prepared(spark, sf01)
+    largest = S.largest_product_day(prepared)
+    assert S.fits_one_task(prepared, ChartRules(block_rows=largest))
+    assert not S.fits_one_task(prepared, ChartRules(block_rows=largest - 1))
+    assert as_set(S.sequence_readings(prepared, split=False)) == as_set(S.sequence_readings(prepared, split=True))
+    numbered_whole = S.number_readings(prepared, split=False).select("seq", "date_key", "product_id", "row_num")
+    numbered_split = S.number_readings(prepared, split=True).select("seq", "date_key", "product_id", "row_num")
+    assert sorted(map(tuple, numbered_whole.collect())) == sorted(map(tuple, numbered_split.collect()))
