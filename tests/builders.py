@@ -1,4 +1,7 @@
-"""Small hand-made inputs shared by the tests."""
+"""Small hand-made inputs shared by the tests.
+
+Every reading, record and baseline built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -24,6 +24,7 @@ def records(spark, datas):
 
 
 def test_record_rejects_and_reasons(spark):
+    # records made up for the test, most of them deliberately broken
     good = '{"timestamp": "2026-02-17 12:00:34", "product_id": "P", "thickness (µm)": 1.5}'
     datas = ["{broken", "[1]", '"reading"', "", good,
              '{"timestamp": "bad", "product_id": "P"}', '{"timestamp": "2026-02-30 00:00:00", "product_id": "P"}',
@@ -34,6 +35,7 @@ def test_record_rejects_and_reasons(spark):
 
 
 def test_measurement_spellings_and_values(spark):
+    # made-up records covering every measurement spelling and bad value
     t = '"timestamp": "2026-02-17 12:00:34", "product_id": "P"'
     datas = ["{%s}" % t, '{%s, "thickness (µm)": "x"}' % t, '{%s, "thickness (µm)": "NaN"}' % t,
              '{%s, "thickness (µm)": "2.5"}' % t, '{%s, "thickness": "2.5"}' % t, '{%s, "thickness": NaN}' % t,
@@ -63,6 +65,7 @@ def test_all_null_product_gets_null_limits(spark):
 
 
 def test_baseline_lines_dirty(spark):
+    # made-up baseline lines: truncated, non-JSON, NaN and missing fields on purpose
     lines = [
         '{"product_id": "A", "date_key": "2026-03-05", "mean": 1.0, "std_dev": 0.1, "ucl_i_d": NaN, "lcl_i_d": 0.7, "ucl_d": 1.1, "lcl_d": 0.9}',
         '{"product_id": null, "date_key": "2026-03-05", "mean": 1.0}',
@@ -125,6 +128,7 @@ def test_encoded_readings_decode_back(spark, sf001):
 
 
 def test_csv_header_groups(spark):
+    # made-up collector lines with two header layouts and a blank line
     lines = [
         (1, "a/thk_1.csv", 1, 'timestamp,product_id,"thickness (µm)"'), (2, "a/thk_1.csv", 2, "x,y,1"), (3, "a/thk_1.csv", 3, " "),
         (4, "b/thk_1.csv", 1, 'timestamp,product_id,"thickness (µm)"'), (5, "b/thk_1.csv", 2, "x,y,2"),
