@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,12 +128,18 @@ def stream_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
         "seq", "date_key", "product_id", "event_time", "thickness", F.col("batch").alias("released_in_batch"))
 
 
+LATE_DDL = "seq bigint, date_key string, product_id string, event_time timestamp, thickness double, batch bigint"
+
+
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Side output: readings dropped as late by the watermark, with the
-    micro-batch they arrived in."""
+    micro-batch they arrived in (no rows when nothing was late)."""
     out = run_detector(spark, tables_dir)
-    return spark.read.parquet(f"{out}/{D.LATE}").select(
-        "seq", "date_key", "product_id", "event_time", "thickness", F.col("batch").alias("arrived_in_batch"))
+    try:
+        late = spark.read.parquet(f"{out}/{D.LATE}")
+    except AnalysisException:
+        late = spark.createDataFrame([], LATE_DDL)
+    return late.select("seq", "date_key", "product_id", "event_time", "thickness", F.col("batch").alias("arrived_in_batch"))
 
 
 def stream_baseline_join(spark: SparkSession, tables_dir: str) -> DataFrame:
