@@ -501,3 +501,38 @@ ORACLE_SQL.update({
 })
 
 ORACLE_SQL.update({"csv_header_groups": CSV_HEADER_GROUPS_SQL})
+
+_DIRECTION = "CASE WHEN MeasuredValue > UpperLimit THEN 'above' WHEN MeasuredValue < LowerLimit THEN 'below' ELSE 'inside' END"
+
+_MESSAGE = f"""concat_ws(chr(10),
+    'Control chart alert',
+    'Type: ' || AnomalyType,
+    'Detail: ' || CASE WHEN MeasuredValue > UpperLimit
+                       THEN 'above upper limit (value ' || {_two('MeasuredValue')} || ' > upper ' || {_two('UpperLimit')} || ')'
+                       WHEN MeasuredValue < LowerLimit
+                       THEN 'below lower limit (value ' || {_two('MeasuredValue')} || ' < lower ' || {_two('LowerLimit')} || ')'
+                       ELSE 'within limits but flagged' END,
+    'Product: ' || ProductId,
+    'Time: ' || TargetTime,
+    'Value: ' || {_two('MeasuredValue')},
+    'Upper limit: ' || {_two('UpperLimit')},
+    'Lower limit: ' || {_two('LowerLimit')},
+    'Baseline date: ' || BaselineRef,
+    'Sent at: 2026-04-13 09:00:00')"""
+
+ALERT_MESSAGE_SQL = f"SELECT envelope_id, record_index, {_MESSAGE} AS message FROM ({ALERT_DEFAULTS_SQL}) a"
+
+NOTIFY_ALERTS_SQL = f"""
+SELECT envelope_id, record_index, ProductId AS product_id, AnomalyType AS anomaly_type, {_DIRECTION} AS direction,
+       MeasuredValue AS measured_value, UpperLimit AS upper_limit, LowerLimit AS lower_limit,
+       '[SPC alert] Product ' || ProductId AS subject, {_MESSAGE} AS message
+FROM ({ALERT_DEFAULTS_SQL}) a
+"""
+
+NOTIFICATION_SINK_SQL = f"SELECT envelope_id, record_index, 'sent' AS status FROM ({ALERT_DEFAULTS_SQL}) a"
+
+ORACLE_SQL.update({
+    "alert_message": ALERT_MESSAGE_SQL,
+    "notify_alerts": NOTIFY_ALERTS_SQL,
+    "notification_sink": NOTIFICATION_SINK_SQL,
+})
