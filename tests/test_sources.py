@@ -184,3 +184,42 @@ def test_extreme_values_do_not_fail_the_job(spark):
     got = {r.product_id: r for r in L.daily_baselines(prepare_readings(readings_df(spark, rows)), dt.datetime(2026, 2, 17)).collect()}
     assert got["HUGE"].mean == pytest.approx(2e30)
     assert got["BIG"].mean == pytest.approx(0.0, abs=1e285)
+
+
+def test_csv_readings_match_a_plain_csv_parser(spark, sf01):
+    """Brute force: parse every collector line with Python's csv module and
+    its own file's header, and compare with the distributed reader."""
+    import csv
+    import math
+
+    from sigmaline.plans import ingest
+    from sigmaline.sources.tables import read_table
+
+    lines = read_table(spark, sf01, "csv_lines").toPandas()
+    headers = {r.file_name: next(csv.reader([r.text])) for r in lines.itertuples() if r.line_no == 1}
+    names = {"thickness": ("thickness (µm)", "thickness"), "line_speed": ("line_speed (m/min)", "line_speed")}
+    known = {"timestamp", "machine_id", "product_id", "md_length (m)", "md_length", "td_position (mm)", "td_position",
+             "thickness (µm)", "thickness", "line_speed (m/min)", "line_speed"}
+
+    def num(text):
+        try:
+            v = float(text)
+        except (TypeError, ValueError):
+            return None
+        return None if math.isnan(v) or math.isinf(v) else v
+
+    expected = {}
+    for r in lines.itertuples():
+        if r.line_no < 2 or not r.text.strip() or r.file_name not in headers:
+            continue
+        cells = dict(zip(headers[r.file_name], next(csv.reader([r.text]))))
+        pick = lambda keys: next((cells[k] for k in keys if k in cells and cells[k].strip() != ""), None)
+        expected[r.line_id] = (
+            pick(("product_id",)),
+            num(pick(names["thickness"])),
+            num(pick(names["line_speed"])),
+            {k: v for k, v in cells.items() if k not in known},
+        )
+    got = {r.line_id: (r.product_id, r.thickness, r.line_speed, dict(r.extra))
+           for r in ingest.csv_readings(spark, sf01).collect()}
+    assert got == expected
