@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmaline.llm import factorisation, fmindex, packing, secrets_crf, simhash
+from sigmaline.llm import factorisation, fmindex, language_bloom, packing, pii, secrets_crf, simhash, toxicity, vectors_pq
 from sigmaline.llm.textmap import crc_group
 from sigmaline.sources.tables import read_table
 
@@ -20,7 +20,11 @@ from sigmaline.sources.tables import read_table
 QUALITY_THRESHOLD = 0.3
 
 
-def _span_text(spans: str) -> F.Column:
+# Documents that score this or more are toxic.
+TOXICITY_THRESHOLD = 0.5
+
+
+def _span_text(spans: str | F.Column) -> F.Column:
     """An array of ``start, end, kind`` as ``kind:start:end``, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -30,6 +34,39 @@ def _count(spans: str, kind: str) -> F.Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
 
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document's text, learned from three quarters of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = crc_group("doc_id", 4) == 2
+    found = language_bloom.identify_languages(docs, language_bloom.fit_filters(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts and places, disguised data included."""
+    found = pii.find_personal_data(read_table(spark, tables_dir, "documents"))
+    kinds = F.array(*map(F.lit, pii.KINDS))
+    spans = F.flatten(F.transform(kinds, lambda k: F.array_sort(F.filter(F.concat("plain", "disguised"), lambda s: s["kind"] == k))))
+    return found.select("doc_id", *(_count("plain", k) for k in pii.KINDS), F.sha2(_span_text("plain"), 256).alias("base_sha256"),
+                        _span_text(spans).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labelled documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = crc_group("doc_id", 5) == 0
+    words, otherwise = toxicity.learn_words(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    model = toxicity.ToxicityModel(toxicity.count_characters(docs), words, otherwise)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's near-duplicates within its label: how many, and the group they form."""
+    found = vectors_pq.near_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
 def quality_model(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> factorisation.FactorisationMachine:
     """The quality model, fitted on four fifths of the labelled documents."""
     labels = read_table(spark, tables_dir, "labels").where(crc_group("doc_id", 5) != 0)
