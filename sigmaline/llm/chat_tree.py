@@ -18,11 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigmaline.llm.textmap import stash
+from sigmaline.llm.textmap import parts, stash
 
 # Bytes by which a turn extends the path of the turn before it.
 STEP = 12
 
+# Conversations or turns unpacked at a time.
+ROWS = 200
+
 # Control strings of this and other usual chat templates; texts may hold them as plain words.
 _CONTROL = re.compile(r"([<\[])(\\*)(\||/?s>|/?INST\])")
 _ESCAPED = re.compile(r"([<\[])\\(\\*)(\||/?s>|/?INST\])")
@@ -74,8 +77,8 @@ def build_tree(turns: DataFrame, tokenizer_path: str, trained_role: str = "assis
     coded = distinct.mapInArrow(lambda batches: _encode(batches, definition.value, trained_role),
                                 "node binary, tokens array<int>, trained_start long, trained_end long")
     # Paths sort depth-first. Each range of them is summed by itself, then moved behind the ranges before it.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = stash(stash(coded, "coded").repartitionByRange(parts, "node").sortWithinPartitions("node")
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid = stash(stash(coded, "coded").repartitionByRange(ranges, "node").sortWithinPartitions("node")
                  .mapInArrow(_lay_out, "node binary, tokens array<int>, trained_start long, trained_end long, part int, local long"), "laid")
     totals = sorted(laid.groupBy("part").agg(F.max(F.col("local") + F.size("tokens"))).collect())
     moves, before = [], 0
@@ -105,8 +108,7 @@ def build_tree(turns: DataFrame, tokenizer_path: str, trained_role: str = "assis
 def _walk(batches):
     """Every turn of every conversation with its path from the first turn."""
     for batch in batches:
-        for k in range(0, batch.num_rows, 1000):
-            part = batch.slice(k, 1000)
+        for part in parts(batch, ROWS):
             rows, owner = [], []
             for i, turns in enumerate(part.column(1).to_pylist()):
                 path = b""
@@ -126,7 +128,7 @@ def _encode(batches, definition: str, trained_role: str):
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    for batch in batches:
+    for batch in (part for whole in batches for part in parts(whole, ROWS)):
         pieces = [x for r, t in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()) for x in turn_parts(r, t)]
         ids = [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         tokens = [a + b + c for a, b, c in zip(ids[::3], ids[1::3], ids[2::3])]
@@ -165,7 +167,7 @@ def read_back(nodes: DataFrame, ends: DataFrame, tokenizer_path: str) -> DataFra
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition.value)
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole, ROWS)):
             formatted, trained = [], []
             for turns in batch.column(1).to_pylist():
                 formatted.append(tokenizer.decode([x for t in turns for x in t["tokens"]], skip_special_tokens=False))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from sigmaline.session import new_work_dir
+
 SLICE_BYTES = 4_000_000
 
 
@@ -97,13 +99,24 @@ def crc_group(key: str, groups: int):
     return F.crc32(F.col(key).cast("string").cast("binary")) % groups
 
 
-def stash(df: DataFrame, purpose: str) -> DataFrame:
+def parts(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``rows`` rows, for rows that take much memory once unpacked."""
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
+def stash(df: DataFrame, purpose: str, rows_at_once: int | None = None) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Later steps then start from files that outlive any executor.
+    ``rows_at_once`` limits what is handed to Python at a time while writing,
+    for rows that are large by design.
     """
-    from sigmaline.session import new_work_dir
-
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    spark, setting = df.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual, path = spark.conf.get(setting), new_work_dir(df.sparkSession, purpose)
+    spark.conf.set(setting, rows_at_once or usual)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -79,8 +79,9 @@ class ProductQuantiser:
         return np.sqrt(total)
 
 
-def _unit(values: pa.Array, width: int) -> np.ndarray:
-    points = np.asarray(values.flatten(), np.float64).reshape(-1, width)
+def _unit(values: np.ndarray, width: int) -> np.ndarray:
+    """Vectors of length 1, in double precision."""
+    points = values.astype(np.float64).reshape(-1, width)
     points = points / np.abs(points).max(axis=1, keepdims=True)
     return points / np.sqrt((points ** 2).sum(axis=1, keepdims=True))
 
@@ -108,8 +109,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id",
 
     total = distinct.count()
     sample = bounded_sample(distinct.select("id", "point"), TRAINING_ROWS, "id").orderBy("id").toArrow()["point"].combine_chunks()
-    model = spark.sparkContext.broadcast(ProductQuantiser(_unit(sample, width), min(TRAINING_ROWS // 20, int(total ** 0.5) + 1)) if total else None)
+    model = spark.sparkContext.broadcast(ProductQuantiser(_unit(np.asarray(sample.flatten()), width), min(TRAINING_ROWS // 20, 1 + int(total ** 0.5) // 20)) if total else None)
     reach = float(np.sqrt(2 - 2 * cosine))
+    stored_as = np.dtype({"float": "f4", "double": "f8"}[distinct.schema["point"].dataType.elementType.simpleString()])
 
     filed = distinct.mapInArrow(lambda batches: _file(batches, model.value, width, reach),
                                 f"part {distinct.schema['part'].dataType.simpleString()}, list int, query boolean, id long, copies long, point binary, codes binary, error double")
@@ -122,7 +124,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id",
     stored = blocks.where("not query").drop("query")
     asked = blocks.where("query").select("part", "list", F.col("ids").alias("asked_ids"), F.col("points").alias("asked_points"))
     found = stash(asked.join(stored, ["part", "list"]).drop("part").mapInArrow(
-        lambda batches: _compare(batches, model.value, width, reach, cosine), "a long, b long, links long"), "found")
+        lambda batches: _compare(batches, model.value, width, stored_as, reach, cosine), "a long, b long, links long"), "found", rows_at_once=50)
 
     counts = found.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     joined = connected_components(found.where("b is not null").select("a", "b"))
@@ -139,12 +141,12 @@ def _file(batches, model: ProductQuantiser, width: int, reach: float):
     for batch in batches:
         for start in range(0, batch.num_rows, 2048):
             part = batch.slice(start, 2048)
-            points = _unit(part.column("point"), width)
+            points = _unit(np.asarray(part.column("point").flatten()), width)
             home, codes, error, near = model.encode(points, reach)
             who, where = np.nonzero(near)
             n = len(home)
             owner = np.concatenate([np.arange(n), who])
-            data = [p.tobytes() for p in points]
+            data = [p.tobytes() for p in np.asarray(part.column("point").flatten()).reshape(-1, width)]
             yield pa.RecordBatch.from_pydict({
                 "part": part.column("part").take(pa.array(owner)), "list": pa.array(np.concatenate([home, where]), pa.int32()),
                 "query": pa.array(np.arange(len(owner)) >= n), "id": part.column("id").take(pa.array(owner)),
@@ -171,12 +173,12 @@ def _blocks(batches):
             "errors": pa.array([errors[a:b].tobytes() for a, b in parts], binary)})
 
 
-def _compare(batches, model: ProductQuantiser, width: int, reach: float, cosine: float):
+def _compare(batches, model: ProductQuantiser, width: int, stored_as: np.dtype, reach: float, cosine: float):
     """Link counts of each query in a stored block, and links that join the same vectors."""
     for batch in batches:
         for row in batch.to_pylist():
             asked, stored = (np.frombuffer(row[name], np.int64) for name in ("asked_ids", "ids"))
-            queries, points = (np.frombuffer(row[name]).reshape(-1, width) for name in ("asked_points", "points"))
+            queries, points = (_unit(np.frombuffer(row[name], stored_as), width) for name in ("asked_points", "points"))
             codes = np.frombuffer(row["codes"], np.uint8).reshape(len(stored), -1)
             near = model.distances(queries, row["list"], codes) <= reach + np.frombuffer(row["errors"]) + 1e-6
             some, others = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
