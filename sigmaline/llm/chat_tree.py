@@ -90,21 +90,30 @@ def build_tree(turns: DataFrame, tokenizer_path: str, trained_role: str = "assis
         "node", start.alias("start"), (start + F.size("tokens")).alias("end"), "tokens",
         (start + F.col("trained_start")).alias("trained_start"), (start + F.col("trained_end")).alias("trained_end")), "nodes")
 
-    above = (placed.where(F.length("node") > STEP)
-             .select("node", F.explode(F.expr(f"transform(sequence({STEP}, length(node) - {STEP}, {STEP}), n -> substring(node, 1, n))")).alias("ancestor"))
-             .join(placed.select(F.col("node").alias("ancestor"), "start", "end"), "ancestor")
-             .groupBy("node").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("above")))
+    above = (placed.where(F.length("node") > STEP).select(_short("node").alias("id"), F.explode(_path("node", f"length(node) - {STEP}")).alias("ancestor"))
+             .join(placed.select(_short("node").alias("ancestor"), "start", "end"), "ancestor")
+             .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("above")))
     merged = F.expr("""aggregate(above, cast(array() as array<struct<start:bigint,end:bigint>>), (done, x) ->
         if(size(done) > 0 and element_at(done, -1).end = x.start,
            concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start, 'end', x.end))),
            concat(done, array(x))))""")
-    nodes = placed.join(above, "node", "left").select(
+    nodes = placed.withColumn("id", _short("node")).join(above, "id", "left").select(
         "node", "start", "end", F.coalesce(F.expr("aggregate(above, 0L, (sum, x) -> sum + x.end - x.start)"), F.lit(0).cast("long")).alias("position"),
         F.coalesce(merged, F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)")).alias("attends"),
         "tokens", "trained_start", "trained_end")
     return nodes, walked.where("last").select(key, "node")
 
 
+def _short(path: str) -> F.Column:
+    """A node's path as 16 bytes, to join on: paths grow with every turn."""
+    return F.unhex(F.md5(path))
+
+
+def _path(node: str, last: str) -> F.Column:
+    """The short names of the nodes on the way to ``node``, up to a path of ``last`` bytes."""
+    return F.expr(f"transform(sequence({STEP}, {last}, {STEP}), n -> unhex(md5(substring({node}, 1, n))))")
+
+
 def _walk(batches):
     """Every turn of every conversation with its path from the first turn."""
     for batch in batches:
@@ -158,9 +167,9 @@ def read_back(nodes: DataFrame, ends: DataFrame, tokenizer_path: str) -> DataFra
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = nodes.sparkSession.sparkContext.broadcast(file.read())
-    path = F.explode(F.expr(f"transform(sequence({STEP}, length(node), {STEP}), n -> substring(node, 1, n))"))
-    turns = (ends.select("node").distinct().select(F.col("node").alias("end_node"), path.alias("node")).join(nodes, "node")
-             .groupBy("end_node").agg(F.sort_array(F.collect_list(F.struct("position", "tokens", (F.col("trained_start") - F.col("start")).alias("a"),
+    turns = (ends.select("node").distinct().select(_short("node").alias("end_id"), F.explode(_path("node", "length(node)")).alias("id"))
+             .join(nodes.withColumn("id", _short("node")), "id")
+             .groupBy("end_id").agg(F.sort_array(F.collect_list(F.struct("position", "tokens", (F.col("trained_start") - F.col("start")).alias("a"),
                                                                            (F.col("trained_end") - F.col("start")).alias("b")))).alias("turns")))
 
     def decode(batches):
@@ -173,9 +182,10 @@ def read_back(nodes: DataFrame, ends: DataFrame, tokenizer_path: str) -> DataFra
                 formatted.append(tokenizer.decode([x for t in turns for x in t["tokens"]], skip_special_tokens=False))
                 trained.append([unescape(tokenizer.decode(t["tokens"][t["a"]:t["b"]], skip_special_tokens=False)) for t in turns if t["b"] > t["a"]])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(formatted, pa.string()), pa.array(trained, pa.list_(pa.string()))],
-                                             names=["node", "formatted", "trained"])
+                                             names=["end_id", "formatted", "trained"])
 
-    return ends.join(turns.mapInArrow(decode, "node binary, formatted string, trained array<string>"), "node")
+    return ends.withColumn("end_id", _short("node")).join(
+        turns.mapInArrow(decode, "end_id binary, formatted string, trained array<string>"), "end_id").drop("end_id")
 
 
 def conversation_digests(turns: DataFrame, tokenizer_path: str, key: str = "conv_id") -> DataFrame:
