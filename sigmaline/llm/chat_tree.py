@@ -1,7 +1,8 @@
 """Conversations as a prefix tree of turns, each shared turn emitted once.
 
-Conversations that begin alike share the nodes of their common turns. All
-nodes are laid out in one depth-first sequence of tokens. Every node carries
+Conversations that begin alike share the nodes of their common turns. A node
+holds all turns up to the next place where conversations part or one of them
+ends, so a long conversation that shares nothing is a single node. All nodes are laid out in one depth-first sequence of tokens. Every node carries
 the position of its first token in its own conversation and the intervals of
 the sequence that its tokens may attend to: its ancestors. A model trained on
 the sequence so reads each conversation as if it stood alone.
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 
 from sigmaline.llm.textmap import parts, stash
 
-# Bytes by which a turn extends the path of the turn before it.
+# Bytes by which a node extends the path of the node before it.
 STEP = 12
 
 # Conversations or turns unpacked at a time.
 ROWS = 200
 
+SPANS = "array<struct<start:long,end:long>>"
+
 # Control strings of this and other usual chat templates; texts may hold them as plain words.
 _CONTROL = re.compile(r"([<\[])(\\*)(\||/?s>|/?INST\])")
 _ESCAPED = re.compile(r"([<\[])\\(\\*)(\||/?s>|/?INST\])")
@@ -60,26 +63,32 @@ def build_tree(turns: DataFrame, tokenizer_path: str, trained_role: str = "assis
 
     Nodes: ``node`` (its path), ``start`` and ``end`` in the token sequence,
     ``position`` of the first token, ``attends`` (intervals of the sequence,
-    merged where they touch), ``tokens``, and ``trained_start`` and
-    ``trained_end``: the tokens the loss counts, equal for turns of other
-    roles. Ends: ``key, node``. The tokenizer must be able to give texts back
+    merged where they touch), ``tokens`` and ``trained`` (intervals of the
+    node's tokens that the loss counts: the texts of ``trained_role``). Ends: ``key, node``. The tokenizer must be able to give texts back
     exactly, as byte-level ones do.
     """
     spark = turns.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     text = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    whole = turns.groupBy(key).agg(F.sort_array(F.collect_list(text)).alias("turns"))
-    kind = whole.schema[key].dataType.simpleString()
-    walked = stash(whole.mapInArrow(_walk, f"{key} {kind}, last boolean, node binary, role string, text string"), "turns")
-
-    distinct = walked.groupBy("node").agg(F.first("role").alias("role"), F.first("text").alias("text"))
-    coded = distinct.mapInArrow(lambda batches: _encode(batches, definition.value, trained_role),
-                                "node binary, tokens array<int>, trained_start long, trained_end long")
+    whole = stash(turns.groupBy(F.col(key).alias("conversation")).agg(F.sort_array(F.collect_list(text)).alias("turns")), "conversations")
+    kind = whole.schema["conversation"].dataType.simpleString()
+    said = stash(whole.mapInArrow(_turn_names, f"conversation {kind}, n int, turn binary, before binary, last boolean"), "turns")
+    # A node ends at a turn that is followed by different turns, or by some in one conversation and none in another.
+    parting = (said.groupBy("before", "turn").agg(F.lit(1).alias("follows"), F.lit(0).alias("ends"))
+               .select(F.col("before").alias("turn"), "follows", "ends")
+               .union(said.where("last").select("turn", F.lit(0), F.lit(1)).distinct())
+               .groupBy("turn").agg((F.sum("follows") + F.max("ends")).alias("ways")).where("ways > 1").select("turn"))
+    cuts = said.join(parting, "turn").groupBy("conversation").agg(F.collect_list("n").alias("cuts"))
+    walked = stash(whole.join(cuts, whole.conversation.eqNullSafe(cuts.conversation), "left").select(whole.conversation, "turns", "cuts")
+                   .mapInArrow(_walk, f"{key} {kind}, last boolean, node binary, turns array<struct<role:string,text:string>>"), "walked")
+
+    distinct = walked.groupBy("node").agg(F.first("turns").alias("turns"))
+    coded = distinct.mapInArrow(lambda batches: _encode(batches, definition.value, trained_role), f"node binary, tokens array<int>, trained {SPANS}")
     # Paths sort depth-first. Each range of them is summed by itself, then moved behind the ranges before it.
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = stash(stash(coded, "coded").repartitionByRange(ranges, "node").sortWithinPartitions("node")
-                 .mapInArrow(_lay_out, "node binary, tokens array<int>, trained_start long, trained_end long, part int, local long"), "laid")
+                 .mapInArrow(_lay_out, f"node binary, tokens array<int>, trained {SPANS}, part int, local long"), "laid")
     totals = sorted(laid.groupBy("part").agg(F.max(F.col("local") + F.size("tokens"))).collect())
     moves, before = [], 0
     for part, total in totals:
@@ -87,8 +96,7 @@ def build_tree(turns: DataFrame, tokenizer_path: str, trained_role: str = "assis
         before += total
     start = F.col("local") + F.col("before")
     placed = stash(laid.join(F.broadcast(spark.createDataFrame(moves, "part int, before long")), "part").select(
-        "node", start.alias("start"), (start + F.size("tokens")).alias("end"), "tokens",
-        (start + F.col("trained_start")).alias("trained_start"), (start + F.col("trained_end")).alias("trained_end")), "nodes")
+        "node", start.alias("start"), (start + F.size("tokens")).alias("end"), "tokens", "trained"), "nodes")
 
     above = (placed.where(F.length("node") > STEP).select(_short("node").alias("id"), F.explode(_path("node", f"length(node) - {STEP}")).alias("ancestor"))
              .join(placed.select(_short("node").alias("ancestor"), "start", "end"), "ancestor")
@@ -100,7 +108,7 @@ def build_tree(turns: DataFrame, tokenizer_path: str, trained_role: str = "assis
     nodes = placed.withColumn("id", _short("node")).join(above, "id", "left").select(
         "node", "start", "end", F.coalesce(F.expr("aggregate(above, 0L, (sum, x) -> sum + x.end - x.start)"), F.lit(0).cast("long")).alias("position"),
         F.coalesce(merged, F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)")).alias("attends"),
-        "tokens", "trained_start", "trained_end")
+        "tokens", "trained")
     return nodes, walked.where("last").select(key, "node")
 
 
@@ -114,37 +122,58 @@ def _path(node: str, last: str) -> F.Column:
     return F.expr(f"transform(sequence({STEP}, {last}, {STEP}), n -> unhex(md5(substring({node}, 1, n))))")
 
 
+def _turn_names(batches):
+    """A name for every turn that covers all turns before it, and the name of the one before."""
+    for batch in (part for whole in batches for part in parts(whole, ROWS)):
+        rows, owner = [], []
+        for i, turns in enumerate(batch.column(1).to_pylist()):
+            before = b""
+            for n, turn in enumerate(turns, 1):
+                name = hashlib.blake2b(before + f"{len(turn['role'])} {turn['role']}{turn['text']}".encode(), digest_size=16).digest()
+                rows.append((n, name, before, n == len(turns)))
+                owner.append(i)
+                before = name
+        yield _table(batch.column(0).take(pa.array(owner, pa.int32())), rows, ("conversation", "n", "turn", "before", "last"),
+                     (pa.int32(), pa.binary(), pa.binary(), pa.bool_()))
+
+
+def _table(key: pa.Array, rows: list[tuple], names: tuple, types: tuple) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([key, *(pa.array([r[c] for r in rows], t) for c, t in enumerate(types))], names=list(names))
+
+
 def _walk(batches):
-    """Every turn of every conversation with its path from the first turn."""
-    for batch in batches:
-        for part in parts(batch, ROWS):
-            rows, owner = [], []
-            for i, turns in enumerate(part.column(1).to_pylist()):
-                path = b""
-                for n, turn in enumerate(turns, 1):
-                    said = f"{len(turn['role'])} {turn['role']}{turn['text']}".encode()
-                    path += hashlib.blake2b(said, digest_size=STEP).digest()
-                    rows.append((n == len(turns), path, turn["role"], turn["text"]))
-                    owner.append(i)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(owner, pa.int32())), *(pa.array([r[c] for r in rows], t) for c, t in enumerate((pa.bool_(), pa.binary(), pa.string(), pa.string())))],
-                names=[part.schema.names[0], "last", "node", "role", "text"])
+    """Every conversation as the nodes it passes, each with its path from the first."""
+    said = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
+    for batch in (part for whole in batches for part in parts(whole, ROWS)):
+        rows, owner = [], []
+        for i, (turns, cuts) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+            ends, path, first = sorted({*(cuts or []), len(turns)}), b"", 0
+            for end in ends:
+                # The first turn tells apart all nodes that can follow one node.
+                turn = turns[first]
+                path += hashlib.blake2b(f"{len(turn['role'])} {turn['role']}{turn['text']}".encode(), digest_size=STEP).digest()
+                rows.append((end == len(turns), path, [{"role": t["role"], "text": t["text"]} for t in turns[first:end]]))
+                owner.append(i)
+                first = end
+        yield _table(batch.column(0).take(pa.array(owner, pa.int32())), rows, ("key", "last", "node", "turns"), (pa.bool_(), pa.binary(), said))
 
 
 def _encode(batches, definition: str, trained_role: str):
-    """Token ids per turn. Marks and text are encoded apart, so the loss ends exactly at the text."""
+    """Token ids per node. Marks and texts are encoded apart, so the loss ends exactly at a text."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in (part for whole in batches for part in parts(whole, ROWS)):
-        pieces = [x for r, t in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()) for x in turn_parts(r, t)]
-        ids = [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        tokens = [a + b + c for a, b, c in zip(ids[::3], ids[1::3], ids[2::3])]
-        begins = [len(a) for a in ids[::3]]
-        ends = [n + len(b) if r == trained_role else n for n, b, r in zip(begins, ids[1::3], batch.column(1).to_pylist())]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.list_(pa.int32())), pa.array(begins, pa.int64()), pa.array(ends, pa.int64())],
-                                         names=["node", "tokens", "trained_start", "trained_end"])
+        rows = []
+        for turns in batch.column(1).to_pylist():
+            pieces = [p for turn in turns for p in turn_parts(turn["role"], turn["text"])]
+            ids = [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            ends = np.cumsum([len(x) for x in ids]).tolist()
+            trained = [{"start": ends[3 * k], "end": ends[3 * k + 1]} for k, turn in enumerate(turns) if turn["role"] == trained_role]
+            rows.append(([x for piece in ids for x in piece], trained))
+        yield _table(batch.column(0), rows, ("node", "tokens", "trained"), (pa.list_(pa.int32()), spans))
 
 
 def _lay_out(batches):
@@ -169,8 +198,7 @@ def read_back(nodes: DataFrame, ends: DataFrame, tokenizer_path: str) -> DataFra
         definition = nodes.sparkSession.sparkContext.broadcast(file.read())
     turns = (ends.select("node").distinct().select(_short("node").alias("end_id"), F.explode(_path("node", "length(node)")).alias("id"))
              .join(nodes.withColumn("id", _short("node")), "id")
-             .groupBy("end_id").agg(F.sort_array(F.collect_list(F.struct("position", "tokens", (F.col("trained_start") - F.col("start")).alias("a"),
-                                                                           (F.col("trained_end") - F.col("start")).alias("b")))).alias("turns")))
+             .groupBy("end_id").agg(F.sort_array(F.collect_list(F.struct("position", "tokens", "trained"))).alias("path")))
 
     def decode(batches):
         from tokenizers import Tokenizer
@@ -178,9 +206,10 @@ def read_back(nodes: DataFrame, ends: DataFrame, tokenizer_path: str) -> DataFra
         tokenizer = Tokenizer.from_str(definition.value)
         for batch in (part for whole in batches for part in parts(whole, ROWS)):
             formatted, trained = [], []
-            for turns in batch.column(1).to_pylist():
-                formatted.append(tokenizer.decode([x for t in turns for x in t["tokens"]], skip_special_tokens=False))
-                trained.append([unescape(tokenizer.decode(t["tokens"][t["a"]:t["b"]], skip_special_tokens=False)) for t in turns if t["b"] > t["a"]])
+            for path in batch.column(1).to_pylist():
+                formatted.append(tokenizer.decode([x for node in path for x in node["tokens"]], skip_special_tokens=False))
+                trained.append([unescape(tokenizer.decode(node["tokens"][t["start"]:t["end"]], skip_special_tokens=False))
+                                for node in path for t in node["trained"]])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(formatted, pa.string()), pa.array(trained, pa.list_(pa.string()))],
                                              names=["end_id", "formatted", "trained"])
 
