@@ -22,7 +22,7 @@ class ChartRules:
     limit_decimals: int = 4
     # The mean is summed as an exact decimal with this many fraction digits,
     # so it does not depend on the order in which partitions are merged.
-    mean_scale: int = 6
+    mean_scale: int = 15
     watermark_seconds: int = 5
     time_pattern: str = "yyyy-MM-dd HH:mm:ss"
     date_pattern: str = "yyyy-MM-dd"

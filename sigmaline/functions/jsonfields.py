@@ -13,7 +13,7 @@ import zlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigmaline.functions.numbers import finite_or_null
+from sigmaline.functions.numbers import finite_or_null, number_text
 
 # A bare NaN or Infinity token in value position. Strict JSON forbids them,
 # but upstream writers emit them for missing numbers.
@@ -30,9 +30,14 @@ def parse_json_lenient(text: Column) -> Column:
     tokens replaced by null, so a record with one such value keeps its other
     fields instead of being lost.
     """
-    strict = F.try_parse_json(text)
-    repaired = F.try_parse_json(F.regexp_replace(text, _BARE_NON_NUMBER, "$1null$2"))
-    return F.coalesce(strict, repaired)
+    return F.coalesce(_single_value(text), _single_value(F.regexp_replace(text, _BARE_NON_NUMBER, "$1null$2")))
+
+
+def _single_value(text: Column) -> Column:
+    """The text's one JSON value. The parser stops at the end of a value and
+    ignores what follows; inside brackets, anything that follows shows."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def starts_as_object(text: Column) -> Column:
@@ -123,7 +128,7 @@ def as_number(key: str) -> Column:
 
 def _lenient_number(key: str) -> Column:
     return (F.when(kind(key).rlike(_NUMERIC_TYPE), F.try_variant_get(_f(key), "$", "double"))
-            .when(kind(key) == F.lit("STRING"), F.try_variant_get(_f(key), "$", "string").try_cast("double")))
+            .when(kind(key) == F.lit("STRING"), number_text(F.try_variant_get(_f(key), "$", "string"))))
 
 
 def lenient_double(key: str) -> Column:

@@ -20,6 +20,14 @@ def finite_or_null(col: Column) -> Column:
     return F.when(~F.isnan(col) & (F.abs(col) != F.lit(float("inf"))), col)
 
 
+def number_text(col: Column) -> Column:
+    """Text as a double if it is written as a plain decimal number, else null.
+
+    A cast alone would also take '51.2d' and '0x1p3'.
+    """
+    return F.when(col.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), col.try_cast("double"))
+
+
 def round_half_up(col: Column, decimals: int) -> Column:
     """Round a double to ``decimals`` places, halves away from zero.
 
@@ -35,8 +43,8 @@ def round_half_up(col: Column, decimals: int) -> Column:
 
 
 def two_decimals(col: Column) -> Column:
-    """Text with exactly two decimals after rounding half up, e.g. '51.60'."""
-    return F.format_string("%.2f", round_half_up(col, 2))
+    """Text with exactly two decimals, the written number rounded half up: 78.975 gives '78.98'."""
+    return F.format_string("%.2f", F.round(col, 2))
 
 
 def exact_mean(col: Column, scale: int) -> Column:

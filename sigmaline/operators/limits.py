@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sigmaline.config import DEFAULT_RULES, ChartRules
 from sigmaline.functions.numbers import exact_mean, round_half_up
+from sigmaline.functions.times import wall_clock
 from sigmaline.sources.limits import BASELINE_COLUMNS, LIMIT_FIELDS
 
 
@@ -31,7 +32,7 @@ def lookback(prepared: DataFrame, as_of: dt.datetime, rules: ChartRules = DEFAUL
     backfill for a past day never sees readings from that day on.
     """
     start, end = window_bounds(as_of, rules)
-    return prepared.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
+    return prepared.where((F.col("event_time") >= wall_clock(start)) & (F.col("event_time") < wall_clock(end)))
 
 
 def stats_aggregates(value: Column, rules: ChartRules = DEFAULT_RULES) -> list[Column]:

@@ -7,20 +7,15 @@ the four readings before it. The simple plan, one window partitioned by
 one product may carry a large share of all readings. Both steps are
 therefore split so that no task ever holds a whole product-day:
 
-* Numbering. Readings are counted per (date_key, product_id, second): a
-  product-day has at most 86,400 seconds, whatever the data volume. A
-  running sum over those counts gives each second's offset, and a
-  row_number within the second (ordered by seq) completes the position.
+* Numbering. Readings are counted per (date_key, product_id, minute): a
+  product-day has at most 1,440 minutes, whatever the data volume. A running
+  sum over those counts gives each minute's offset, and a row_number within
+  the minute (ordered by event_time and seq) completes the position.
 * Moving mean. Rows are cut into blocks of ``block_rows`` consecutive row
   numbers. The last four rows of each block are copied into the next block
   as a halo, so a window over each block sees every frame it needs.
 
 Both are exact: the result equals the single-window plan row for row.
-
-When the data is small enough that every product-day fits one task (the
-largest one has at most ``block_rows`` rows, checked with one grouped count
-that is combined map-side), the single window is used instead: it needs one
-shuffle where the split plan needs three.
 """
 
 from __future__ import annotations
@@ -33,56 +28,25 @@ from sigmaline.config import DEFAULT_RULES, ChartRules
 KEYS = ["date_key", "product_id"]
 
 
-def largest_product_day(prepared: DataFrame) -> int:
-    """Rows of the largest (date_key, product_id) group (0 when empty)."""
-    counts = prepared.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
-    top = counts.agg(F.max("n")).first()[0]
-    return int(top or 0)
-
-
-def fits_one_task(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES) -> bool:
-    """Whether every product-day can be windowed whole in one task."""
-    return largest_product_day(prepared) <= rules.block_rows
-
-
-def _single_window(prepared: DataFrame, moving: bool, rules: ChartRules) -> DataFrame:
-    day = Window.partitionBy(*KEYS).orderBy("event_time", "seq")
-    out = prepared.withColumn("row_num", F.row_number().over(day).cast("bigint"))
-    if moving:
-        out = out.withColumn("moving_avg", F.avg("thickness").over(day.rowsBetween(-(rules.subgroup_size - 1), 0)))
-    return out
-
-
-def number_readings(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES, *, split: bool | None = None) -> DataFrame:
-    """Add ``row_num`` (see ``split_numbering``), choosing the plan by size:
-    one window per product-day when each fits one task, else the split plan.
-    ``split`` forces a plan."""
-    if split is None:
-        split = not fits_one_task(prepared, rules)
-    return split_numbering(prepared) if split else _single_window(prepared, False, rules)
-
-
-def split_numbering(prepared: DataFrame) -> DataFrame:
+def number_readings(prepared: DataFrame) -> DataFrame:
     """Add ``row_num``: 1.. within (date_key, product_id) by (event_time, seq).
 
     Rows with a null measurement take numbers too. Identical redelivered
     copies share seq and take consecutive numbers; being identical, which
     copy comes first does not matter.
 
-    The readings are shuffled once, by (date_key, product_id, second), to
-    rank them within their second. Alongside, a grouped count per second
-    (combined map-side, so only counts cross the network) feeds a running
-    sum over each product-day (at most 86,400 rows per group), and these
-    offsets are joined back on the keys the ranked rows are partitioned by.
+    The readings are shuffled once, by (date_key, product_id, minute), to
+    rank them within their minute. The counts per minute are combined before
+    their shuffle and joined back on the keys the ranked rows lie by.
     """
-    second_keys = [*KEYS, "event_time"]
-    per_second = prepared.groupBy(*second_keys).agg(F.count(F.lit(1)).alias("_in_second"))
-    earlier = Window.partitionBy(*KEYS).orderBy("event_time").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_second.select(*second_keys, F.coalesce(F.sum("_in_second").over(earlier), F.lit(0)).alias("_before"))
-    rank = F.row_number().over(Window.partitionBy(*second_keys).orderBy("seq"))
-    ranked = prepared.withColumn("_rank", rank)
-    numbered = ranked.join(offsets, second_keys, "inner")
-    return numbered.withColumn("row_num", (F.col("_before") + F.col("_rank")).cast("bigint")).drop("_before", "_rank")
+    minute_keys = [*KEYS, "_minute"]
+    timed = prepared.withColumn("_minute", F.date_trunc("minute", "event_time"))
+    per_minute = timed.groupBy(*minute_keys).agg(F.count(F.lit(1)).alias("_in_minute"))
+    earlier = Window.partitionBy(*KEYS).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_minute.select(*minute_keys, F.coalesce(F.sum("_in_minute").over(earlier), F.lit(0)).alias("_before"))
+    ranked = timed.withColumn("_rank", F.row_number().over(Window.partitionBy(*minute_keys).orderBy("event_time", "seq")))
+    numbered = ranked.join(offsets, minute_keys, "inner")
+    return numbered.select(*prepared.columns, (F.col("_before") + F.col("_rank")).cast("bigint").alias("row_num"))
 
 
 def with_moving_average(numbered: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
@@ -104,14 +68,9 @@ def with_moving_average(numbered: DataFrame, rules: ChartRules = DEFAULT_RULES)
     return averaged.where(F.col("_part") == F.col("_block")).drop("_block", "_part")
 
 
-def sequence_readings(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES, *, split: bool | None = None) -> DataFrame:
-    """Numbered readings with their moving mean, choosing the plan by size
-    (see ``number_readings``)."""
-    if split is None:
-        split = not fits_one_task(prepared, rules)
-    if not split:
-        return _single_window(prepared, True, rules)
-    return with_moving_average(split_numbering(prepared), rules)
+def sequence_readings(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
+    """Numbered readings with their moving mean."""
+    return with_moving_average(number_readings(prepared), rules)
 
 
 def xbar_subgroups(numbered: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:

@@ -7,12 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmaline.functions.times import parse_event_time
+from sigmaline.functions.times import parse_event_time, wall_clock
 from sigmaline.operators import limits as L
 from sigmaline.plans import common
-from sigmaline.plans.defaults import ARRIVAL_SLACK_HOURS, EMPTY_DAY, RUN_DAY
+from sigmaline.plans.defaults import EMPTY_DAY, RUN_DAY
 from sigmaline.session import new_work_dir
-from sigmaline.sources.lake import hour_filter, hour_range
 from sigmaline.sources.limits import BASELINE_COLUMNS, LIMIT_FIELDS, read_baseline_files, write_baselines
 from sigmaline.sources.records import lake_rows
 
@@ -95,28 +94,20 @@ def baseline_write(spark: SparkSession, tables_dir: str, rerun: dt.datetime = RU
     return read_baseline_files(spark, store).select("date_key", "product_id", *LIMIT_FIELDS)
 
 
-def raw_lake_baselines(spark: SparkSession, tables_dir: str, as_of: dt.datetime = RUN_DAY,
-                       slack_hours: int = ARRIVAL_SLACK_HOURS, lake_root: str | None = None) -> DataFrame:
+def raw_lake_baselines(spark: SparkSession, tables_dir: str, as_of: dt.datetime = RUN_DAY, lake_root: str | None = None) -> DataFrame:
     """The daily baseline job run against the raw JSON lake.
 
-    Records are selected by arrival hour first: from the window's start
-    (nothing arrives before it happens) to ``slack_hours`` past its end, so
-    the scan skips the rest of the lake (with ``lake_root``, an archive
-    written by ``lake_archive``, only those hour folders are listed). Then
-    the records are decoded and filtered on their own event time. The day's
-    baselines are published.
+    Records are decoded and selected by their own event time, so one that
+    arrived late counts however late it was. With ``lake_root`` they come
+    from an archive written by ``lake_archive``. The day's baselines are
+    published.
     """
     start, end = L.window_bounds(as_of)
-    first = start.strftime("%Y/%m/%d/%H")
-    last = (end + dt.timedelta(hours=slack_hours)).strftime("%Y/%m/%d/%H")
-    if lake_root is not None:
-        records = hour_range(spark.read.parquet(lake_root), first, last)
-    else:
-        records = common.stream_records(spark, tables_dir, prefilter=hour_filter(first, last))
+    records = spark.read.parquet(lake_root) if lake_root is not None else common.stream_records(spark, tables_dir)
     rows = lake_rows(records)
     et = parse_event_time(F.col("timestamp"))
     window = rows.select(F.col("seq"), et.alias("event_time"), "product_id", "thickness").where(
-        F.col("product_id").isNotNull() & (F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end))
+        F.col("product_id").isNotNull() & (F.col("event_time") >= wall_clock(start)) & (F.col("event_time") < wall_clock(end))
     )
     baselines = L.daily_baselines(window, as_of)
     store = new_work_dir(spark, "baselines")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmaline.config import DEFAULT_RULES, ChartRules
+from sigmaline.functions.times import wall_clock
 from sigmaline.session import spread, use_plant_clock
 from sigmaline.sources.limits import scan_limit_lines
 from sigmaline.sources.readings import prepare_readings, time_window_prefilter
@@ -39,7 +40,7 @@ def prepared_between(spark: SparkSession, tables_dir: str, start: dt.datetime, e
     fmt = "%Y-%m-%d %H:%M:%S"
     raw = readings(spark, tables_dir, prefilter=time_window_prefilter(start.strftime(fmt), end.strftime(fmt)))
     p = prepare_readings(raw, rules)
-    return p.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
+    return p.where((F.col("event_time") >= wall_clock(start)) & (F.col("event_time") < wall_clock(end)))
 
 
 def published_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:

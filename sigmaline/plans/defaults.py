@@ -11,6 +11,3 @@ RUN_DAY = dt.datetime(2026, 3, 20)
 EMPTY_DAY = dt.datetime(2026, 5, 1)
 NOTIFIED_AT = dt.datetime(2026, 4, 13, 9, 0, 0)
 HOUR_RANGE = ("2026/03/10/00", "2026/03/12/23")
-# Records reach the lake at most this long after their event time; the raw
-# lake baseline job reads arrival hours up to this far past its window.
-ARRIVAL_SLACK_HOURS = 24

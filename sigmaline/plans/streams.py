@@ -154,7 +154,7 @@ def stream_from_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the input stream starting at its newest record: a fresh start
     skips everything already present."""
     work = new_work_dir(spark, "from-latest")
-    records = D.from_latest(_record_stream(spark, tables_dir), spark, f"{work}/checkpoint-start")
+    records = D.from_latest(_record_stream(spark, tables_dir), spark, f"{work}/checkpoint-start", f"{work}/checkpoint")
     readings = REC.stream_readings(records).select("seq", "event_time", "product_id", "thickness")
     query = (readings.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start(f"{work}/out"))

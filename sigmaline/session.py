@@ -18,6 +18,8 @@ def use_plant_clock(spark: SparkSession) -> None:
     session in UTC, timestamps parse, format and collect unchanged.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A repeated key is legal JSON; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:

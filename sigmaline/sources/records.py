@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from sigmaline.config import DEFAULT_RULES, ChartRules
 from sigmaline.functions import jsonfields as J
-from sigmaline.functions.numbers import finite_or_null
+from sigmaline.functions.numbers import finite_or_null, number_text
 from sigmaline.functions.times import day_key, parse_event_time
 
 # Reasons a record cannot be used, in the order they are tested.
@@ -46,20 +46,22 @@ READING_COLUMNS = [
 
 
 def _record_schema(keys) -> T.StructType:
-    """Every wire field as text, plus a slot for records that do not parse.
+    """Every wire field as text.
 
     Reading each field as text accepts numbers and numeric strings alike
     (the number's own text), leaves absent and null fields null, and keeps
     nested values as their JSON text; typing happens afterwards.
     """
-    return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField(_CORRUPT, T.StringType())])
-
-
-_CORRUPT = "_corrupt_record"
+    return T.StructType([T.StructField(k, T.StringType()) for k in keys])
 
 
 def _parse(data: Column, keys) -> Column:
-    return F.from_json(data, _record_schema(keys), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    """The record's fields, or null unless the text is exactly one JSON object.
+
+    Read inside brackets, so that text or a second object after it shows.
+    """
+    listed = F.from_json(F.concat(F.lit("["), data, F.lit("]")), T.ArrayType(_record_schema(keys)), {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, listed[0])
 
 
 def _wire(key: str) -> Column:
@@ -67,13 +69,13 @@ def _wire(key: str) -> Column:
 
 
 def _is_object(data: Column) -> Column:
-    return F.col("_j").isNotNull() & F.col("_j").getField(_CORRUPT).isNull() & J.starts_as_object(data)
+    return F.col("_j").isNotNull() & J.starts_as_object(data)
 
 
 def number(text: Column) -> Column:
     """A finite double from a field's text (a JSON number or a numeric
     string); text, NaN, infinities, booleans, null and absent give null."""
-    return finite_or_null(text.try_cast("double"))
+    return finite_or_null(number_text(text))
 
 
 def preferred_number(first: str, second: str) -> Column:

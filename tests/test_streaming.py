@@ -167,6 +167,25 @@ def test_start_from_latest_skips_existing_and_resumes(spark, tmp_dir):
     assert run() == [2]
 
 
+def test_start_from_latest_leaves_earlier_progress_alone(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/ck/offsets")
+    src = os.path.join(tmp_dir, "src")
+    write_record_file(src, 0, [(1, record_json("2026-02-17 10:00:00", "P", 1.0))], base_mtime=time.time() - 3600)
+    records = spark.readStream.schema(RECORDS_DDL).parquet(src)
+    assert D.from_latest(records, spark, f"{tmp_dir}/ck-start", f"{tmp_dir}/ck") is records
+
+
+def test_first_and_last_possible_days(spark, tmp_dir, baselines_dir):
+    src = os.path.join(tmp_dir, "src")
+    times = ["1970-01-01 00:00:00", "2026-02-17 10:00:00", "9999-12-31 00:00:00"]
+    for i, t in enumerate(times):
+        write_record_file(src, i, [(i, record_json(t, "P", 1.0))])
+    write_record_file(src, 3, [(3, record_json("2026-02-17 11:00:00", "P", 1.0))])
+    start(spark, src, tmp_dir, baselines_dir).awaitTermination()
+    assert {r.seq for r in sequenced_of(spark, tmp_dir)} == {0, 1}
+    assert [r.seq for r in spark.read.parquet(f"{tmp_dir}/out/{D.LATE}").collect()] == [3]
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_random_disorder_within_delay_matches_batch(spark, tmp_dir, baselines_dir, seed):
     import datetime as dt
