@@ -180,7 +180,8 @@ def personal_data(text: str | None) -> tuple[list[tuple[str, int, int]], list[tu
         if 9 <= len(digits.lstrip("+")) <= 15 and not any(a < end and start < b for _, a, b in found):
             found.append(("phone", start, end))
     added = {(kind, *clear.source(a, b)) for kind, a, b in found}
-    return plain, sorted(s for s in added if not any(a < s[2] and s[1] < b for _, a, b in plain))
+    # Beside a plain span only a longer one says more: the plain pattern then saw just a part.
+    return plain, sorted(s for s in added if all(b <= s[1] or s[2] <= a or s[1] <= a and b <= s[2] and b - a < s[2] - s[1] for _, a, b in plain))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -188,7 +189,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     Places count characters of the source text, end exclusive. Kinds are
     ``email``, ``ip``, ``card`` and ``phone``; spans come by kind in this
-    order, then by place. Disguised spans overlap no plain one.
+    order, then by place. A disguised span may hold a plain one that is part of it.
     """
     def rows(spans):
         return [{"start": a, "end": b, "kind": k} for k, a, b in sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))]
