@@ -477,7 +477,7 @@ WHERE {_alert_usable()}
 
 
 def _two(x: str) -> str:
-    return f"printf('%.2f', sign({x}) * floor(abs({x}) * 100 + 0.5) / 100)"
+    return f"printf('%.2f', round({x}::varchar::decimal(28, 10), 2)::double)"
 
 
 BREACH_DIRECTION_SQL = f"""

@@ -85,7 +85,7 @@ def test_rounding_half_up_in_messages(spark):
     from sigmaline.functions.numbers import two_decimals
     from pyspark.sql import functions as F
     r = df.select(two_decimals(F.col("a")).alias("a"), two_decimals(F.col("b")).alias("b"), two_decimals(F.col("c")).alias("c")).first()
-    # the same digits a SQL engine's round(x, 2) gives for these doubles
+    # the number as it is written decides, not its nearest double
     assert (r.a, r.b, r.c) == ("2.68", "1.01", "-2.68")
 
 
