@@ -47,6 +47,14 @@ def two_decimals(col: Column) -> Column:
     return F.format_string("%.2f", F.round(col, 2))
 
 
+def exact_sum(col: Column, scale: int) -> Column:
+    """Sum of the non-null values as an exact decimal: 0 without any, null
+    when a value or the sum is too large for one."""
+    dec = f"decimal(38,{scale})"
+    as_dec = col.try_cast(dec)
+    return F.when(F.count(col) == 0, F.lit(0).cast(dec)).when(F.count(as_dec) == F.count(col), F.try_sum(as_dec))
+
+
 def exact_mean(col: Column, scale: int) -> Column:
     """Average of the non-null values, summed exactly as a decimal.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigmaline.config import DEFAULT_RULES, ChartRules
-from sigmaline.functions.numbers import exact_mean, round_half_up
+from sigmaline.functions.numbers import exact_mean, exact_sum, round_half_up
 from sigmaline.functions.times import wall_clock
 from sigmaline.sources.limits import BASELINE_COLUMNS, LIMIT_FIELDS
 
@@ -103,25 +103,40 @@ def backfill_baselines(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES) -
     had run at each midnight.
 
     A reading at time t falls in the window of every midnight D with
-    t < D <= t + 72 h, so each row is expanded to those run dates (three for
-    a 72-hour window) and to its own date, which only marks the date as
-    present. One grouped aggregate over (run date, product) then yields all
-    days in a single pass; partial aggregation happens right after the
-    expansion, so the shuffle carries one buffer per task and group.
+    t < D <= t + 72 h. Readings that feed the same midnights are first folded
+    into one row (a product-day, for a window of whole days). Only these small
+    rows are repeated for the run dates they feed, and for their own date,
+    which marks the date as present. Their counts, sums and squared
+    deviations then combine into each run's mean and standard deviation.
     """
     span = F.make_dt_interval(F.lit(0), F.lit(rules.lookback_hours))
-    own_day = F.to_date(F.col("event_time"))
-    last_run = F.to_date(F.col("event_time") + span)
-    expanded = prepared.select(
-        "product_id", "thickness", own_day.alias("_own"),
-        F.explode(F.sequence(own_day, last_run, F.expr("INTERVAL 1 DAY"))).alias("_run"),
+    value = F.col("thickness")
+    totals = prepared.groupBy(
+        "product_id", F.to_date("event_time").alias("_own"), F.to_date(F.col("event_time") + span).alias("_last"),
+    ).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(value).alias("_n"), exact_sum(value, rules.mean_scale).alias("_sum"),
+        F.avg(value).alias("_avg"), (F.var_pop(value) * F.count(value)).alias("_squares"),
+        F.min(value).alias("_low"), F.max(value).alias("_high"),
     )
+    runs = totals.withColumn("_run", F.explode(F.sequence("_own", "_last", F.expr("INTERVAL 1 DAY"))))
     feeds = F.col("_run") > F.col("_own")
-    value = F.when(feeds, F.col("thickness"))
-    grouped = expanded.groupBy("_run", "product_id").agg(
-        exact_mean(value, rules.mean_scale).alias("mu"),
-        F.stddev_samp(value).alias("sigma"),
-        F.count(F.when(feeds, F.lit(1))).alias("count"),
+
+    def fed(name: str) -> Column:
+        return F.when(feeds, F.col(name))
+
+    run = Window.partitionBy("_run", "product_id")
+    n = F.sum(fed("_n")).over(run)
+    too_large = F.max(feeds & F.col("_sum").isNull()).over(run)
+    exact = F.when(~too_large, F.try_sum(fed("_sum")).over(run).cast("double"))
+    mu = F.try_divide(F.coalesce(exact, F.sum(fed("_avg") * F.col("_n")).over(run)), n)
+    count = F.sum(fed("_n"))
+    squares = F.sum(fed("_squares") + F.col("_n") * F.pow(F.col("_avg") - F.col("mu"), F.lit(2.0)))
+    # Equal values have no deviation, whatever their means lose in rounding.
+    sigma = F.when(F.min(fed("_low")) == F.max(fed("_high")), F.lit(0.0)).otherwise(F.sqrt(F.try_divide(squares, count - 1)))
+    grouped = runs.withColumn("mu", mu).groupBy("_run", "product_id").agg(
+        F.max("mu").alias("mu"),
+        F.when(count > 1, sigma).alias("sigma"),
+        F.sum(fed("_rows")).alias("count"),
         F.max(~feeds).alias("_seen"),
     )
     # A run date counts only when some reading, of any product, falls on it.

@@ -11,7 +11,7 @@ from sigmaline.operators.delivery import Sender, accept_all_records, deliver_in_
 from sigmaline.session import new_work_dir, spread, use_plant_clock
 from sigmaline.sources import readings as RD
 from sigmaline.sources.csvfiles import csv_readings as read_csv_lines
-from sigmaline.sources.csvfiles import column_types, csv_records as encode_csv_lines, header_groups
+from sigmaline.sources.csvfiles import column_types, csv_records as encode_csv_lines, header_groups, read_csv_folder
 from sigmaline.sources.tables import read_table
 
 
@@ -47,11 +47,16 @@ def csv_header_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header_groups(read_table(spark, tables_dir, "csv_lines"))
 
 
-def csv_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The collectors' CSV data lines as typed readings, each line read with
-    its own file's header."""
+def _csv_lines(spark: SparkSession, tables_dir: str, folder: str | None) -> DataFrame:
+    """The collectors' lines: of the CSV files below ``folder`` if given, else as stored."""
     use_plant_clock(spark)
-    return read_csv_lines(read_table(spark, tables_dir, "csv_lines"))
+    return read_table(spark, tables_dir, "csv_lines") if folder is None else read_csv_folder(spark, folder)
+
+
+def csv_readings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The collectors' CSV data lines as typed readings, each line read with
+    its own file's header. ``folder`` reads CSV files instead of the table."""
+    return read_csv_lines(_csv_lines(spark, tables_dir, folder))
 
 
 def csv_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,14 +72,14 @@ def csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_csv_lines(read_table(spark, tables_dir, "csv_lines"))
 
 
-def ingest_readings(spark: SparkSession, tables_dir: str, send: Sender = accept_all_records) -> DataFrame:
+def ingest_readings(spark: SparkSession, tables_dir: str, send: Sender = accept_all_records, folder: str | None = None) -> DataFrame:
     """The producer end to end: read the collector CSV lines, type each
     file's columns, encode every line as a JSON record with a random
     partition key and deliver the records in calls of at most 500 with
     retry. Returns one receipt per line (written once, then read back:
-    evaluating the delivery again would send again)."""
-    use_plant_clock(spark)
-    records = encode_csv_lines(spread(read_table(spark, tables_dir, "csv_lines"), "file_name"))
+    evaluating the delivery again would send again). ``folder`` reads CSV
+    files instead of the table."""
+    records = encode_csv_lines(spread(_csv_lines(spark, tables_dir, folder), "file_name"))
     receipts = deliver_in_chunks(records.select("line_id", "data", "partition_key"), send, key="line_id")
     work = new_work_dir(spark, "ingest")
     receipts.write.mode("overwrite").parquet(f"{work}/receipts")

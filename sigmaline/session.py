@@ -57,6 +57,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def store_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written below the shared folder and read back, so that it is
+    computed once and joins know its size."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Redistribute a scan that yields fewer splits than the cluster has
     task slots, so expensive per-row decoding runs on every core.

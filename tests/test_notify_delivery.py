@@ -3,6 +3,7 @@
 import base64
 import datetime as dt
 import json
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -150,23 +151,10 @@ def test_other_error_abandons_chunk_only(spark):
 
 def test_calls_hold_at_most_500(spark):
     df = spark.range(1201).withColumnRenamed("id", "seq").coalesce(1)
-    sizes = []
 
-    def send(c, attempt):
-        return [None] * len(c)
+    def refuse_with_size(c, attempt):
+        return [str(len(c))] * len(c)
 
-    receipts = deliver_in_chunks(df, send, sleep=lambda s: None).collect()
-    assert len(receipts) == 1201 and {r.status for r in receipts} == {"delivered"}
-
-    got = []
-
-    def recording(c, attempt):
-        got.append(len(c))
-        return [None] * len(c)
-
-    import pandas as pd  # local run of the partition function on one partition
-    rows = pd.DataFrame({"seq": list(range(1201))})
-    parts = [rows.iloc[i:i + 500] for i in range(0, 1201, 500)]
-    for p in parts:
-        deliver_chunk(p.reset_index(drop=True), recording, "seq", 5, 0.5, lambda s: None)
-    assert got == [500, 500, 201]
+    receipts = deliver_in_chunks(df, refuse_with_size, max_attempts=1, sleep=lambda s: None).collect()
+    # every record's error names the size of the call that carried it
+    assert Counter(r.last_error for r in receipts) == {"500": 1000, "201": 201}
