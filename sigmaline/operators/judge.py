@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmaline.config import CONFIRMED, DEFAULT_RULES, NORMAL, PROVISIONAL, ChartRules
-from sigmaline.operators.sequence import KEYS, sequence_readings
+from sigmaline.operators.sequence import KEYS, number_readings, sequence_readings, with_moving_average
 from sigmaline.session import broadcast_if_small
 from sigmaline.sources.limits import JOIN_LIMITS
 
@@ -22,17 +22,18 @@ ALERT_COLUMNS = ["AnomalyType", "TargetTime", "MeasuredValue", "UpperLimit", "Lo
 JOINED_COLUMNS = ["seq", "date_key", "product_id", "event_time", "thickness", "row_num", "moving_avg", *JOIN_LIMITS]
 
 
-def join_baselines(sequenced: DataFrame, baselines: DataFrame) -> DataFrame:
+def join_baselines(sequenced: DataFrame, baselines: DataFrame, details: tuple[str, ...] = ()) -> DataFrame:
     """Attach the four limits of the reading's own product and day.
 
     An inner join on exact text keys: a reading without a baseline for its
     own day is dropped (no fallback to another day) and a key published k
     times yields k rows. Baselines number products x days, so they are
     broadcast when their size is within bounds; beyond it the join shuffles
-    and adaptive execution splits skewed keys.
+    and adaptive execution splits skewed keys. ``details`` are further
+    columns to keep.
     """
     limits = broadcast_if_small(baselines.select(*KEYS, *JOIN_LIMITS))
-    return sequenced.join(limits, KEYS, "inner").select(*JOINED_COLUMNS)
+    return sequenced.join(limits, KEYS, "inner").select(*JOINED_COLUMNS, *details)
 
 
 def is_fifth(rules: ChartRules = DEFAULT_RULES) -> Column:
@@ -65,9 +66,9 @@ def individuals_rule(joined: DataFrame, rules: ChartRules = DEFAULT_RULES) -> Da
     )
 
 
-def judge(joined: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
+def judge(joined: DataFrame, rules: ChartRules = DEFAULT_RULES, details: tuple[str | Column, ...] = ()) -> DataFrame:
     """Every joined reading in the alert layout, Normal rows included, with
-    the value and limit pair of the rule that applied."""
+    the value and limit pair of the rule that applied, then ``details``."""
     fifth = is_fifth(rules)
     return joined.select(
         F.when(fifth, xbar_verdict()).otherwise(individuals_verdict()).alias("AnomalyType"),
@@ -77,6 +78,7 @@ def judge(joined: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
         F.when(fifth, F.col("lcl_d")).otherwise(F.col("lcl_i_d")).alias("LowerLimit"),
         F.col("date_key").alias("BaselineRef"),
         F.col("product_id").alias("ProductId"),
+        *details,
     )
 
 
@@ -92,3 +94,17 @@ def detect(prepared: DataFrame, baselines: DataFrame, rules: ChartRules = DEFAUL
     so a missing baseline drops rows but never shifts the numbering.
     """
     return alerts_only(judge(join_baselines(sequence_readings(prepared, rules), baselines), rules))
+
+
+def trace_alerts(prepared: DataFrame, baselines: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
+    """Alerts with the place of the reading they were raised on.
+
+    ``prepared`` also has ``machine_id, md_length_m, td_position_mm,
+    line_speed``. ``machines`` lists the machines behind the judged value: the
+    reading's own, or those of all five rows of a subgroup.
+    """
+    place = ("machine_id", "md_length_m", "td_position_mm", "line_speed")
+    sequenced = with_moving_average(number_readings(prepared), rules, {"_machines": F.collect_set("machine_id")})
+    joined = join_baselines(sequenced, baselines, (*place, "_machines"))
+    machines = F.when(is_fifth(rules), F.sort_array("_machines")).otherwise(F.array_compact(F.array("machine_id")))
+    return alerts_only(judge(joined, rules, ("seq", *place, machines.alias("machines"))))

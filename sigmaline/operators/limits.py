@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sigmaline.config import DEFAULT_RULES, ChartRules
 from sigmaline.functions.numbers import exact_mean, exact_sum, round_half_up
 from sigmaline.functions.times import wall_clock
+from sigmaline.session import store_once
 from sigmaline.sources.limits import BASELINE_COLUMNS, LIMIT_FIELDS
 
 
@@ -145,3 +146,32 @@ def backfill_baselines(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES) -
     kept = grouped.withColumn("_day_seen", day_seen).where(F.col("_day_seen") & (F.col("count") > 0))
     stats = kept.withColumn("date_key", F.date_format(F.col("_run"), rules.date_pattern))
     return baseline_records(stats, rules)
+
+
+def trimmed_baselines(window_readings: DataFrame, as_of: dt.datetime, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
+    """One day's baselines after removing outliers, with the readings ``kept``
+    and ``dropped``.
+
+    Each pass takes the limits of the readings left and drops those outside,
+    until a pass drops none. What is left lies within the narrowest limits so
+    far, so a pass is one aggregate of the stored window against a table of
+    one row per product.
+    """
+    readings = store_once(window_readings.where(F.col("thickness").isNotNull()).select("product_id", "thickness"), "trim-window")
+    nothing = F.lit(None)
+    left = readings.select("*", nothing.cast("double").alias("_low"), nothing.cast("double").alias("_high"), nothing.cast("long").alias("_all"))
+    before = None
+    while True:
+        stats = left.groupBy("product_id").agg(
+            *stats_aggregates(F.col("thickness"), rules), F.max("_low").alias("_low"), F.min("_high").alias("_high"), F.max("_all").alias("_all"))
+        fitted = store_once(individuals_limits(sigma_guard(stats, rules), rules), "trim-pass")
+        count = fitted.agg(F.sum("count")).first()[0]
+        if count == before or count is None:
+            break
+        before = count
+        bounds = fitted.select("product_id", F.greatest("_low", "lcl_i_d").alias("_low"), F.least("_high", "ucl_i_d").alias("_high"),
+                               F.coalesce("_all", "count").alias("_all"))
+        left = readings.join(bounds, "product_id").where(F.col("thickness").between(F.col("_low"), F.col("_high")))
+    counts = fitted.select("product_id", F.col("count").alias("kept"), (F.coalesce("_all", "count") - F.col("count")).alias("dropped"))
+    records = baseline_records(fitted.withColumn("date_key", F.lit(as_of.strftime("%Y-%m-%d"))), rules)
+    return records.join(counts, "product_id").select("product_id", "date_key", "kept", "dropped", *LIMIT_FIELDS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigmaline.config import DEFAULT_RULES, ChartRules
@@ -91,3 +91,38 @@ def first_deliveries(records: DataFrame) -> DataFrame:
         F.col("_first.seq").alias("seq"), F.col("_first.arrived_at").alias("arrived_at"),
         "partition_key", F.col("_first.datehour").alias("datehour"), "data",
     )
+
+
+def _join_runs(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge parts of one group that follow each other without a gap."""
+    order = Window.partitionBy(*keys).orderBy("first_subgroup")
+    end = F.col("first_subgroup") + F.col("subgroups")
+    starts = F.coalesce(F.lag(end).over(order) != F.col("first_subgroup"), F.lit(True)).cast("int")
+    numbered = parts.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(order))
+    return numbered.groupBy(*keys, "_run").agg(
+        F.min("first_subgroup").alias("first_subgroup"), F.sum("subgroups").alias("subgroups"),
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.max("_excess").alias("_excess"),
+    ).drop("_run")
+
+
+def shift_periods(subgroups: DataFrame, baselines: DataFrame, block: int = 10_000) -> DataFrame:
+    """Longest runs of consecutive subgroups on one side of the X-bar limits.
+
+    Runs are first joined within blocks of consecutive subgroups. Only those
+    that touch the edge of their block, two a block at most, are then joined
+    across a whole product-day, so no task holds all of a day's subgroups.
+    """
+    keys = ["date_key", "product_id", "side"]
+    limits = broadcast_if_small(baselines.groupBy(*keys[:2]).agg(F.min("ucl_d").alias("_upper"), F.max("lcl_d").alias("_lower")))
+    mean = F.col("subgroup_mean")
+    sides = F.array_compact(F.array(F.when(mean > F.col("_upper"), F.lit("above")), F.when(mean < F.col("_lower"), F.lit("below"))))
+    above = F.col("side") == "above"
+    outside = subgroups.join(limits, keys[:2]).withColumn("side", F.explode(sides)).select(
+        *keys, F.floor(F.col("subgroup") / F.lit(block)).alias("_block"), F.col("subgroup").alias("first_subgroup"),
+        F.lit(1).cast("long").alias("subgroups"), F.col("first_time").alias("start_time"), F.col("last_time").alias("end_time"),
+        F.when(above, mean).otherwise(-mean).alias("_excess"))
+    parts = _join_runs(outside, [*keys, "_block"])
+    at_edge = (F.col("first_subgroup") % block == 0) | ((F.col("first_subgroup") + F.col("subgroups")) % block == 0)
+    runs = parts.where(~at_edge).drop("_block").unionByName(_join_runs(parts.where(at_edge).drop("_block"), keys))
+    return runs.select(*keys, "first_subgroup", "subgroups", "start_time", "end_time",
+                       F.when(above, F.col("_excess")).otherwise(-F.col("_excess")).alias("worst_mean"))

@@ -20,7 +20,7 @@ Both are exact: the result equals the single-window plan row for row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigmaline.config import DEFAULT_RULES, ChartRules
@@ -49,10 +49,11 @@ def number_readings(prepared: DataFrame) -> DataFrame:
     return numbered.select(*prepared.columns, (F.col("_before") + F.col("_rank")).cast("bigint").alias("row_num"))
 
 
-def with_moving_average(numbered: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
+def with_moving_average(numbered: DataFrame, rules: ChartRules = DEFAULT_RULES, behind: dict[str, Column] | None = None) -> DataFrame:
     """Add ``moving_avg``: mean of the non-null measurements of rows
     row_num-4 .. row_num of the same product and day (shorter at the start
-    of a day, null when all are null)."""
+    of a day, null when all are null). ``behind`` names further aggregates
+    of the same rows."""
     n = rules.subgroup_size
     size = rules.block_rows
     if size < n:
@@ -64,7 +65,8 @@ def with_moving_average(numbered: DataFrame, rules: ChartRules = DEFAULT_RULES)
         "_part", F.explode(F.when(halo, F.array(F.col("_block"), F.col("_block") + 1)).otherwise(F.array(F.col("_block"))))
     )
     frame = Window.partitionBy(*KEYS, "_part").orderBy("row_num").rowsBetween(-(n - 1), 0)
-    averaged = with_blocks.withColumn("moving_avg", F.avg("thickness").over(frame))
+    aggregates = {"moving_avg": F.avg("thickness"), **(behind or {})}
+    averaged = with_blocks.select("*", *[a.over(frame).alias(name) for name, a in aggregates.items()])
     return averaged.where(F.col("_part") == F.col("_block")).drop("_block", "_part")
 
 

@@ -58,6 +58,12 @@ def baseline_record(spark: SparkSession, tables_dir: str, as_of: dt.datetime = R
     return L.daily_baselines(_window(spark, tables_dir, as_of), as_of)
 
 
+def trimmed_baselines(spark: SparkSession, tables_dir: str, as_of: dt.datetime = RUN_DAY) -> DataFrame:
+    """One day's limits after removing the outliers in its own 72 hours, so
+    that past spikes do not widen the limits and hide new ones."""
+    return L.trimmed_baselines(_window(spark, tables_dir, as_of), as_of)
+
+
 def publish_day(baselines: DataFrame, store: str) -> None:
     """Write one run's baselines; a rerun replaces only that day."""
     write_baselines(baselines, store)

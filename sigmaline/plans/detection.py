@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigmaline.functions.numbers import nan_to_null
 from sigmaline.operators import judge as J
 from sigmaline.operators import limits as L
 from sigmaline.operators import reports as R
@@ -15,6 +16,7 @@ from sigmaline.plans import common
 from sigmaline.plans.defaults import RUN_DAY
 from sigmaline.session import new_work_dir
 from sigmaline.sources.limits import read_baseline_files, write_baselines
+from sigmaline.sources.readings import prepare_readings
 from sigmaline.sources.records import detection_readings
 from sigmaline.streaming.detection import alert_json, read_alerts, write_alerts
 
@@ -61,10 +63,12 @@ def judged_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.judge(_joined(spark, tables_dir))
 
 
-def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detect_anomalies(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Provisional and Confirmed alerts of all stored readings against the
-    published limits of their day."""
-    return J.detect(common.prepared(spark, tables_dir), common.published_baselines(spark, tables_dir))
+    published limits of their day. ``store`` is a folder that the daily
+    baseline job publishes to; without it the stored limit lines apply."""
+    prepared = common.prepared(spark, tables_dir)
+    return J.detect(prepared, read_baseline_files(spark, store) if store else common.published_baselines(spark, tables_dir))
 
 
 def alert_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,6 +86,20 @@ def unjudged_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.unjudged_readings(common.prepared(spark, tables_dir), common.published_baselines(spark, tables_dir))
 
 
+def shift_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-control periods: Confirmed subgroups that follow each other, as
+    one row with its duration."""
+    return R.shift_periods(xbar_subgroups(spark, tables_dir), common.published_baselines(spark, tables_dir))
+
+
+def alert_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alert with the machine and the place on the roll it came from."""
+    speed = nan_to_null(F.coalesce("line_speed_m_min", "line_speed")).alias("line_speed")
+    details = (F.col("machine_id"), nan_to_null(F.col("md_length_m")).alias("md_length_m"), F.col("td_position_mm"), speed)
+    prepared = prepare_readings(common.readings(spark, tables_dir), details=details)
+    return J.trace_alerts(prepared, common.published_baselines(spark, tables_dir))
+
+
 def alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert counts per day, product and type for shift reports."""
     return R.alert_summary(detect_anomalies(spark, tables_dir))

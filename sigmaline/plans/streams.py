@@ -15,7 +15,7 @@ from sigmaline.plans.defaults import HOUR_RANGE, NOTIFIED_AT
 from sigmaline.session import new_work_dir, use_plant_clock
 from sigmaline.sources import records as REC
 from sigmaline.sources.lake import archive_stream, hour_filter, hour_range, scan_lake
-from sigmaline.sources.limits import scan_limit_lines
+from sigmaline.sources.limits import read_baseline_files, scan_limit_lines
 from sigmaline.sources.tables import read_table, read_table_stream
 from sigmaline.streaming import detection as D
 
@@ -78,27 +78,35 @@ def lake_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_lake(spark, f"{work}/lake").select("seq", "datehour", "data")
 
 
-def _limits_loader(spark: SparkSession, tables_dir: str):
+def _limits_loader(spark: SparkSession, tables_dir: str, store: str | None = None):
     def load() -> DataFrame:
+        if store:
+            return read_baseline_files(spark, store)
         return scan_limit_lines(read_table(spark, tables_dir, "limit_lines"))
     return load
 
 
-def run_detector(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (), on_alerts=None) -> str:
+def run_detector(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (), on_alerts=None,
+                 store: str | None = None, work_dir: str | None = None) -> str:
     """Run the live detector over the input stream until it has caught up;
-    return the folder holding its sinks."""
-    work = new_work_dir(spark, "detect-stream")
+    return the folder holding its sinks. A run given the ``work_dir`` of an
+    earlier one goes on where that stopped."""
+    work = work_dir or new_work_dir(spark, "detect-stream")
     query = D.detect_stream(
-        _record_stream(spark, tables_dir), _limits_loader(spark, tables_dir),
+        _record_stream(spark, tables_dir), _limits_loader(spark, tables_dir, store),
         f"{work}/out", f"{work}/checkpoint", keep=keep, on_alerts=on_alerts,
     )
     query.awaitTermination()
     return f"{work}/out"
 
 
-def detect_anomalies_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts of the live detector, read back from its JSON alert sink."""
-    return D.read_alerts(spark, f"{run_detector(spark, tables_dir)}/{D.ALERTS}")
+def detect_anomalies_stream(spark: SparkSession, tables_dir: str, store: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Alerts of the live detector, read back from its JSON alert sink.
+
+    ``store`` is a folder that the daily baseline job publishes to; without
+    it the stored limit lines apply. ``work_dir`` keeps alerts and checkpoint,
+    so that a later run with the same folder resumes."""
+    return D.read_alerts(spark, f"{run_detector(spark, tables_dir, store=store, work_dir=work_dir)}/{D.ALERTS}")
 
 
 def _sink_table(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:

@@ -53,12 +53,13 @@ def time_window_prefilter(start_text: str, end_text: str) -> Column:
     return (F.col("timestamp") >= F.lit(start_text)) & (F.col("timestamp") < F.lit(end_text))
 
 
-def prepare_readings(readings: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
+def prepare_readings(readings: DataFrame, rules: ChartRules = DEFAULT_RULES, details: tuple[Column, ...] = ()) -> DataFrame:
     """Prepared readings: valid time, non-null product, one clean measurement.
 
     Rows with an unparseable time or a null product are dropped. Product ids
     are kept exactly as written (case and padding matter). Redelivered copies
-    stay as separate identical rows; ``seq`` orders ties.
+    stay as separate identical rows; ``seq`` orders ties. ``details`` are
+    further columns of the raw readings to keep.
     """
     event_time = parse_event_time(F.col("timestamp"), rules.time_pattern)
     prepared = readings.select(
@@ -67,6 +68,7 @@ def prepare_readings(readings: DataFrame, rules: ChartRules = DEFAULT_RULES) ->
         F.col("product_id"),
         nan_to_null(measurement(readings)).alias("thickness"),
         F.col("timestamp"),
+        *details,
     ).where(F.col("event_time").isNotNull() & F.col("product_id").isNotNull())
     # A valid time is exactly 'yyyy-MM-dd HH:mm:ss', so its first ten
     # characters are the day key.
