@@ -33,13 +33,19 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
 SEPARATORS = " .-_*"
 
+# Different signs at either edge of a word that are told apart as letters or punctuation.
+EDGE_SIGNS = 3
+
 # Log-probabilities of the channel: a sign for a letter, a separator put in, a letter said again.
 SIGN, SEPARATOR, REPEAT = -1.0, -0.5, -0.7
 
-_SIGNS = "0134578@$!|+€*9"
-_SIGNED = re.compile(rf"(?<![^\W_])(?:[^\W\d_]+[{re.escape(_SIGNS)}]+|[013457@$]+)(?=[^\W\d_])[^\W_{re.escape(_SIGNS)}]*(?:[{re.escape(_SIGNS)}]+[^\W\d_]+)*[0134578$]?(?!\w)")
-_SPACED = re.compile(r"(?<!\w)[^\W_](?:[ .\-_*]{1,2}[^\W_]){2,}(?!\w)")
-_SEPARATED = re.compile(r"[.\-_*][^\W_][.\-_*]")
+_SIGNS = frozenset(STANDS_FOR)
+_EDGE = "".join(STANDS_FOR)
+# What a disguised word can be made of; any other mark ends it.
+_PIECE = re.compile(rf"[\w.\-{re.escape(_EDGE)}]+")
+_SAME = re.compile(r"(.)\1*", re.S)
+_SPACED = re.compile(r"(?<!\w)(?:[^\W_]|[@$!|+€])(?:[ .\-_*]{1,2}(?:[^\W_]|[@$!|+€])){2,}(?!\w)")
+_SEPARATED = re.compile(r"[.\-_*](?:[^\W_]|[@$!|+€])[.\-_*]")
 _REPEATED = re.compile(r"[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
 _TRIPLES = [3 * c for c in "abcdefghijklmnopqrstuvwxyzßàáâäåæçèéêëìíîïñòóôöøùúûü"]
 _WORD = re.compile(r"[^\W\d_]+")
@@ -79,16 +85,47 @@ def count_characters(docs: DataFrame, text: str = "text") -> np.ndarray:
     return counts
 
 
+def _readings(seen: str) -> set[str]:
+    """The pieces of a stretch that may each be a disguised word or several.
+
+    A sign at a piece's edge is a letter, as in "hat3", or punctuation, as in
+    "hate!". So a piece is read with all signs at its edges, with none, and
+    with the nearest few. What is letters alone then needs no reading.
+    """
+    found = set()
+    for piece in [seen] if " " in seen else _PIECE.findall(seen):
+        piece = piece.strip(".-_ ")
+        after = piece[len(piece.rstrip(_EDGE)):]
+        before = piece[:len(piece) - len(piece.lstrip(_EDGE))]
+        middle = piece[len(before):len(piece) - len(after)]
+        if not any(map(str.isalpha, middle)):
+            continue
+        left = [m.start() for m in _SAME.finditer(before)]
+        right = [m.end() for m in _SAME.finditer(after)]
+        found |= {before[a:] + middle + after[:b] for a in {0, *left[-EDGE_SIGNS:], len(before)} for b in {0, *right[:EDGE_SIGNS], len(after)}}
+    return {reading for reading in found if seen.isalpha() or not reading.isalpha()}
+
+
 class ToxicityModel:
     """Character counts, and the toxic words with how surely each marks a text."""
 
     def __init__(self, counts: np.ndarray, words: dict[str, float], otherwise: float):
         self.counts, self.words, self.otherwise = counts.astype(np.float32), words, otherwise
         self.letters = max(1.0, float(self.counts.sum()) / 3)
-        self.known: dict[str, str] = {}
+        self.known: dict[str, frozenset[str]] = {}
+        self.chances: dict[str, float] = {}
 
     def _follows(self, before: str, letter: str) -> float:
-        """Log-probability of a letter after two others, shorter runs filling in for rare ones."""
+        """Log-probability of a letter after two others."""
+        run = before + letter
+        if run not in self.chances:
+            if len(self.chances) > 200_000:
+                self.chances.clear()
+            self.chances[run] = self._chance(before, letter)
+        return self.chances[run]
+
+    def _chance(self, before: str, letter: str) -> float:
+        """What ``_follows`` returns, from the counts; shorter runs fill in for rare ones."""
         codes = np.array([ord(c) if c.isalpha() else 32 for c in before + letter], np.uint64)
         one, two, three = (float(self.counts[_cells(codes[-n:], n)[0]]) for n in (1, 2, 3))
         pair, last = (float(self.counts[_cells(codes[a:b], b - a)[0]]) for a, b in ((0, 2), (1, 2)))
@@ -96,21 +133,21 @@ class ToxicityModel:
         p = (two + 5 * p) / (last + 5)
         return float(np.log((three + 5 * p) / (pair + 5)))
 
-    def restore(self, seen: str) -> str:
-        """The likeliest letters behind a stretch of text."""
+    def restore(self, seen: str) -> frozenset[str]:
+        """The toxic words behind a stretch of text."""
         if seen not in self.known:
             if len(self.known) > 100_000:
                 self.known.clear()
-            self.known[seen] = self._decode(seen.lower())
+            self.known[seen] = frozenset(self.words.keys() & {w for reading in _readings(seen.lower()) for w in self._decode(reading).split()})
         return self.known[seen]
 
     def _decode(self, seen: str) -> str:
-        # A state is the last two letters; it keeps its best score and text.
-        states = {"  ": (0.0, "")}
+        # A state is the last two letters; it keeps its best score and text, as a chain of letters.
+        states: dict[str, tuple[float, tuple | None]] = {"  ": (0.0, None)}
         for i, c in enumerate(seen):
             # Two of a letter are ordinary spelling; of three or more, some may be noise.
             said_again = c * 3 in seen[max(0, i - 2):i + 3]
-            reached: dict[str, tuple[float, str]] = {}
+            reached: dict[str, tuple[float, tuple | None]] = {}
             for last, (score, text) in states.items():
                 steps = [(0.0, c)] if c.isalpha() else []
                 steps += [(SIGN, x) for x in STANDS_FOR.get(c, "")]
@@ -122,21 +159,25 @@ class ToxicityModel:
                     after = last[1] + letter if letter else last
                     total = score + cost + (self._follows(last, letter) if letter else 0.0)
                     if after not in reached or total > reached[after][0]:
-                        reached[after] = (total, text + letter)
+                        reached[after] = (total, (text, letter) if letter else text)
             states = reached
-        return max((score + self._follows(last, " "), text) for last, (score, text) in states.items())[1]
-
-    def restored(self, text: str) -> list[str]:
-        """Words behind the unusual stretches of a text."""
-        low, stretches = text.lower(), []
-        single = np.fromiter(map(len, text.split()), np.int64) == 1
+        _, text = max(((score + self._follows(last, " "), text) for last, (score, text) in states.items()), key=lambda s: s[0])
+        letters = []
+        while text:
+            text, letter = text
+            letters.append(letter)
+        return "".join(reversed(letters))
+
+    def restored(self, text: str) -> set[str]:
+        """Toxic words behind the unusual stretches of a text."""
+        low, tokens = text.lower(), text.split()
+        stretches = [t for t in {*tokens} if not t.isalpha() and not _SIGNS.isdisjoint(t)]
+        single = np.fromiter(map(len, tokens), np.int64) == 1
         if (single[2:] & single[1:-1] & single[:-2]).any() or _SEPARATED.search(text):
             stretches += [m[0] for m in _SPACED.finditer(text)]
-        if any(c in text for c in _SIGNS):
-            stretches += [m[0] for m in _SIGNED.finditer(text)]
         if any(t in low for t in _TRIPLES):
             stretches += [m[0] for m in _REPEATED.finditer(text)]
-        return [self.restore(s) for s in stretches]
+        return set().union(*map(self.restore, stretches))
 
     def score(self, text: str | None) -> float:
         """How likely a text is toxic; an empty or null text has the share of texts without toxic words."""

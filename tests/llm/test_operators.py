@@ -169,6 +169,22 @@ def test_disguised_insults(spark):
     assert max(map(model.score, (None, "", words(3, 50)))) < 0.5
 
 
+@pytest.fixture(scope="module")
+def insult_model(spark):
+    """A model that knows a few made-up marks of toxic texts."""
+    bad = ["clown", "idiot", "hate", "garbage", "bitch"]
+    rows = docs(spark, [f"{words(i, 20)} {bad[i % 5]} I saw a {words(i, 5)}" for i in range(200)])
+    return toxicity.ToxicityModel(toxicity.count_characters(rows), dict.fromkeys(bad, 0.9), 0.0)
+
+
+# Made-up disguises, each with the word behind it.
+@pytest.mark.parametrize("text, word", [
+    ("you idio7", "idiot"), ("I hat3 it", "hate"), ("such garbag3.", "garbage"), ("!diot", "idiot"), ("(|diot!)", "idiot"), ("8itch", "bitch"),
+    ("h4t3!!1", "hate"), ("1d1ot!", "idiot"), ("cl*wn", "clown")])
+def test_signs_for_letters_anywhere_in_a_word(insult_model, text, word):
+    assert insult_model.restored(text) == {word}
+
+
 def test_languages_on_held_out_texts(spark):
     tongues = {"xx": "tala mira sono vela".split(), "yy": "krug brant schol dwerf".split()}
     rows = [(i, " ".join(random.Random(i).choices(tongues[k], k=12)), k) for i, k in enumerate(["xx", "yy"] * 60)]
