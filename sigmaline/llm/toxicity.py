@@ -152,7 +152,8 @@ class ToxicityModel:
                 steps = [(0.0, c)] if c.isalpha() else []
                 steps += [(SIGN, x) for x in STANDS_FOR.get(c, "")]
                 if c in SEPARATORS:
-                    steps.append((SEPARATOR, ""))
+                    # Put in between letters, or a real break between words.
+                    steps += [(SEPARATOR, ""), (0.0, " ")]
                 if said_again and any(x == last[1] for _, x in steps):
                     steps.append((REPEAT, ""))
                 for cost, letter in steps or [(SEPARATOR, "")]:

@@ -185,6 +185,14 @@ def test_signs_for_letters_anywhere_in_a_word(insult_model, text, word):
     assert insult_model.restored(text) == {word}
 
 
+# Made-up disguises with other words beside them.
+@pytest.mark.parametrize("text, found", [
+    ("a c l o w n", {"clown"}), ("I c l o w n", {"clown"}), ("c l o w n  i d i o t", {"clown", "idiot"}), ("c.l.o.w.n i.d.1.o.t", {"clown", "idiot"}),
+    ("a ! d i o t", {"idiot"}), ("clown-1diot", {"idiot"})])
+def test_words_side_by_side_in_spaced_out_text(insult_model, text, found):
+    assert insult_model.restored(text) >= found
+
+
 def test_languages_on_held_out_texts(spark):
     tongues = {"xx": "tala mira sono vela".split(), "yy": "krug brant schol dwerf".split()}
     rows = [(i, " ".join(random.Random(i).choices(tongues[k], k=12)), k) for i, k in enumerate(["xx", "yy"] * 60)]
