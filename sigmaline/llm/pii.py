@@ -53,9 +53,54 @@ _ADDRESS = re.compile(
 _HIDDEN_MARK = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.I)
 _NUMBERS = re.compile(rf"(?<!\w)[0-9]{{1,3}}(?:(?:\.|{_DOT})[0-9]{{1,3}}){{3}}(?!\w)", re.I)
 _DOT_WORDS = {"dot", "punkt", "punto", "point"}
-
-# How an address ends that is disguised by bare words alone, as in "ann at mail dot com".
-_ENDINGS = {"com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "uk", "eu", "example", "test"}
+_AT_WORDS = {"at", "arroba", "arobase"}
+
+_AT_HOST = re.compile(r"\s(?:at|arroba|arobase)\s+[a-z0-9-]+\.[a-z0-9]", re.I)
+
+# How an address ends: the codes of countries, and the generic endings.
+_ENDINGS = set("""
+ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci ck cl cm cn co
+cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm
+hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk
+ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru
+rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve
+vg vi vn vu wf ws ye yt za zm zw
+com org net edu gov mil int info biz name pro aero coop museum jobs mobi travel tel cat asia post example test
+academy agency app art bank berlin blog business care center chat city cloud club codes community company consulting design dev digital
+education email energy engineering events expert finance foundation fund games global group hamburg health help host house institute
+international land law legal life link live london ltd management market marketing media money network news ngo one ong online page paris
+partners photo photos press school science services shop site social software solutions space store studio support swiss systems team tech
+technology tips today tools top training university vip website wien wiki work works world xyz zone
+""".split())
+
+# Endings that are also words of English prose, as in "at this point in time".
+_ENDING_WORDS = set("am as at be by do in is it me my no so to us one art work works today top live help".split())
+
+# Words that stand between "at" and "dot" or "point" in prose.
+_POINTING = set("a an any each every her his its my no one our some that the their this what which your".split())
+
+# Words before "at" that name a place on the web rather than a person there, as in "more at example.com".
+_BEFORE_PLACE = set("""
+i me you him her it us them he she we they this that these those one ones who which what all both none everyone everybody anyone someone
+here there now then today tomorrow yesterday later again also only just even still always often already and or but not is are was were be
+been being am has have had do does did can could will would shall should may might must more most less least much many further up down out
+in on off over back online directly free open live available visible accessible located based hosted published posted listed found sold bought
+seen made given shown held kept read written known look looks looked looking see find get go visit check start stop stay learn
+work works worked working shop shops buy order orders register subscribe apply join meet met arrive arrived download downloads book browse
+watch view search donate vote play log login sign signup stare point points aim laugh arrives lives sits stands stood stopped stops
+site sites website websites web page pages homepage blog store stores link links url address addresses email mail phone details detail
+information list lists version versions copy copies code source article articles report reports documentation docs manual guide tutorial
+file files data price prices product products people person man woman men women staff employee employees engineer engineers researcher
+researchers developer developers manager director editor ceo founder job position account accounts profile forum course courses event events
+time times day year years part parts way place thing things example examples photo photos video videos picture pictures tickets ticket
+""".split())
+
+# Names of shared mailboxes, which are also ordinary words.
+_MAILBOXES = set("info support sales help office contact team press jobs news service admin hello".split())
+
+_MAIL_WORDS = set("mail email e-mail write contact reach address courriel adresse correo".split())
+_BEFORE_NOUN = set("""a an the this that these those my your his her its our their some any no every each more further new i you he she it we they who
+is are was were be been for of in on with and or""".split())
 
 
 def _luhn(digits: str) -> bool:
@@ -132,7 +177,36 @@ def _hints(text: str) -> tuple[bool, bool]:
     """Whether the text can hold spelled numbers, and disguised signs, at all."""
     words = set(text.lower().replace("-", " ").replace(",", " ").split())
     brackets = "(" in text or "[" in text or "{" in text or "<" in text or " @ " in text
-    return len(_SPOKEN.keys() & words) >= _DIFFERENT_DIGITS, brackets or not _DOT_WORDS.isdisjoint(words)
+    hidden = brackets or not _DOT_WORDS.isdisjoint(words) or not _AT_WORDS.isdisjoint(words) and _AT_HOST.search(text) is not None
+    return len(_SPOKEN.keys() & words) >= _DIFFERENT_DIGITS, hidden
+
+
+def _means_address(text: str, outer: re.Match, marks: list[re.Match]) -> bool:
+    """Whether bare words such as "at" and "dot" disguise an address here, and are not ordinary prose."""
+    ending = re.split(r"\W", outer[0])[-1]
+    at = next((m for m in marks if m["at"]), None)
+    dots = {m[0].strip().lower() for m in marks if m["dot"]}
+    if ending.lower() not in _ENDINGS or not marks:
+        return False
+    if at is None or at[0].strip().lower() != "at":
+        return True
+    name = text[outer.start():at.start()]
+    last = name.split()[-1].lower()
+    pointing = re.split(r"[^\w-]", text[at.end():outer.end()])[0].lower() in _POINTING
+    if dots and ending.lower() not in _ENDING_WORDS:
+        return not pointing or len(ending) > 2 or ending.lower() in {"de", "fr", "es", "uk", "eu", "io"}
+    before = [w.strip(":,;.!?(\"'").lower() for w in text[max(0, outer.start() - 40):outer.start()].split()[-3:]]
+    mail = not _MAIL_WORDS.isdisjoint(before)
+    if last in _BEFORE_PLACE or last.isdigit():
+        return False
+    if dots:
+        return not pointing and (dots == {"dot"} or mail)
+    # After a full stop that no space follows, as in "at home.It rained", a sentence begins.
+    if ending.istitle():
+        return False
+    if mail or not name.isalpha():
+        return True
+    return last not in _MAILBOXES | _BEFORE_NOUN and not (before and before[-1] in _BEFORE_NOUN) and not re.search("...(?:ing|ed|tion|able|ible|ment|ly)$", last)
 
 
 def without_disguises(text: Rewritten) -> tuple[Rewritten, list[tuple[int, int]]]:
@@ -147,8 +221,7 @@ def without_disguises(text: Rewritten) -> tuple[Rewritten, list[tuple[int, int]]
         for outer in (*_ADDRESS.finditer(text.text), *_NUMBERS.finditer(text.text)):
             marks = [*_HIDDEN_MARK.finditer(text.text, *outer.span())]
             bare = all(m[0].strip().isalpha() for m in marks)
-            # A bare "at" is a disguise only beside a disguised dot and before a usual ending.
-            if not bare or outer.re is _NUMBERS or any(m["dot"] for m in marks) and re.split(r"\W", outer[0])[-1].lower() in _ENDINGS:
+            if not bare or outer.re is _NUMBERS or _means_address(text.text, outer, marks):
                 edits += [(*m.span(), "@" if m["at"] else ".") for m in marks]
     chosen, at = [], 0
     for k, edit in sorted(enumerate(edits), key=lambda e: e[1]):

@@ -123,6 +123,22 @@ def test_disguised_data_is_found_in_the_source(text, kind, seen):
     assert [(k, text[a:b]) for k, a, b in [*plain, *disguised] if text[a:b] == seen] == [(kind, seen)]
 
 
+# Made-up addresses.
+@pytest.mark.parametrize("seen", [
+    *(f"ann at mail dot {x}" for x in "nl it ch ca jp co com".split()), "ann at example.com", "ann.lee at mail.nl", "info at mail dot it", "ann arroba mail.es"])
+def test_addresses_disguised_by_bare_words(seen):
+    for text in (seen, f"write to {seen}, please"):
+        plain, disguised = pii.personal_data(text)
+        assert [(k, text[a:b]) for k, a, b in [*plain, *disguised]] == [("email", seen)]
+
+
+@pytest.mark.parametrize("text", [
+    "at this point in time", "we arrived at this point it was late", "look at the dot in the middle", "look at red dot in it", "email us at example.com",
+    "more info at example.com", "an architect at example.com", "it is hosted at example.com", "we met ann at home.It rained", "the water at boiling point is hot"])
+def test_at_in_ordinary_prose(text):
+    assert pii.personal_data(text) == ([], [])
+
+
 def test_ordinary_text_holds_no_personal_data():
     for text in (None, "", "meet me at noon, the dot on it", "un un un un un un un un un", "version 1.2.3", "300.1.1.1"):
         assert pii.personal_data(text) == ([], [])
