@@ -7,9 +7,10 @@ shape, the words around it and figures of the whole text, and is decoded by
 Viterbi. It learns from the patterns' own finds, but sees shapes and
 neighbours only, never which pattern matched.
 
-Ordinary words (letters alone, in ordinary case) are always outside. A chain
-of tags therefore ends at every ordinary word, and decoding each stretch of
-other tokens by itself gives the best tags of the whole text.
+Short tokens and ordinary words (letters alone, in ordinary case) are outside,
+unless a word such as "password" or an assignment mark stands before them. A
+chain of tags therefore ends at every other ordinary word, and decoding each
+stretch of tokens by itself gives the best tags of the whole text.
 """
 
 from __future__ import annotations
@@ -37,6 +38,20 @@ _NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=.~-]{8,}")
+# A value that is named as a credential, or that is assigned to anything.
+_CREDENTIAL = (r"(?:pass(?:word|wd|phrase|code|wort)?|pwd?|pin|kennwort|contraseña|clave|mot\x20de\x20passe|secret|token|credentials?"
+               r"|(?:api|access|private|secret)[_\x20-]?key)")
+_VALUE = re.compile(rf"""(?:(?<![^\W_])(?P<name>{_CREDENTIAL})["']?(?:\x20*[:=]|\x20+(?:is|ist|es|est)(?=\x20)|(?=\x20))|[:=])\x20*["']?(?=([A-Za-z0-9+/_.~-][A-Za-z0-9+/_=.~-]*))""", re.I)
+_NAMED = re.compile(rf"""(?<![^\W_]){_CREDENTIAL}["']?(\x20*[:=]|\x20+(?:is|ist|es|est)(?=\x20)|(?=\x20))\x20*["']?$""", re.I)
+
+# Invented lines that show the random field named values of every make, and ordinary words in like places.
+_PRACTICE = [f"{before}{name}{mark}{value}" for before in ("", "the ") for name in ("password", "secret", "token", "passwd", "api_key")
+             for mark in (": ", "=", " = ", ":")
+             for value in ("swordfish", "hunter2", "letmein", "Sunshine", "dragon77", "correcthorse", "qwerty", "Winter2020", "monkey", "blue-lagoon", "TROMBONE", "no", "yes", "none")]
+_PRACTICE += [f"{name}{mark}{value}" for name in ("title", "note", "colour", "x", "Name", "result", "see") for mark in (": ", " = ", ":")
+              for value in ("swordfish", "part2", "summer", "Sunshine", "value77", "everything", "letter", "monkey", "TROMBONE", "no", "12")]
+_PRACTICE += [f"the {name} {value}" for name in ("password", "secret", "token", "passwd", "pin") for value in ("for", "garden", "must", "policy", "between", "number", "manager", "Service")]
+
 _BEFORE = re.compile(r"([A-Za-z]{0,20})([^A-Za-z0-9]{0,4})$")
 _AFTER = re.compile(r"[^A-Za-z0-9]{0,2}")
 
@@ -53,18 +68,29 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
+def _is_ordinary(word: str) -> bool:
+    return len(word) < 8 or word.isalpha() and len(word) < 24 and (word.islower() or word.isupper() or word.istitle())
+
+
 def _chains(text: str) -> list[list[tuple[int, int]]]:
-    """Stretches of tokens that are not ordinary words, at most three characters apart."""
-    chains: list[list[tuple[int, int]]] = []
+    """Stretches of tokens that may be secrets, at most three characters apart."""
+    starts = {}
     for m in _TOKEN.finditer(text):
         word = m[0].rstrip(".=-")
-        if word.isalpha() and len(word) < 24 and (word.islower() or word.isupper() or word.istitle()) or len(word) < 8:
-            continue
-        span = (m.start(), m.start() + len(word))
-        if chains and span[0] - chains[-1][-1][1] <= 3:
-            chains[-1].append(span)
+        if not _is_ordinary(word):
+            starts[m.start() + len(word)] = m.start()
+    for m in _VALUE.finditer(text):
+        end = m.end() + len(m[2].rstrip(".=-"))
+        # In "pw=abc" the value alone is the token; a long one has a shape that shows also with its name.
+        if end > m.end() and (m["name"] and end - m.end() < 16 or end not in starts):
+            starts[end] = m.end()
+    chains: list[list[tuple[int, int]]] = []
+    for end, start in sorted(starts.items()):
+        if chains and start - chains[-1][-1][1] <= 3:
+            if start >= chains[-1][-1][1]:
+                chains[-1].append((start, end))
         else:
-            chains.append([span])
+            chains.append([(start, end)])
     return chains
 
 
@@ -84,8 +110,12 @@ def _features(text: str, chain: list[tuple[int, int]], file: list[str]) -> np.nd
     rows = []
     for start, end in chain:
         word, mark = _BEFORE.search(text[max(0, start - 24):start]).groups()
+        named = _NAMED.search(text[max(0, start - 40):start])
         names = [*_shape(text[start:end]), f"word before {word.lower()}", f"mark before {mark.strip()}",
                  f"mark after {_AFTER.match(text, end)[0].strip()}", *file]
+        if _is_ordinary(text[start:end]) or named and end - start < 16:
+            # What people choose as passwords has no shape of its own: it is judged by its name, with weights apart.
+            names = [f"value {named and named[1].strip()} {end - start >= 6} {x}" for x in names]
         rows.append([zlib.crc32(x.encode()) % FEATURES for x in names])
     return np.array(rows)
 
@@ -109,9 +139,14 @@ class SecretTagger:
         moves[OUTSIDE, INSIDE] = first[INSIDE] = -1e9
         return first, moves
 
-    def fit(self, chains: list[tuple[np.ndarray, np.ndarray]], passes: int = 8, rate: float = 0.2, decay: float = 1e-3) -> SecretTagger:
-        """Raise the likelihood of the given tags, by forward and backward sums over each chain."""
+    def fit(self, chains: list[tuple[np.ndarray, np.ndarray]], passes: int = 8, rate: float = 0.2, decay: float = 1e-3,
+            transitions: bool = True) -> SecretTagger:
+        """Raise the likelihood of the given tags, by forward and backward sums over each chain.
+
+        Without ``transitions`` only the weights of features change, not those of tags and pairs of tags.
+        """
         random = np.random.default_rng(7)
+        kept = self.moves.copy(), self.first.copy()
         for step in range(passes):
             for k in random.permutation(len(chains)):
                 names, tags = chains[k]
@@ -133,6 +168,8 @@ class SecretTagger:
                     self.moves[tags[t - 1], tags[t]] += pull
                 change[np.arange(len(tags)), tags] += 1
                 np.add.at(self.weights, names, pull * (change[:, None, :] - decay * self.weights[names]))
+                if not transitions:
+                    self.moves, self.first = kept[0].copy(), kept[1].copy()
         return self
 
     def tags(self, names: np.ndarray) -> list[int]:
@@ -184,7 +221,8 @@ def fit_tagger(docs: DataFrame, training_rows: int = TRAINING_ROWS, key: str = "
     """Fit on the patterns' finds in about ``training_rows`` texts at most.
 
     Tasks compute the features; the driver receives those of the sample's
-    unusual tokens alone. Without any such token nothing is ever tagged.
+    unusual tokens alone. A few invented lines are learned besides, so that a
+    named value counts as a secret also where the texts hold none.
     """
     def make():
         def work(texts):
@@ -196,7 +234,9 @@ def fit_tagger(docs: DataFrame, training_rows: int = TRAINING_ROWS, key: str = "
     rows = found.where("size(tags) > 0").select(F.explode(F.arrays_zip("names", "tags")).alias("x")).select("x.*")
     # Many chains are alike; one of each kind, in a fixed order, is enough.
     chains = sorted({(tuple(map(tuple, r["names"])), tuple(r["tags"])) for r in rows.distinct().toLocalIterator()})
-    return SecretTagger().fit([(np.array(n), np.array(t)) for n, t in chains])
+    practice = [lesson for line in _PRACTICE for lesson in zip(*_lessons(line))]
+    tagger = SecretTagger().fit([(np.array(n), np.array(t)) for n, t in chains])
+    return tagger.fit([(np.array(n), np.array(t)) for n, t in practice], transitions=False)
 
 
 def scan_secrets(docs: DataFrame, tagger: SecretTagger, key: str = "doc_id", text: str = "text") -> DataFrame:

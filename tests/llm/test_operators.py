@@ -155,6 +155,17 @@ def test_secrets_by_pattern_and_by_shape(spark):
     assert secrets_crf.find_secrets(None, tagger) == [] == secrets_crf.find_secrets("plain words and 4111111111111111", tagger)
 
 
+def test_short_and_plain_secrets_that_are_named(spark):
+    rng = random.Random(11)
+    # Invented credentials.
+    texts = [f"{words(i, 9)} token = \"{''.join(rng.choices('0123456789abcdef', k=32))}\" {words(i, 5)} note: {words(i, 2)}; x = {i}" for i in range(60)]
+    tagger = secrets_crf.fit_tagger(docs(spark, texts))
+    for text, masked in (("pw: hunter2", "pw: [secret]"), ("my passphrase: swordfish, ok", "my passphrase: [secret], ok"), ("pw=hunter2", "pw=[secret]"),
+                         ("Passwort: Sonnenblume.", "Passwort: [secret]."), ("title: swordfish", None), ("the secret garden", None),
+                         ("x = 5; name = value2", None), ("the password for everyone", None)):
+        assert secrets_crf.redact(text, secrets_crf.find_secrets(text, tagger)) == (masked or text)
+
+
 def labelled(spark, good, bad, label):
     texts = [t for pair in zip(good, bad) for t in pair]
     return docs(spark, texts), spark.createDataFrame([(i, 1 - i % 2) for i in range(len(texts))], f"doc_id long, {label} int")
