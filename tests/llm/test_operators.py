@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sigmaline.llm import chat_tree, factorisation, fmindex, language_bloom, packing, pii, secrets_crf, simhash, toxicity, vectors_pq
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -65,6 +66,17 @@ def test_gray_index_finds_all_near_pairs():
     assert set(zip(i.tolist(), j.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(np.bitwise_count(bits[:, None] ^ bits) <= 3))))
 
 
+def test_pipeline_keeps_one_row_of_each_group_whatever_its_id(spark, tmp_path):
+    rows = [(None, words(1, 60)), (None, words(2, 60)), (7, words(3, 60)), (7, words(3, 60)), (7, words(4, 60)), (None, words(3, 60)), (5, words(5, 60)), (6, words(5, 60))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[2], rows[4], rows[6]], key=str)
+    spark.createDataFrame([(1, words(1, 60)), (2, words(4, 60))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_contaminated(spark, table, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted([r for k, r in enumerate(rows) if k not in (0, 4)], key=str)
+
+
 def test_benchmark_hits_equal_plain_search(spark):
     items = [(1, words(5, 20)), (2, words(6, 13)), (3, "rho sigma"), (4, ""), (5, None), (None, words(7, 14)), (1, words(5, 20))]
     texts = [words(8, 50) + " " + words(5, 20) + ", " + words(6, 13), words(5, 20).upper() * 2, None, "", "rho", "Rho; sigma rho-sigma", words(7, 14)]
