@@ -12,8 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmaline.llm import factorisation, fmindex, language_bloom, packing, pii, secrets_crf, simhash, toxicity, vectors_pq
+from sigmaline.llm import (
+    factorisation, fmindex, language_bloom, packing, pii, secrets_crf, simhash, token_files, toxicity, vectors_pq,
+)
 from sigmaline.llm.textmap import crc_group
+from sigmaline.session import new_work_dir
 from sigmaline.sources.tables import read_table
 
 # Documents that score below this are of poor quality.
@@ -119,3 +122,15 @@ def _packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(docs, path).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_archive(spark: SparkSession, tables_dir: str, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in the ORC token files, read back from them.
+
+    ``folder`` is where the files go, a new folder by default. ``tokenizer_dir``
+    is as for ``packed_documents``.
+    """
+    folder = folder or new_work_dir(spark, "token-files")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, folder)
+    return token_files.checksums(token_files.read_token_files(spark, folder))
