@@ -99,53 +99,70 @@ def daily_baselines(prepared: DataFrame, as_of: dt.datetime, rules: ChartRules =
     return baseline_records(stats.withColumn("date_key", F.lit(as_of.strftime("%Y-%m-%d"))), rules)
 
 
-def backfill_baselines(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
-    """Baselines for every day present in the readings, as if the daily job
-    had run at each midnight.
+def day_totals(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES, arrived: Column | None = None) -> DataFrame:
+    """The readings folded into few rows per product and day, which ``combine_days`` merges.
 
-    A reading at time t falls in the window of every midnight D with
-    t < D <= t + 72 h. Readings that feed the same midnights are first folded
-    into one row (a product-day, for a window of whole days). Only these small
-    rows are repeated for the run dates they feed, and for their own date,
-    which marks the date as present. Their counts, sums and squared
-    deviations then combine into each run's mean and standard deviation.
+    ``own`` is the readings' day and ``until`` the last day whose limits they
+    feed. They are known at every midnight after ``known``: their own day, or
+    the day they arrived, if ``arrived`` tells it and it is later.
     """
     span = F.make_dt_interval(F.lit(0), F.lit(rules.lookback_hours))
-    value = F.col("thickness")
-    totals = prepared.groupBy(
-        "product_id", F.to_date("event_time").alias("_own"), F.to_date(F.col("event_time") + span).alias("_last"),
+    own, value = F.to_date("event_time"), F.col("thickness")
+    return prepared.groupBy(
+        "product_id", own.alias("own"), F.to_date(F.col("event_time") + span).alias("until"),
+        (own if arrived is None else F.greatest(own, F.to_date(arrived))).alias("known"),
     ).agg(
-        F.count(F.lit(1)).alias("_rows"), F.count(value).alias("_n"), exact_sum(value, rules.mean_scale).alias("_sum"),
-        F.avg(value).alias("_avg"), (F.var_pop(value) * F.count(value)).alias("_squares"),
-        F.min(value).alias("_low"), F.max(value).alias("_high"),
+        F.count(F.lit(1)).alias("rows"), F.count(value).alias("measured"), exact_sum(value, rules.mean_scale).alias("total"),
+        F.avg(value).alias("average"), (F.var_pop(value) * F.count(value)).alias("squares"),
+        F.min(value).alias("low"), F.max(value).alias("high"),
     )
-    runs = totals.withColumn("_run", F.explode(F.sequence("_own", "_last", F.expr("INTERVAL 1 DAY"))))
-    feeds = F.col("_run") > F.col("_own")
+
+
+def combine_days(totals: DataFrame) -> DataFrame:
+    """``run, product_id, mu, sigma, count, seen`` from the totals of the days that feed each run.
+
+    A reading at time t falls in the window of every midnight D with
+    t < D <= t + 72 h, so each row of totals is repeated for the run dates it
+    feeds and for its own date. ``seen`` says whether the product has readings
+    on the run date itself. Counts, sums and squared deviations then combine
+    into each run's mean and standard deviation.
+    """
+    runs = totals.withColumn("run", F.explode(F.sequence("own", "until", F.expr("INTERVAL 1 DAY"))))
+    feeds = F.col("run") > F.col("known")
 
     def fed(name: str) -> Column:
         return F.when(feeds, F.col(name))
 
-    run = Window.partitionBy("_run", "product_id")
-    n = F.sum(fed("_n")).over(run)
-    too_large = F.max(feeds & F.col("_sum").isNull()).over(run)
-    exact = F.when(~too_large, F.try_sum(fed("_sum")).over(run).cast("double"))
-    mu = F.try_divide(F.coalesce(exact, F.sum(fed("_avg") * F.col("_n")).over(run)), n)
-    count = F.sum(fed("_n"))
-    squares = F.sum(fed("_squares") + F.col("_n") * F.pow(F.col("_avg") - F.col("mu"), F.lit(2.0)))
+    run = Window.partitionBy("run", "product_id")
+    n = F.sum(fed("measured")).over(run)
+    too_large = F.max(feeds & F.col("total").isNull()).over(run)
+    exact = F.when(~too_large, F.try_sum(fed("total")).over(run).cast("double"))
+    mu = F.try_divide(F.coalesce(exact, F.sum(fed("average") * F.col("measured")).over(run)), n)
+    count = F.sum(fed("measured"))
+    squares = F.sum(fed("squares") + F.col("measured") * F.pow(F.col("average") - F.col("mu"), F.lit(2.0)))
     # Equal values have no deviation, whatever their means lose in rounding.
-    sigma = F.when(F.min(fed("_low")) == F.max(fed("_high")), F.lit(0.0)).otherwise(F.sqrt(F.try_divide(squares, count - 1)))
-    grouped = runs.withColumn("mu", mu).groupBy("_run", "product_id").agg(
+    sigma = F.when(F.min(fed("low")) == F.max(fed("high")), F.lit(0.0)).otherwise(F.sqrt(F.try_divide(squares, count - 1)))
+    return runs.withColumn("mu", mu).groupBy("run", "product_id").agg(
         F.max("mu").alias("mu"),
         F.when(count > 1, sigma).alias("sigma"),
-        F.sum(fed("_rows")).alias("count"),
-        F.max(~feeds).alias("_seen"),
+        F.sum(fed("rows")).alias("count"),
+        F.max(F.col("run") == F.col("own")).alias("seen"),
     )
+
+
+def dated_baselines(combined: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
+    """Published baseline rows of the runs in ``combined`` that have readings."""
+    return baseline_records(combined.where("count > 0").withColumn("date_key", F.date_format("run", rules.date_pattern)), rules)
+
+
+def backfill_baselines(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
+    """Baselines for every day present in the readings, as if the daily job
+    had run at each midnight, from the totals of each product and day."""
+    combined = combine_days(day_totals(prepared, rules))
     # A run date counts only when some reading, of any product, falls on it.
     # The window runs over the small aggregated table (days x products).
-    day_seen = F.max(F.col("_seen")).over(Window.partitionBy("_run"))
-    kept = grouped.withColumn("_day_seen", day_seen).where(F.col("_day_seen") & (F.col("count") > 0))
-    stats = kept.withColumn("date_key", F.date_format(F.col("_run"), rules.date_pattern))
-    return baseline_records(stats, rules)
+    day_seen = F.max("seen").over(Window.partitionBy("run"))
+    return dated_baselines(combined.withColumn("day_seen", day_seen).where("day_seen"), rules)
 
 
 def trimmed_baselines(window_readings: DataFrame, as_of: dt.datetime, rules: ChartRules = DEFAULT_RULES) -> DataFrame:

@@ -11,8 +11,9 @@ from sigmaline.functions.times import parse_event_time, wall_clock
 from sigmaline.operators import limits as L
 from sigmaline.plans import common
 from sigmaline.plans.defaults import EMPTY_DAY, RUN_DAY
-from sigmaline.session import new_work_dir
-from sigmaline.sources.limits import BASELINE_COLUMNS, LIMIT_FIELDS, read_baseline_files, write_baselines
+from sigmaline.session import new_work_dir, use_plant_clock
+from sigmaline.sources.lake import scan_event_window
+from sigmaline.sources.limits import LIMIT_FIELDS, read_baseline_days, read_baseline_files, write_baselines
 from sigmaline.sources.records import lake_rows
 
 
@@ -74,8 +75,7 @@ def daily_baselines(spark: SparkSession, tables_dir: str, as_of: dt.datetime = R
     return them as read back from the published files."""
     store = store or new_work_dir(spark, "baselines")
     publish_day(baseline_record(spark, tables_dir, as_of), store)
-    day = as_of.strftime("%Y-%m-%d")
-    return read_baseline_files(spark, store).where(F.col("date_key") == day).select(*BASELINE_COLUMNS)
+    return read_baseline_days(spark, store, [as_of.strftime("%Y-%m-%d")])
 
 
 def backfill_baselines(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -100,25 +100,27 @@ def baseline_write(spark: SparkSession, tables_dir: str, rerun: dt.datetime = RU
     return read_baseline_files(spark, store).select("date_key", "product_id", *LIMIT_FIELDS)
 
 
-def raw_lake_baselines(spark: SparkSession, tables_dir: str, as_of: dt.datetime = RUN_DAY, lake_root: str | None = None) -> DataFrame:
+def raw_lake_baselines(spark: SparkSession, tables_dir: str, as_of: dt.datetime = RUN_DAY, lake_root: str | None = None,
+                       store: str | None = None) -> DataFrame:
     """The daily baseline job run against the raw JSON lake.
 
     Records are decoded and selected by their own event time, so one that
     arrived late counts however late it was. With ``lake_root`` they come
-    from an archive written by ``lake_archive``. The day's baselines are
-    published.
+    from an archive written by ``lake_archive``, of which only the hours that
+    hold readings of the window are read. The day's baselines are published in
+    ``store`` and replace those of an earlier run of that day.
     """
+    use_plant_clock(spark)
     start, end = L.window_bounds(as_of)
-    records = spark.read.parquet(lake_root) if lake_root is not None else common.stream_records(spark, tables_dir)
+    records = scan_event_window(spark, lake_root, start, end) if lake_root is not None else common.stream_records(spark, tables_dir)
     rows = lake_rows(records)
     et = parse_event_time(F.col("timestamp"))
     window = rows.select(F.col("seq"), et.alias("event_time"), "product_id", "thickness").where(
         F.col("product_id").isNotNull() & (F.col("event_time") >= wall_clock(start)) & (F.col("event_time") < wall_clock(end))
     )
-    baselines = L.daily_baselines(window, as_of)
-    store = new_work_dir(spark, "baselines")
-    publish_day(baselines, store)
-    return read_baseline_files(spark, store).select(*BASELINE_COLUMNS)
+    store = store or new_work_dir(spark, "baselines")
+    publish_day(L.daily_baselines(window, as_of), store)
+    return read_baseline_days(spark, store, [as_of.strftime("%Y-%m-%d")])
 
 
 def baseline_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from sigmaline.plans.defaults import HOUR_RANGE, NOTIFIED_AT
 from sigmaline.session import new_work_dir, use_plant_clock
 from sigmaline.sources import records as REC
 from sigmaline.sources.lake import archive_stream, hour_filter, hour_range, scan_lake
-from sigmaline.sources.limits import read_baseline_files, scan_limit_lines
+from sigmaline.sources.limits import read_baseline_days, scan_limit_lines
 from sigmaline.sources.tables import read_table, read_table_stream
 from sigmaline.streaming import detection as D
+from sigmaline.streaming.line import run_line
 
 STREAM_RECORDS_DDL = "seq bigint, arrived_at timestamp_ntz, partition_key string, datehour string, data string"
 
@@ -69,19 +70,39 @@ def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_stream(spark, tables_dir, "stream_records", STREAM_RECORDS_DDL)
 
 
-def lake_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lake_archive(spark: SparkSession, tables_dir: str, lake_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Archive the input stream into the lake by arrival hour, then read the
-    archive back."""
+    archive back.
+
+    A later run with the same ``lake_root`` and ``checkpoint`` adds only the
+    records that came since.
+    """
     work = new_work_dir(spark, "lake")
-    query = archive_stream(_record_stream(spark, tables_dir), f"{work}/lake", f"{work}/checkpoint")
-    query.awaitTermination()
-    return scan_lake(spark, f"{work}/lake").select("seq", "datehour", "data")
+    lake_root = lake_root or f"{work}/lake"
+    archive_stream(_record_stream(spark, tables_dir), lake_root, checkpoint or f"{work}/checkpoint").awaitTermination()
+    return scan_lake(spark, lake_root).select("seq", "datehour", "data")
+
+
+def monitor_line(spark: SparkSession, tables_dir: str, lake_root: str | None = None, store: str | None = None,
+                 out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """The whole system over the input stream: archive every record, publish
+    each day's limits from what the archive held at midnight and judge the
+    readings against them. Returns all alerts so far.
+
+    The caller chooses the lake, the limits' store, the output folder and the
+    checkpoint; a later run with the same ones goes on where this one stopped.
+    """
+    work = new_work_dir(spark, "line")
+    out_dir = out_dir or f"{work}/out"
+    run_line(_record_stream(spark, tables_dir), lake_root or f"{work}/lake", store or f"{work}/limits", out_dir,
+             checkpoint or f"{work}/checkpoint").awaitTermination()
+    return D.read_alerts(spark, f"{out_dir}/{D.ALERTS}")
 
 
 def _limits_loader(spark: SparkSession, tables_dir: str, store: str | None = None):
-    def load() -> DataFrame:
+    def load(days: list[str]) -> DataFrame:
         if store:
-            return read_baseline_files(spark, store)
+            return read_baseline_days(spark, store, days)
         return scan_limit_lines(read_table(spark, tables_dir, "limit_lines"))
     return load
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from sigmaline.functions import jsonfields as J
+from sigmaline.session import path_exists
 
 LIMIT_FIELDS = ["mean", "std_dev", "ucl_i_d", "lcl_i_d", "ucl_d", "lcl_d"]
 BASELINE_COLUMNS = ["product_id", "date_key", *LIMIT_FIELDS]
@@ -74,10 +74,29 @@ def read_baseline_files(spark: SparkSession, root: str) -> DataFrame:
     """Every published baseline line below ``root`` as one table.
 
     Files are read as text and decoded line by line, so bad lines are
-    skipped rather than failing the read. A missing folder gives no rows.
+    skipped rather than failing the read. A missing folder is an error.
     """
-    try:
-        lines = spark.read.option("recursiveFileLookup", "true").text(root)
-    except AnalysisException:
-        return spark.createDataFrame([], BASELINE_DDL)
+    return _decoded_files(spark.read.option("recursiveFileLookup", "true").text(root))
+
+
+def published_days(spark: SparkSession, root: str) -> set[str]:
+    """The days for which ``write_baselines`` has published limits below ``root``."""
+    if not path_exists(spark, root):
+        return set()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    folders = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return {name.split("=", 1)[1] for f in folders if (name := f.getPath().getName()).startswith(f"{DAY_PARTITION}=")}
+
+
+def read_baseline_days(spark: SparkSession, root: str, days: list[str]) -> DataFrame:
+    """The baselines that ``write_baselines`` has published for ``days``.
+
+    Only these days' folders are listed and read. Days without a folder, and
+    a store to which nothing has been published yet, give no rows.
+    """
+    there = [f"{root}/{DAY_PARTITION}={day}" for day in sorted(published_days(spark, root) & set(days))]
+    return _decoded_files(spark.read.text(there)) if there else spark.createDataFrame([], BASELINE_DDL)
+
+
+def _decoded_files(lines: DataFrame) -> DataFrame:
     return decode_baseline_lines(lines.select(F.col("value").alias("line"))).select(*BASELINE_COLUMNS)

@@ -115,15 +115,16 @@ def reading_fields() -> list[Column]:
     ]
 
 
-def stream_readings(records: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
+def stream_readings(records: DataFrame, rules: ChartRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed readings from usable records; rejects are left out.
 
     Fields are taken by name, absent ones are null and extra ones ignored.
     Numbers may arrive as JSON numbers or numeric strings; text, NaN and
     null give null. Redelivered copies stay separate rows with their own seq.
+    ``keep`` names further columns of ``records`` to keep.
     """
     decoded = with_decoded(records, rules).where(F.col("reason").isNull())
-    return decoded.select(F.col("seq"), F.col("event_time"), *reading_fields()).select(*READING_COLUMNS)
+    return decoded.select(F.col("seq"), F.col("event_time"), *reading_fields(), *keep).select(*READING_COLUMNS, *keep)
 
 
 def with_reason(records: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
@@ -140,16 +141,17 @@ def record_rejects(records: DataFrame, rules: ChartRules = DEFAULT_RULES) -> Dat
     return with_decoded(records, rules).where(F.col("reason").isNotNull()).select("seq", "reason")
 
 
-def detection_readings(records: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
+def detection_readings(records: DataFrame, rules: ChartRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Prepared readings from stream records, in the batch detector's layout.
 
     Null product ids are dropped and the day key is the event date, exactly
-    as the live detector does before numbering.
+    as the live detector does before numbering. ``keep`` is as for
+    ``stream_readings``.
     """
-    r = stream_readings(records, rules).where(F.col("product_id").isNotNull())
+    r = stream_readings(records, rules, keep).where(F.col("product_id").isNotNull())
     return r.select(
         "seq", "event_time", "product_id", "thickness",
-        day_key(F.col("event_time"), rules.date_pattern).alias("date_key"),
+        day_key(F.col("event_time"), rules.date_pattern).alias("date_key"), *keep,
     )
 
 

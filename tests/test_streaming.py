@@ -27,7 +27,7 @@ def golden_records():
 
 def start(spark, src, work, baselines_dir, **kw):
     records = spark.readStream.schema(RECORDS_DDL).option("maxFilesPerTrigger", 1).parquet(src)
-    return D.detect_stream(records, lambda: read_baseline_files(spark, baselines_dir), f"{work}/out", f"{work}/ck",
+    return D.detect_stream(records, lambda days: read_baseline_files(spark, baselines_dir), f"{work}/out", f"{work}/ck",
                            keep=(D.SEQUENCED,), **kw)
 
 
@@ -210,7 +210,7 @@ def test_random_disorder_within_delay_matches_batch(spark, tmp_dir, baselines_di
         write_record_file(src, i, [(s, d) for _, s, d in arrival[a:b]])
     write_record_file(src, 9, [SENTINEL])
     start_stream = spark.readStream.schema(RECORDS_DDL).option("maxFilesPerTrigger", 1).parquet(src)
-    D.detect_stream(start_stream, lambda: read_baseline_files(spark, baselines_dir), f"{tmp_dir}/out", f"{tmp_dir}/ck",
+    D.detect_stream(start_stream, lambda days: read_baseline_files(spark, baselines_dir), f"{tmp_dir}/out", f"{tmp_dir}/ck",
                     keep=(D.SEQUENCED,)).awaitTermination()
     streamed = {(r.seq, r.row_num, None if r.moving_avg is None else round(r.moving_avg, 9))
                 for r in spark.read.parquet(f"{tmp_dir}/out/{D.SEQUENCED}").where("product_id <> 'SENTINEL'").collect()}
