@@ -1,19 +1,24 @@
 """Conversations as a prefix tree of turns, each shared turn emitted once.
 
-Conversations that begin alike share the nodes of their common turns. A node
-holds all turns up to the next place where conversations part or one of them
-ends, so a long conversation that shares nothing is a single node. All nodes are laid out in one depth-first sequence of tokens. Every node carries
-the position of its first token in its own conversation and the intervals of
-the sequence that its tokens may attend to: its ancestors. A model trained on
-the sequence so reads each conversation as if it stood alone.
+Conversations that begin alike share the nodes of their common turns. All nodes
+are laid out in one depth-first sequence of tokens. Every node carries the
+position of its first token in its own conversation and the intervals of the
+sequence that its tokens may attend to: its ancestors. A model trained on the
+sequence so reads each conversation as if it stood alone.
+
+Sorted by the names of their turns, conversations come in depth-first order, and
+each shares its first turns with the one before it. A task walks its range of
+them with the current path as a stack, so shared turns are never joined to the
+conversations below them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -21,13 +26,18 @@ from pyspark.sql import functions as F
 
 from sigmaline.llm.textmap import parts, stash
 
-# Bytes by which a node extends the path of the node before it.
-STEP = 12
+# Hexadecimal digits that name a turn among all that can follow the same turns.
+STEP = 24
 
-# Conversations or turns unpacked at a time.
+# Turns by which ranges of conversations are laid out.
+RANGE_TURNS = 32
+
+# Conversations or nodes unpacked at a time.
 ROWS = 200
 
 SPANS = "array<struct<start:long,end:long>>"
+NODE_DDL = f"part int, at long, depth int, start long, end long, position long, attends {SPANS}, tokens array<int>, trained {SPANS}, opens boolean, path string"
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 # Control strings of this and other usual chat templates; texts may hold them as plain words.
 _CONTROL = re.compile(r"([<\[])(\\*)(\||/?s>|/?INST\])")
@@ -61,160 +71,184 @@ def build_tree(turns: DataFrame, tokenizer_path: str, trained_role: str = "assis
     ordered by turn, then role and text, nulls first; a null role or text is
     empty and repeated rows are turns of their own.
 
-    Nodes: ``node`` (its path), ``start`` and ``end`` in the token sequence,
+    Nodes: ``start`` and ``end`` in the token sequence, ``depth`` in turns,
     ``position`` of the first token, ``attends`` (intervals of the sequence,
-    merged where they touch), ``tokens`` and ``trained`` (intervals of the
-    node's tokens that the loss counts: the texts of ``trained_role``). Ends: ``key, node``. The tokenizer must be able to give texts back
-    exactly, as byte-level ones do.
+    merged where they touch), ``tokens``, ``trained`` (intervals of the node's
+    tokens that the loss counts: the texts of ``trained_role``) and ``node``,
+    a name where conversations end. They come in parts, each in order of
+    ``at``. A part begins with the nodes above its first one; these are
+    ``repeated``, as the sequence has them already, and let each part be read
+    by itself. Ends: ``key, node``. The tokenizer must be able to give texts
+    back exactly, as byte-level ones do.
     """
     spark = turns.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     text = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    whole = stash(turns.groupBy(F.col(key).alias("conversation")).agg(F.sort_array(F.collect_list(text)).alias("turns")), "conversations")
-    kind = whole.schema["conversation"].dataType.simpleString()
-    said = stash(whole.mapInArrow(_turn_names, f"conversation {kind}, n int, turn binary, before binary, last boolean"), "turns")
-    # A node ends at a turn that is followed by different turns, or by some in one conversation and none in another.
-    parting = (said.groupBy("before", "turn").agg(F.lit(1).alias("follows"), F.lit(0).alias("ends"))
-               .select(F.col("before").alias("turn"), "follows", "ends")
-               .union(said.where("last").select("turn", F.lit(0), F.lit(1)).distinct())
-               .groupBy("turn").agg((F.sum("follows") + F.max("ends")).alias("ways")).where("ways > 1").select("turn"))
-    cuts = said.join(parting, "turn").groupBy("conversation").agg(F.collect_list("n").alias("cuts"))
-    walked = stash(whole.join(cuts, whole.conversation.eqNullSafe(cuts.conversation), "left").select(whole.conversation, "turns", "cuts")
-                   .mapInArrow(_walk, f"{key} {kind}, last boolean, node binary, turns array<struct<role:string,text:string>>"), "walked")
-
-    distinct = walked.groupBy("node").agg(F.first("turns").alias("turns"))
-    coded = distinct.mapInArrow(lambda batches: _encode(batches, definition.value, trained_role), f"node binary, tokens array<int>, trained {SPANS}")
-    # Paths sort depth-first. Each range of them is summed by itself, then moved behind the ranges before it.
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = stash(stash(coded, "coded").repartitionByRange(ranges, "node").sortWithinPartitions("node")
-                 .mapInArrow(_lay_out, f"node binary, tokens array<int>, trained {SPANS}, part int, local long"), "laid")
-    totals = sorted(laid.groupBy("part").agg(F.max(F.col("local") + F.size("tokens"))).collect())
-    moves, before = [], 0
-    for part, total in totals:
-        moves.append((part, before))
-        before += total
-    start = F.col("local") + F.col("before")
-    placed = stash(laid.join(F.broadcast(spark.createDataFrame(moves, "part int, before long")), "part").select(
-        "node", start.alias("start"), (start + F.size("tokens")).alias("end"), "tokens", "trained"), "nodes")
-
-    above = (placed.where(F.length("node") > STEP).select(_short("node").alias("id"), F.explode(_path("node", f"length(node) - {STEP}")).alias("ancestor"))
-             .join(placed.select(_short("node").alias("ancestor"), "start", "end"), "ancestor")
-             .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("above")))
-    merged = F.expr("""aggregate(above, cast(array() as array<struct<start:bigint,end:bigint>>), (done, x) ->
-        if(size(done) > 0 and element_at(done, -1).end = x.start,
-           concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start, 'end', x.end))),
-           concat(done, array(x))))""")
-    nodes = placed.withColumn("id", _short("node")).join(above, "id", "left").select(
-        "node", "start", "end", F.coalesce(F.expr("aggregate(above, 0L, (sum, x) -> sum + x.end - x.start)"), F.lit(0).cast("long")).alias("position"),
-        F.coalesce(merged, F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)")).alias("attends"),
-        "tokens", "trained")
-    return nodes, walked.where("last").select(key, "node")
-
-
-def _short(path: str) -> F.Column:
-    """A node's path as 16 bytes, to join on: paths grow with every turn."""
-    return F.unhex(F.md5(path))
-
-
-def _path(node: str, last: str) -> F.Column:
-    """The short names of the nodes on the way to ``node``, up to a path of ``last`` bytes."""
-    return F.expr(f"transform(sequence({STEP}, {last}, {STEP}), n -> unhex(md5(substring({node}, 1, n))))")
-
-
-def _turn_names(batches):
-    """A name for every turn that covers all turns before it, and the name of the one before."""
-    for batch in (part for whole in batches for part in parts(whole, ROWS)):
-        rows, owner = [], []
-        for i, turns in enumerate(batch.column(1).to_pylist()):
-            before = b""
-            for n, turn in enumerate(turns, 1):
-                name = hashlib.blake2b(before + f"{len(turn['role'])} {turn['role']}{turn['text']}".encode(), digest_size=16).digest()
-                rows.append((n, name, before, n == len(turns)))
-                owner.append(i)
-                before = name
-        yield _table(batch.column(0).take(pa.array(owner, pa.int32())), rows, ("conversation", "n", "turn", "before", "last"),
-                     (pa.int32(), pa.binary(), pa.binary(), pa.bool_()))
+    gathered = turns.groupBy(F.col(key)).agg(F.sort_array(F.collect_list(text)).alias("turns"))
+    name = F.transform("turns", lambda t: F.substring(F.md5(F.concat(F.length(t.role).cast("string"), F.lit(" "), t.role, t.text)), 1, STEP))
+    whole = stash(gathered.withColumn("path", F.array_join(name, "")), "conversations")
+    ordered = (whole.groupBy("path").agg(F.first("turns").alias("turns"))
+               .repartitionByRange(F.substring("path", 1, STEP * RANGE_TURNS)).sortWithinPartitions("path"))
+    laid = stash(ordered.mapInArrow(lambda batches: _lay_out(batches, definition.value, trained_role), NODE_DDL), "laid")
+    moves = spark.sparkContext.broadcast(_moves(laid))
+    placed = laid.mapInArrow(lambda batches: _place(batches, moves.value), f"{NODE_DDL}, repeated boolean")
+    nodes = stash(placed.withColumn("node", F.md5("path")).drop("opens", "path"), "nodes")
+    return nodes, whole.select(key, F.md5("path").alias("node"))
+
 
+def _common_turns(path: str, other: str) -> int:
+    """How many turns two conversations share at their beginning."""
+    return len(os.path.commonprefix([path, other])) // STEP
 
-def _table(key: pa.Array, rows: list[tuple], names: tuple, types: tuple) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([key, *(pa.array([r[c] for r in rows], t) for c, t in enumerate(types))], names=list(names))
 
+def _joined(spans: tuple, start: int, end: int) -> tuple:
+    """``spans`` and one more after them, merged where they touch."""
+    if spans and spans[-1][1] == start:
+        return (*spans[:-1], (spans[-1][0], end))
+    return (*spans, (start, end)) if end > start else spans
 
-def _walk(batches):
-    """Every conversation as the nodes it passes, each with its path from the first."""
-    said = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
+
+def _lay_out(batches: Iterator[pa.RecordBatch], definition: str, trained_role: str) -> Iterator[pa.RecordBatch]:
+    """The nodes of a range of sorted conversations, placed as if the sequence began here.
+
+    Marks and texts are encoded apart, so the loss ends exactly at a text.
+    """
+    tokenizer = _tokenizer(definition)
+    before, opens = "", True
+    # For each turn of the current path: all intervals up to it, and the position after it.
+    stack: list[tuple[tuple, int]] = []
+    at = number = 0
     for batch in (part for whole in batches for part in parts(whole, ROWS)):
-        rows, owner = [], []
-        for i, (turns, cuts) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
-            ends, path, first = sorted({*(cuts or []), len(turns)}), b"", 0
-            for end in ends:
-                # The first turn tells apart all nodes that can follow one node.
-                turn = turns[first]
-                path += hashlib.blake2b(f"{len(turn['role'])} {turn['role']}{turn['text']}".encode(), digest_size=STEP).digest()
-                rows.append((end == len(turns), path, [{"role": t["role"], "text": t["text"]} for t in turns[first:end]]))
-                owner.append(i)
-                first = end
-        yield _table(batch.column(0).take(pa.array(owner, pa.int32())), rows, ("key", "last", "node", "turns"), (pa.bool_(), pa.binary(), said))
-
-
-def _encode(batches, definition: str, trained_role: str):
-    """Token ids per node. Marks and texts are encoded apart, so the loss ends exactly at a text."""
+        rows, new = [], []
+        for path, turns in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            shared = _common_turns(before, path)
+            new.append((path, shared, turns[shared:]))
+            before = path
+        pieces = [p for _, _, turns in new for turn in turns for p in turn_parts(turn["role"], turn["text"])]
+        ids = iter([x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+        for path, shared, turns in new:
+            del stack[shared:]
+            for left, turn in enumerate(turns, 1 - len(turns)):
+                mark, said, close = next(ids), next(ids), next(ids)
+                end = at + len(mark) + len(said) + len(close)
+                above, position = stack[-1] if stack else ((), 0)
+                trained = [{"start": len(mark), "end": len(mark) + len(said)}] if turn["role"] == trained_role else []
+                rows.append((TaskContext.get().partitionId(), number, len(stack) + 1, at, end, position, _listed(above),
+                             mark + said + close, trained, opens, None if left else path))
+                stack.append((_joined(above, at, end), position + end - at))
+                at, number = end, number + 1
+            opens = False
+        yield _nodes(rows)
+
+
+def _listed(spans: tuple) -> list[dict]:
+    return [{"start": a, "end": b} for a, b in spans]
+
+
+def _nodes(rows: list[tuple]) -> pa.RecordBatch:
+    types = {"part": pa.int32(), "at": pa.int64(), "depth": pa.int32(), "start": pa.int64(), "end": pa.int64(), "position": pa.int64(),
+             "attends": _SPANS, "tokens": pa.list_(pa.int32()), "trained": _SPANS, "opens": pa.bool_(), "path": pa.string()}
+    return pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate(types.values())], names=list(types))
+
+
+def _moves(laid: DataFrame) -> dict[int, tuple[int, int, tuple]]:
+    """For each part: how far it moves, how many tokens at its start are repeated, and where the sequence has those.
+
+    The driver sees one conversation from either end of each part.
+    """
+    first = {}
+    for r in laid.where("opens").select("part", "depth", "path", (F.col("end") - F.col("start")).alias("size")).orderBy("part", "depth").collect():
+        sizes, _ = first.get(r["part"], ([], None))
+        first[r["part"]] = (sizes + [r["size"]], r["path"])
+    last = laid.groupBy("part").agg(F.max("end").alias("total"), F.max_by(F.struct("path", "attends", "start", "end"), "at").alias("last"))
+    moves, before, path, spans = {}, 0, "", ()
+    for r in last.orderBy("part").collect():
+        sizes, opening = first[r["part"]]
+        repeated = sum(sizes[:_common_turns(path, opening)])
+        moves[r["part"]] = move = (before - repeated, repeated, spans)
+        path, spans = r["last"]["path"], _moved([*((s["start"], s["end"]) for s in r["last"]["attends"]), (r["last"]["start"], r["last"]["end"])], *move)
+        before += r["total"] - repeated
+    return moves
+
+
+def _moved(spans: list[tuple[int, int]], shift: int, repeated: int, known: tuple) -> tuple:
+    """Intervals of a part as intervals of the sequence; ``known`` holds its first ``repeated`` tokens."""
+    out: tuple = ()
+    for start, end in spans:
+        at = 0
+        for a, b in known if start < repeated else ():
+            low, high = max(start, at), min(end, repeated, at + b - a)
+            if low < high:
+                out = _joined(out, a + low - at, a + high - at)
+            at += b - a
+        if end > repeated:
+            out = _joined(out, max(start, repeated) + shift, end + shift)
+    return out
+
+
+def _place(batches: Iterator[pa.RecordBatch], moves: dict[int, tuple[int, int, tuple]]) -> Iterator[pa.RecordBatch]:
+    """Nodes with their final places; those that repeat a node of an earlier part are marked."""
+    for batch in batches:
+        columns = dict(zip(batch.schema.names, batch.columns))
+        start, end, attends, repeated = [], [], [], []
+        for part, a, b, above in zip(*(columns[c].to_pylist() for c in ("part", "start", "end", "attends"))):
+            (first, last), = _moved([(a, b)], *moves[part])
+            start.append(first)
+            end.append(last)
+            attends.append(_listed(_moved([(s["start"], s["end"]) for s in above], *moves[part])))
+            repeated.append(a < moves[part][1])
+        columns |= {"start": pa.array(start, pa.int64()), "end": pa.array(end, pa.int64()), "attends": pa.array(attends, _SPANS),
+                    "repeated": pa.array(repeated, pa.bool_())}
+        yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+
+def _tokenizer(definition: str):
+    # A task has one core; more threads only take memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    for batch in (part for whole in batches for part in parts(whole, ROWS)):
-        rows = []
-        for turns in batch.column(1).to_pylist():
-            pieces = [p for turn in turns for p in turn_parts(turn["role"], turn["text"])]
-            ids = [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            ends = np.cumsum([len(x) for x in ids]).tolist()
-            trained = [{"start": ends[3 * k], "end": ends[3 * k + 1]} for k, turn in enumerate(turns) if turn["role"] == trained_role]
-            rows.append(([x for piece in ids for x in piece], trained))
-        yield _table(batch.column(0), rows, ("node", "tokens", "trained"), (pa.list_(pa.int32()), spans))
-
-
-def _lay_out(batches):
-    """Where each node begins within its range of the sequence."""
-    at = 0
-    for batch in batches:
-        sizes = batch.column(1).value_lengths().to_numpy().astype(np.int64)
-        local = at + np.cumsum(sizes) - sizes
-        at += int(sizes.sum())
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([TaskContext.get().partitionId()] * len(sizes), pa.int32()), pa.array(local)],
-                                         names=[*batch.schema.names, "part", "local"])
+    return tokenizer
 
 
-def read_back(nodes: DataFrame, ends: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``formatted, trained, node`` joined to ``ends``: each conversation from the tokens of its path.
+def read_back(nodes: DataFrame, tokenizer_path: str, columns: str = "formatted string, trained array<string>",
+              tell: Callable[[str, list[str]], tuple] = lambda formatted, trained: (formatted, trained)) -> DataFrame:
+    """``node`` and ``columns`` for every node at which conversations end, from the tokens on its path.
 
-    ``formatted`` is the conversation as formatted text and ``trained`` an
-    array of the unescaped texts under the loss. Conversations that end at
-    one node are read once.
+    ``tell`` gets the conversation as formatted text and the unescaped texts
+    under the loss, and returns a value for each of ``columns``. Each node is
+    decoded once in its part.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = nodes.sparkSession.sparkContext.broadcast(file.read())
-    turns = (ends.select("node").distinct().select(_short("node").alias("end_id"), F.explode(_path("node", "length(node)")).alias("id"))
-             .join(nodes.withColumn("id", _short("node")), "id")
-             .groupBy("end_id").agg(F.sort_array(F.collect_list(F.struct("position", "tokens", "trained"))).alias("path")))
+    schema = nodes.sparkSession.createDataFrame([], f"node string, {columns}").schema
 
-    def decode(batches):
-        from tokenizers import Tokenizer
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
 
-        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer, fields = _tokenizer(definition.value), to_arrow_schema(schema)
+        said: list[str] = []
+        trained: list[list[str]] = []
         for batch in (part for whole in batches for part in parts(whole, ROWS)):
-            formatted, trained = [], []
-            for path in batch.column(1).to_pylist():
-                formatted.append(tokenizer.decode([x for node in path for x in node["tokens"]], skip_special_tokens=False))
-                trained.append([unescape(tokenizer.decode(node["tokens"][t["start"]:t["end"]], skip_special_tokens=False))
-                                for node in path for t in node["trained"]])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(formatted, pa.string()), pa.array(trained, pa.list_(pa.string()))],
-                                             names=["end_id", "formatted", "trained"])
+            rows = []
+            for depth, tokens, spans, node in zip(*(c.to_pylist() for c in batch.columns)):
+                del said[depth - 1:], trained[depth - 1:]
+                said.append(tokenizer.decode(tokens, skip_special_tokens=False))
+                trained.append([unescape(tokenizer.decode(tokens[s["start"]:s["end"]], skip_special_tokens=False)) for s in spans])
+                if node is not None:
+                    rows.append((node, *tell("".join(said), [t for turn in trained for t in turn])))
+            yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], f.type) for c, f in enumerate(fields)], schema=fields)
+
+    return (nodes.repartition("part").sortWithinPartitions("part", "at").select("depth", "tokens", "trained", "node")
+            .mapInArrow(decode, schema))
+
 
-    return ends.withColumn("end_id", _short("node")).join(
-        turns.mapInArrow(decode, "end_id binary, formatted string, trained array<string>"), "end_id").drop("end_id")
+def _digests(formatted: str, trained: list[str]) -> tuple:
+    turns, loss = read_turns(formatted), "".join(trained)
+    said = "".join(f"{role}\n{text}\n" for role, text in turns)
+    return (len(turns), hashlib.sha256(said.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest(), len(formatted))
 
 
 def conversation_digests(turns: DataFrame, tokenizer_path: str, key: str = "conv_id") -> DataFrame:
@@ -224,19 +258,5 @@ def conversation_digests(turns: DataFrame, tokenizer_path: str, key: str = "conv
     ``loss_sha256`` the texts under the loss, one after another.
     """
     nodes, ends = build_tree(turns, tokenizer_path, key=key)
-    back = read_back(stash(nodes, "tree"), ends, tokenizer_path)
-
-    def digest(batches):
-        for batch in batches:
-            turns = [read_turns(t) for t in batch.column(1).to_pylist()]
-            trained = ["".join(t) for t in batch.column(2).to_pylist()]
-            said = ["".join(f"{role}\n{text}\n" for role, text in t) for t in turns]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(t) for t in turns], pa.int64()), pa.array([hashlib.sha256(t.encode()).hexdigest() for t in said]),
-                 pa.array([len(t) for t in trained], pa.int64()), pa.array([hashlib.sha256(t.encode()).hexdigest() for t in trained]),
-                 pa.array([len(t) for t in batch.column(1).to_pylist()], pa.int64())],
-                names=[key, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
-
-    kind = ends.schema[key].dataType.simpleString()
-    return back.select(key, "formatted", "trained").mapInArrow(
-        digest, f"{key} {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    told = stash(read_back(nodes, tokenizer_path, "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long", _digests), "digests")
+    return ends.join(told, "node").drop("node")

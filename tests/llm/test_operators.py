@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sigmaline.llm import chat_tree, factorisation, fmindex, language_bloom, packing, pii, secrets_crf, simhash, toxicity, vectors_pq
@@ -121,10 +122,35 @@ def test_conversations_come_back_from_the_tree(spark):
         assert found[key].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in mine).encode()).hexdigest()
         assert found[key].loss_sha256 == hashlib.sha256("".join(t for r, t in mine if r == "assistant").encode()).hexdigest()
     nodes, _ = chat_tree.build_tree(turns, path)
-    spans = sorted((n.start, n.end) for n in nodes.collect())
+    spans = sorted((n.start, n.end) for n in nodes.where("not repeated").collect())
     assert spans[0][0] == 0 and all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
 
 
+def test_tree_lets_each_conversation_attend_to_its_own_turns(spark):
+    # Made-up turns of few kinds, so that conversations share beginnings of any length.
+    rng = random.Random(5)
+    rows = [(c, n, "assistant" if n % 2 else "user", rng.choice(["yes", "no, never", "maybe"])) for c in range(150) for n in range(rng.randint(1, 6))]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that the tree comes in several parts
+    try:
+        nodes, ends = chat_tree.build_tree(turns, os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = nodes.collect()
+    sequence = {n.start: n for n in stored if not n.repeated}
+    assert len(sequence) == len({tuple(r[2:] for r in rows if r[0] == c)[:k] for c in range(150) for k in range(1, 7) if k <= sum(r[0] == c for r in rows)})
+    assert len(stored) > len(sequence)
+    tokens = [t for start in sorted(sequence) for t in sequence[start].tokens]
+    tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    last = {n.node: n for n in stored if n.node and not n.repeated}
+    for conversation, node in ends.collect():
+        end = last[node]
+        seen = [t for a, b in end.attends for t in tokens[a:b]]
+        assert len(seen) == end.position
+        said = tokenizer.decode([*seen, *end.tokens], skip_special_tokens=False)
+        assert chat_tree.read_turns(said) == [r[2:] for r in rows if r[0] == conversation]
+
+
 @pytest.mark.parametrize("text, kind, seen", [
     ("write ann dot lee at mail dot com now", "email", "ann dot lee at mail dot com"),
     ("ann (at) mail.org", "email", "ann (at) mail.org"), ("аnn@mail.org", "email", "аnn@mail.org"),
