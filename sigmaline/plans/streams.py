@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from sigmaline.config import DEFAULT_RULES
 from sigmaline.operators import notify as N
 from sigmaline.operators import reports as R
-from sigmaline.operators.delivery import Publisher, ScriptedEndpoint, accept_all, deliver_in_chunks, publish_each
+from sigmaline.operators.delivery import (
+    Publisher, ScriptedEndpoint, Sender, accept_all, accept_all_records, deliver_in_chunks, publish_each,
+)
 from sigmaline.plans import common
 from sigmaline.plans.defaults import HOUR_RANGE, NOTIFIED_AT
 from sigmaline.session import new_work_dir, use_plant_clock
 from sigmaline.sources import records as REC
+from sigmaline.sources.collectors import follow_files
 from sigmaline.sources.lake import archive_stream, hour_filter, hour_range, scan_lake
 from sigmaline.sources.limits import read_baseline_days, scan_limit_lines
 from sigmaline.sources.tables import read_table, read_table_stream
 from sigmaline.streaming import detection as D
+from sigmaline.streaming.collect import collect_files
 from sigmaline.streaming.line import run_line
 
 STREAM_RECORDS_DDL = "seq bigint, arrived_at timestamp_ntz, partition_key string, datehour string, data string"
@@ -99,6 +103,22 @@ def monitor_line(spark: SparkSession, tables_dir: str, lake_root: str | None = N
     return D.read_alerts(spark, f"{out_dir}/{D.ALERTS}")
 
 
+def follow_collectors(spark: SparkSession, folder: str, lake_root: str | None = None, out_dir: str | None = None,
+                      checkpoint: str | None = None, send: Sender = accept_all_records) -> DataFrame:
+    """Take every record that the collectors' CSV files below ``folder`` have
+    gained, archive it in the lake and send it to the input stream. Returns
+    the readings of the whole lake.
+
+    A later run with the same lake, output folder and checkpoint takes only
+    what the files have gained since; ``out_dir`` keeps the receipts.
+    """
+    use_plant_clock(spark)
+    work = new_work_dir(spark, "collect")
+    lake_root = lake_root or f"{work}/lake"
+    collect_files(follow_files(spark, folder), lake_root, out_dir or f"{work}/out", checkpoint or f"{work}/checkpoint", send).awaitTermination()
+    return REC.stream_readings(scan_lake(spark, lake_root)).drop("seq")
+
+
 def _limits_loader(spark: SparkSession, tables_dir: str, store: str | None = None):
     def load(days: list[str]) -> DataFrame:
         if store:
