@@ -118,6 +118,19 @@ def day_totals(prepared: DataFrame, rules: ChartRules = DEFAULT_RULES, arrived:
     )
 
 
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """Rows of ``day_totals`` with the same ``date_key`` and product merged into one."""
+    keys = ["date_key", "product_id", "own", "until", "known"]
+    same = Window.partitionBy(*keys)
+    n = F.sum("measured").over(same)
+    total = F.when(F.count("total").over(same) == F.count(F.lit(1)).over(same), F.try_sum("total").over(same))
+    mean = F.try_divide(F.coalesce(total.cast("double"), F.sum(F.col("average") * F.col("measured")).over(same)), n)
+    return totals.withColumns({"all": total, "mean": mean}).groupBy(*keys).agg(
+        F.sum("rows").alias("rows"), F.sum("measured").alias("measured"), F.first("all").cast("decimal(38,15)").alias("total"), F.first("mean").alias("average"),
+        F.sum(F.col("squares") + F.col("measured") * F.pow(F.col("average") - F.col("mean"), F.lit(2.0))).alias("squares"),
+        F.min("low").alias("low"), F.max("high").alias("high"))
+
+
 def combine_days(totals: DataFrame) -> DataFrame:
     """``run, product_id, mu, sigma, count, seen`` from the totals of the days that feed each run.
 

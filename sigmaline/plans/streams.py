@@ -23,6 +23,7 @@ from sigmaline.sources.tables import read_table, read_table_stream
 from sigmaline.streaming import detection as D
 from sigmaline.streaming.collect import collect_files
 from sigmaline.streaming.line import run_line
+from sigmaline.streaming.tables import keep_history, keep_totals, read_history, read_totals
 
 STREAM_RECORDS_DDL = "seq bigint, arrived_at timestamp_ntz, partition_key string, datehour string, data string"
 
@@ -103,6 +104,29 @@ def monitor_line(spark: SparkSession, tables_dir: str, lake_root: str | None = N
     return D.read_alerts(spark, f"{out_dir}/{D.ALERTS}")
 
 
+def reading_history(spark: SparkSession, tables_dir: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """A clean table of readings by event day, without redeliveries.
+
+    A later run with the same ``table`` and ``checkpoint`` adds what came
+    since; a late reading changes its own day only.
+    """
+    work = new_work_dir(spark, "history")
+    table = table or f"{work}/table"
+    keep_history(_record_stream(spark, tables_dir), table, checkpoint or f"{work}/checkpoint").awaitTermination()
+    return read_history(spark, table)
+
+
+def daily_totals(spark: SparkSession, tables_dir: str, store: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Running statistics of each product and day, corrected as late readings
+    arrive. A day's limits follow from three stored rows for each product."""
+    work = new_work_dir(spark, "totals")
+    store = store or f"{work}/store"
+    keep_totals(_record_stream(spark, tables_dir), store, checkpoint or f"{work}/checkpoint").awaitTermination()
+    deviation = F.when((F.col("measured") < 2) | (F.col("low") == F.col("high")), F.lit(0.0)).otherwise(F.sqrt(F.try_divide("squares", F.col("measured") - 1)))
+    return read_totals(spark, store).select(
+        "date_key", "product_id", F.col("rows").alias("readings"), "measured", F.col("average").alias("mean"), deviation.alias("std_dev"))
+
+
 def follow_collectors(spark: SparkSession, folder: str, lake_root: str | None = None, out_dir: str | None = None,
                       checkpoint: str | None = None, send: Sender = accept_all_records) -> DataFrame:
     """Take every record that the collectors' CSV files below ``folder`` have
