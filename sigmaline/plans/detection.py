@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from sigmaline.functions.numbers import nan_to_null
 from sigmaline.operators import judge as J
 from sigmaline.operators import limits as L
+from sigmaline.operators import machines as M
 from sigmaline.operators import reports as R
 from sigmaline.operators import sequence as S
+from sigmaline.operators.zones import zone_signals as find_zone_signals
 from sigmaline.plans import common
 from sigmaline.plans.defaults import RUN_DAY
 from sigmaline.session import new_work_dir
@@ -100,6 +102,25 @@ def alert_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.trace_alerts(prepared, common.published_baselines(spark, tables_dir))
 
 
+def zone_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small lasting shifts and drifts inside the X-bar limits, by zone tests
+    on runs of subgroup means."""
+    return find_zone_signals(xbar_subgroups(spark, tables_dir), common.published_baselines(spark, tables_dir))
+
+
+def production_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release report: what each machine coated from when to when, how thick
+    it came out and how many alerts fell into it."""
+    prepared = prepare_readings(common.readings(spark, tables_dir), details=(F.col("machine_id"),))
+    return M.production_runs(prepared, alert_trace(spark, tables_dir))
+
+
+def machine_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each machine's gauge reads above or below the others on the
+    same products."""
+    return M.machine_offsets(prepare_readings(common.readings(spark, tables_dir), details=(F.col("machine_id"),)))
+
+
 def alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert counts per day, product and type for shift reports."""
     return R.alert_summary(detect_anomalies(spark, tables_dir))
