@@ -4,8 +4,9 @@ The patterns find passwords and keys named as such, access key ids and long
 hexadecimal strings. The random field finds secrets of other makes. It tags
 tokens as the beginning or inside of a secret or as outside, from a token's
 shape, the words around it and figures of the whole text, and is decoded by
-Viterbi. It learns from the patterns' own finds, but sees shapes and
-neighbours only, never which pattern matched.
+Viterbi. It learns from the patterns' own finds and from generated values of many
+alphabets, lengths and prefixes, but sees shapes and neighbours only, never which
+pattern matched or how a value was made.
 
 Short tokens and ordinary words (letters alone, in ordinary case) are outside,
 unless a word such as "password" or an assignment mark stands before them. A
@@ -15,8 +16,10 @@ stretch of tokens by itself gives the best tags of the whole text.
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
+from bisect import bisect_right
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -52,6 +55,62 @@ _PRACTICE += [f"{name}{mark}{value}" for name in ("title", "note", "colour", "x"
               for value in ("swordfish", "part2", "summer", "Sunshine", "value77", "everything", "letter", "monkey", "TROMBONE", "no", "12")]
 _PRACTICE += [f"the {name} {value}" for name in ("password", "secret", "token", "passwd", "pin") for value in ("for", "garden", "must", "policy", "between", "number", "manager", "Service")]
 
+# Generated lines with unusual tokens, half of them secrets.
+PRACTICE_LINES = 6_000
+_LOWER, _UPPER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+ALPHABETS = {
+    "lower": _LOWER + _DIGITS, "upper": _UPPER + _DIGITS, "hexadecimal": _DIGITS + "abcdef", "capital hexadecimal": _DIGITS + "ABCDEF",
+    "mixed": _LOWER + _UPPER + _DIGITS, "base64": _LOWER + _UPPER + _DIGITS + "+/", "url": _LOWER + _UPPER + _DIGITS + "-_",
+}
+
+
+def made_up_secret(rng: random.Random) -> str:
+    """A random value as services issue them: a few letters as a prefix or none, then one part or some with dots."""
+    alphabet = ALPHABETS[rng.choice(sorted(ALPHABETS))]
+
+    def part(low: int, high: int) -> str:
+        return "".join(rng.choices(alphabet, k=rng.randint(low, high)))
+
+    if rng.random() < 0.12:
+        return ".".join(part(16, 60) for _ in range(3))
+    prefix = "".join(rng.choices(rng.choice((_LOWER, _UPPER)), k=rng.randint(2, 5))) + rng.choice("_-")
+    if rng.random() < 0.3:
+        prefix += rng.choice(("live", "test", "prod", part(8, 12))) + rng.choice("_-")
+    return rng.choice(("", prefix)) + part(20, 64)
+
+
+def made_up_name(rng: random.Random) -> str:
+    """A long token that is no secret: a path, address, identifier, number or date, from words that can be spoken."""
+    def word() -> str:
+        begins = ("b", "c", "d", "f", "g", "h", "k", "l", "m", "n", "p", "r", "s", "t", "v", "w", "z", "sch", "st", "tr", "pf", "th", "fl", "br")
+        return "".join(rng.choice(begins) + rng.choice(("a", "e", "i", "o", "u", "er", "an", "in", "on", "ing", "est", "aft", "amp", "ight")) for _ in range(rng.randint(1, 4)))
+
+    def number(low: int, high: int) -> str:
+        return "".join(rng.choices(_DIGITS, k=rng.randint(low, high)))
+
+    words = [word() for _ in range(rng.randint(2, 6))]
+    group = [number(3, 4) for _ in range(rng.randint(2, 4))]
+    return rng.choice((
+        lambda: "/".join(words), lambda: "/" + "/".join(words) + rng.choice((".txt", ".html", ".py", "/", "")), lambda: "//www." + ".".join(words[:2]) + "/" + "/".join(words[2:]),
+        lambda: "_".join(words), lambda: "-".join(words), lambda: ".".join(words), lambda: "".join(w.title() for w in words), lambda: words[0] + "".join(w.title() for w in words[1:]),
+        lambda: words[0] + "".join(w.title() for w in words[1:]) + number(1, 3), lambda: "".join(words).title() + number(1, 4),
+        lambda: "".join(rng.choices(_UPPER, k=2)) + number(12, 26), lambda: "-".join(words) + "-" + number(1, 6), lambda: words[0] + number(1, 4), lambda: words[0].upper() + "-" + number(3, 8), lambda: "".join(words) + word() + word(),
+        lambda: "-".join("".join(rng.choices(ALPHABETS["hexadecimal"], k=k)) for k in (8, 4, 4, 4, 12)), lambda: number(8, 19), lambda: "-".join(group), lambda: ".".join(group), lambda: f"20{number(2, 2)}-{number(2, 2)}-{number(2, 2)}", lambda: f"{words[0]}.{words[1]}{number(1, 3)}",
+        lambda: f"{words[0].upper()}_{words[1].upper()}", lambda: "=" * rng.randint(8, 40), lambda: "-" * rng.randint(8, 40), lambda: f"v{number(1, 2)}.{number(1, 2)}.{number(1, 3)}-{words[0]}",
+    ))()
+
+
+def _generated(secret=made_up_secret) -> list[tuple[str, list[tuple[int, int, str]]]]:
+    """Lines with the places of their secrets."""
+    rng, lines = random.Random(17), []
+    for _ in range(PRACTICE_LINES):
+        before = " ".join(rng.choices(("see", "the", "for", "my", "and", "with", "of", "is", "here", "use", "then"), k=3)) + rng.choice((" ", " ", ": ", " = ", ' "', " ("))
+        hidden = rng.random() < 0.5
+        value = secret(rng) if hidden else made_up_name(rng)
+        lines.append((f"{before}{value}{rng.choice((' ', ' ', '.', chr(34), ')'))} and more", [(len(before), len(before) + len(value), "token")] if hidden else []))
+    return lines
+
+
 _BEFORE = re.compile(r"([A-Za-z]{0,20})([^A-Za-z0-9]{0,4})$")
 _AFTER = re.compile(r"[^A-Za-z0-9]{0,2}")
 
@@ -94,6 +153,25 @@ def _chains(text: str) -> list[list[tuple[int, int]]]:
     return chains
 
 
+_CONSONANTS = re.compile("[bcdfghjklmnpqrstvwxz]+", re.I)
+_SEPARATOR = re.compile("[^A-Za-z0-9]+")
+_KINDS = str.maketrans(_LOWER + _UPPER + _DIGITS, "a" * 26 + "A" * 26 + "0" * 10)
+
+
+def _randomness(word: str) -> list[str]:
+    """How the longest part between separators differs from words and numbers."""
+    part = max(_SEPARATOR.split(word), key=len)
+    kinds = part.translate(_KINDS)
+    # A capital before small letters begins a word.
+    turns = sum(a != b for a, b in zip(kinds, kinds[1:])) - len(re.findall("Aa", kinds))
+    size = min(len(part) // 6, 6)
+    hard = max(map(len, _CONSONANTS.findall(part)), default=0)
+    letters = sum(c != "0" for c in kinds)
+    vowels = sum(part.lower().count(c) for c in "aeiouy")
+    return [f"part {size} turns {min(10, 20 * turns // max(len(part), 1))}", f"part {size} hard {min(hard, 8)}",
+            f"part {size} vowels {10 * vowels // max(letters, 1)}", f"part {size} letters {10 * letters // max(len(part), 1)} turns {min(turns, 6)}"]
+
+
 def _shape(word: str) -> list[str]:
     n = len(word)
     digits = sum(c.isdigit() for c in word)
@@ -101,7 +179,7 @@ def _shape(word: str) -> list[str]:
     lower = sum(c.islower() for c in word)
     classes = f"{digits > 0:d}{upper > 0:d}{lower > 0:d}{digits + upper + lower < n:d}"
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(word, word[1:]))
-    return [f"classes {classes}", f"length {min(n // 4, 12)} {classes}", f"digits {10 * digits // n} {classes}",
+    return [*_randomness(word), f"classes {classes}", f"length {min(n // 4, 12)} {classes}", f"digits {10 * digits // n} {classes}",
             f"changes {min(9, 12 * changes // n)}", f"different {10 * len(set(word)) // min(n, 36)}",
             f"dots {min(word.count('.'), 4)}", f"hexadecimal {all(c in '0123456789abcdef' for c in word)}"]
 
@@ -191,6 +269,7 @@ class SecretTagger:
         chains = _chains(text)
         if not chains:
             return []
+        covers = _covers(known)
         file, found = _file_figures(text, chains), []
         for chain in chains:
             for (start, end), tag in zip(chain, self.tags(_features(text, chain, file))):
@@ -198,7 +277,25 @@ class SecretTagger:
                     found.append([start, end])
                 elif tag == INSIDE:
                     found[-1][1] = end
-        return [(a, b, "token") for a, b in found if not any(a < y and x < b for x, y, _ in known)]
+        return [(a, b, "token") for a, b in found if _cover(covers, a, b) is None]
+
+
+def _covers(known: list[tuple[int, int, str]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that spans in order cover together."""
+    starts, ends = [], []
+    for start, end, _ in known:
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def _cover(covers: tuple[list[int], list[int]], start: int, end: int) -> int | None:
+    """The first stretch that has characters in common with a token."""
+    i = bisect_right(covers[1], start)
+    return i if i < len(covers[0]) and covers[0][i] < end else None
 
 
 def find_secrets(text: str | None, tagger: SecretTagger) -> list[tuple[int, int, str]]:
@@ -207,12 +304,13 @@ def find_secrets(text: str | None, tagger: SecretTagger) -> list[tuple[int, int,
     return sorted(known + tagger.spans(text or "", known), key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
-def _lessons(text: str) -> tuple[list, list]:
-    known, chains = pattern_spans(text), _chains(text)
+def _lessons(text: str, known: list[tuple[int, int, str]] | None = None) -> tuple[list, list]:
+    """Features and tags of a text's chains; the secrets are the patterns' finds unless given."""
+    covers, chains = _covers(pattern_spans(text) if known is None else known), _chains(text)
     file, names, tags = _file_figures(text, chains), [], []
     for chain in chains:
         names.append(_features(text, chain, file).tolist())
-        inside = [next((i for i, (x, y, _) in enumerate(known) if a < y and x < b), None) for a, b in chain]
+        inside = [_cover(covers, a, b) for a, b in chain]
         tags.append([OUTSIDE if i is None else INSIDE if t and inside[t - 1] == i else BEGIN for t, i in enumerate(inside)])
     return names, tags
 
@@ -234,8 +332,14 @@ def fit_tagger(docs: DataFrame, training_rows: int = TRAINING_ROWS, key: str = "
     rows = found.where("size(tags) > 0").select(F.explode(F.arrays_zip("names", "tags")).alias("x")).select("x.*")
     # Many chains are alike; one of each kind, in a fixed order, is enough.
     chains = sorted({(tuple(map(tuple, r["names"])), tuple(r["tags"])) for r in rows.distinct().toLocalIterator()})
+    return train_tagger(chains)
+
+
+def train_tagger(chains: list[tuple], secret=made_up_secret) -> SecretTagger:
+    """Fit on chains of texts and on generated lines; ``secret`` makes the values that those hide."""
+    generated = [lesson for line, known in _generated(secret) for lesson in zip(*_lessons(line, known))]
     practice = [lesson for line in _PRACTICE for lesson in zip(*_lessons(line))]
-    tagger = SecretTagger().fit([(np.array(n), np.array(t)) for n, t in chains])
+    tagger = SecretTagger().fit([(np.array(n), np.array(t)) for n, t in [*chains, *generated]])
     return tagger.fit([(np.array(n), np.array(t)) for n, t in practice], transitions=False)
 
 

@@ -1,8 +1,10 @@
 """Each operator against a brute-force version or an exact round trip. All texts are made up."""
 
 import hashlib
+import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -204,6 +206,73 @@ def test_short_and_plain_secrets_that_are_named(spark):
         assert secrets_crf.redact(text, secrets_crf.find_secrets(text, tagger)) == (masked or text)
 
 
+# Made-up values in the manner of several services; none of them is what the tagger learns from.
+MAKES = {
+    "prefix and letters": lambda made: "ghp_" + made(36, "mixed"), "numbered parts": lambda made: f"xoxb-{made(12, 'digits')}-{made(12, 'digits')}-{made(24, 'mixed')}",
+    "two prefixes": lambda made: "sk_live_" + made(24, "mixed"), "three parts": lambda made: f"eyJ{made(33, 'mixed')}.eyJ{made(60, 'mixed')}.{made(43, 'url')}",
+    "base64": lambda made: made(40, "base64"), "capitals": lambda made: made(32, "upper"),
+}
+
+
+@pytest.fixture(scope="module")
+def tagger():
+    return secrets_crf.train_tagger([])
+
+
+@pytest.mark.parametrize("make", sorted(MAKES))
+def test_secrets_of_new_makes_are_found(tagger, make):
+    rng = random.Random(make)
+    alphabets = secrets_crf.ALPHABETS | {"digits": "0123456789"}
+    values = [MAKES[make](lambda n, of: "".join(rng.choices(alphabets[of], k=n))) for _ in range(100)]
+    masked = [secrets_crf.redact(text := f"notes of monday {v} and the rest", secrets_crf.find_secrets(text, tagger)) for v in values]
+    assert masked.count("notes of monday [secret] and the rest") >= 90
+
+
+@pytest.mark.parametrize("left_out", sorted(secrets_crf.ALPHABETS))
+def test_secrets_of_an_alphabet_that_was_never_shown(left_out):
+    def others(rng):
+        while True:
+            value = secrets_crf.made_up_secret(rng)
+            if not set(value[-20:]) <= set(secrets_crf.ALPHABETS[left_out]) or set(secrets_crf.ALPHABETS[left_out]) > set("0123456789abcdefABCDEF"):
+                return value
+
+    tagger, rng = secrets_crf.train_tagger([], others), random.Random(3)
+    texts = [f"see {''.join(rng.choices(secrets_crf.ALPHABETS[left_out], k=36))} there" for _ in range(50)]
+    assert sum(bool(secrets_crf.find_secrets(t, tagger)) for t in texts) >= 45
+
+
+@pytest.mark.parametrize("text", [
+    "see https://www.example.com/blog/2024/05/how-to-bake-bread.html now", "path /usr/local/lib/python3.11/site-packages/numpy/core.py",
+    "order CF-2701-000123 and 550e8400-e29b-41d4-a716-446655440000 done", "call getUserNameFromDatabase2 or HTTP_RESPONSE_CODE_404",
+    "iban DE89370400440532013000 ok", "ISBN 978-3-16-148410-0", "feature/JIRA-1234-fix-login", "ann.lee1987@mail.example.org",
+    "Donaudampfschifffahrtsgesellschaft2024", "doi 10.1000/xyz123.456", "at 2024-05-06T10:00:00.000Z"])
+def test_ordinary_names_and_numbers_are_no_secrets(tagger, text):
+    assert secrets_crf.find_secrets(text, tagger) == []
+
+
+def test_viterbi_finds_the_best_of_all_tag_paths(tagger):
+    rng = np.random.default_rng(4)
+    first, moves = tagger._allowed()
+    for size in (1, 2, 3, 5):
+        names = rng.integers(0, secrets_crf.FEATURES, (size, 12))
+        local = tagger.weights[names].sum(axis=1)
+
+        def worth(path):
+            return first[path[0]] + sum(local[t, tag] for t, tag in enumerate(path)) + sum(moves[a, b] for a, b in zip(path, path[1:]))
+
+        assert worth(tagger.tags(names)) == pytest.approx(max(map(worth, itertools.product(range(3), repeat=size))))
+
+
+def test_many_hashes_take_time_in_proportion(tagger):
+    def took(hashes):
+        text, start = " ".join(f"{k:032x}" for k in range(hashes)), time.perf_counter()
+        assert len(secrets_crf.find_secrets(text, tagger)) == hashes
+        return time.perf_counter() - start
+
+    took(1_000)
+    assert took(32_000) < 3 * 4 * took(8_000)
+
+
 def labelled(spark, good, bad, label):
     texts = [t for pair in zip(good, bad) for t in pair]
     return docs(spark, texts), spark.createDataFrame([(i, 1 - i % 2) for i in range(len(texts))], f"doc_id long, {label} int")
