@@ -25,22 +25,22 @@ def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decoded(spark, tables_dir)
 
 
-def _fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ok = _decoded(spark, tables_dir, keep_parsed=True).where(F.col("status") == OK).select("envelope_id", "record_index", "parsed")
-    return N.alert_fields(ok)
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record, decoded once, with its alert fields and the ``reason`` it
+    cannot be rendered, null for a usable one."""
+    decoded = _decoded(spark, tables_dir, keep_parsed=True).select("envelope_id", "record_index", "status", "parsed")
+    failed = F.when(F.col("status") != OK, F.col("status"))
+    return N.alert_fields(decoded).withColumn("reason", F.coalesce(failed, "reason")).drop("status")
 
 
 def alert_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable alerts with defaults filled in; unusable ones are left out."""
-    return _fields(spark, tables_dir).where(F.col("reason").isNull()).drop("reason")
+    return _records(spark, tables_dir).where(F.col("reason").isNull()).drop("reason")
 
 
 def alert_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``envelope_id, record_index, reason`` of every record not rendered."""
-    bad = _decoded(spark, tables_dir).where(F.col("status") != OK).select(
-        "envelope_id", "record_index", F.col("status").alias("reason"))
-    unusable = _fields(spark, tables_dir).where(F.col("reason").isNotNull()).select("envelope_id", "record_index", "reason")
-    return bad.unionByName(unusable)
+    return _records(spark, tables_dir).where(F.col("reason").isNotNull()).select("envelope_id", "record_index", "reason")
 
 
 def breach_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,21 +73,21 @@ def send_notifications(spark: SparkSession, tables_dir: str, publish: Publisher
                        notified_at: dt.datetime = NOTIFIED_AT, work_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decode, render and publish every usable alert, one call each.
 
-    Returns (notifications, receipts, rejects). The rendered notifications
-    are written once under ``work_dir`` and published from there; receipts
-    and rejects are written once too and read back, since every evaluation
-    of the publishing plan would publish again. Without a target nothing is
-    sent: the call fails before the job starts.
+    Returns (notifications, receipts, rejects). One pass decodes the envelopes
+    and writes accepted and rejected records side by side under ``work_dir``.
+    Notifications are published from there; receipts are written once too and
+    read back, since every evaluation of the publishing plan would publish
+    again. Without a target nothing is sent: the call fails before the job starts.
     """
     if publish is None:
         raise ValueError("no notification target configured")
     work_dir = work_dir or new_work_dir(spark, "notify")
-    rendered = N.render(alert_defaults(spark, tables_dir), notified_at).select(*notification_columns())
-    rendered.write.mode("overwrite").parquet(f"{work_dir}/notifications")
-    notifications = spark.read.parquet(f"{work_dir}/notifications")
+    rendered = N.render(_records(spark, tables_dir), notified_at).select(*notification_columns(), "reason", F.col("reason").isNull().alias("accepted"))
+    rendered.write.mode("overwrite").partitionBy("accepted").parquet(f"{work_dir}/records")
+    records = spark.read.schema(rendered.schema).parquet(f"{work_dir}/records")
+    notifications = records.where("accepted").drop("reason", "accepted")
     publish_each(notifications, publish).write.mode("overwrite").parquet(f"{work_dir}/receipts")
-    alert_rejects(spark, tables_dir).write.mode("overwrite").parquet(f"{work_dir}/rejects")
-    return notifications, spark.read.parquet(f"{work_dir}/receipts"), spark.read.parquet(f"{work_dir}/rejects")
+    return notifications, spark.read.parquet(f"{work_dir}/receipts"), records.where("not accepted").select("envelope_id", "record_index", "reason")
 
 
 def notify_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
