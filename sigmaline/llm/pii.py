@@ -47,9 +47,9 @@ _DIFFERENT_DIGITS = 3
 
 _AT = r"(?:\s*[\[({<]\s*(?:at|@|a|arroba|arobase)\s*[\])}>]\s*|\s+(?:at|arroba|arobase)\s+|\s+@\s+)"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.|punkt|punto|point)\s*[\])}>]\s*|\s+(?:dot|punkt|punto|point)\s+)"
-_NAME = r"[A-Za-z0-9_%+-]+"
+_NAME = r"[A-Za-z0-9_%+-]++"
 _ADDRESS = re.compile(
-    rf"(?<![\w.])(?:{_NAME}(?:\.|{_DOT}))*{_NAME}(?:@|{_AT})(?:[A-Za-z0-9-]+(?:\.|{_DOT}))+[A-Za-z]{{2,}}(?!\w)", re.I)
+    rf"(?<![\w.%+-])(?:{_NAME}(?:\.|{_DOT}))*{_NAME}(?:@|{_AT})(?:[A-Za-z0-9-]++(?:\.|{_DOT}))+[A-Za-z]{{2,}}(?!\w)", re.I)
 _HIDDEN_MARK = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.I)
 _NUMBERS = re.compile(rf"(?<!\w)[0-9]{{1,3}}(?:(?:\.|{_DOT})[0-9]{{1,3}}){{3}}(?!\w)", re.I)
 _DOT_WORDS = {"dot", "punkt", "punto", "point"}

@@ -46,7 +46,7 @@ _PIECE = re.compile(rf"[\w.\-{re.escape(_EDGE)}]+")
 _SAME = re.compile(r"(.)\1*", re.S)
 _SPACED = re.compile(r"(?<!\w)(?:[^\W_]|[@$!|+€])(?:[ .\-_*]{1,2}(?:[^\W_]|[@$!|+€])){2,}(?!\w)")
 _SEPARATED = re.compile(r"[.\-_*](?:[^\W_]|[@$!|+€])[.\-_*]")
-_REPEATED = re.compile(r"[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
+_REPEATED = re.compile(r"(?<![^\W\d_])[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
 _TRIPLES = [3 * c for c in "abcdefghijklmnopqrstuvwxyzßàáâäåæçèéêëìíîïñòóôöøùúûü"]
 _WORD = re.compile(r"[^\W\d_]+")
 

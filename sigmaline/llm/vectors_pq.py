@@ -90,26 +90,30 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id",
                  group: str = "label") -> DataFrame:
     """``key, n_links, component_id`` for every row.
 
-    Two vectors of one non-null ``group`` are linked if their cosine is
-    ``cosine`` or more. ``component_id`` is the smallest key reachable.
-    Vectors that are null, all zero, of an unusual length, or hold a null or
-    non-finite value link with nothing. Equal vectors are compared once and
+    Two vectors of one non-null ``group`` and of equal length are linked if
+    their cosine is ``cosine`` or more. ``component_id`` is the smallest key
+    reachable. Vectors that are null, all zero, or hold a null or non-finite
+    value link with nothing. Each length has an index of its own. Equal vectors are compared once and
     counted as often as they occur, so a large group of copies costs no more
     than one vector. ``key`` must be an integer.
     """
-    spark = vectors.sparkSession
     whole = F.expr(f"forall(`{vector}`, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(`{vector}`, x -> x <> 0)")
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(group).alias("part"), F.col(vector).alias("point"), whole.alias("whole"))
-    width = rows.where("whole").groupBy(F.size("point").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if width is None:
-        return vectors.select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).cast("long").alias("component_id"))
-    width = width.n
-    usable = F.col("whole") & F.col("part").isNotNull() & (F.size("point") == width)
-    distinct = stash(rows.where(usable).groupBy("part", "point").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
+    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(group).alias("part"), F.col(vector).alias("point"),
+                          F.coalesce(whole & F.col(group).isNotNull(), F.lit(False)).alias("usable"))
+    linked = rows.where("not usable").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    for width, in sorted(rows.where("usable").select(F.size("point")).distinct().collect()):
+        linked = linked.union(_near_of_one_length(rows.where(F.col("usable") & (F.size("point") == width)), width, cosine))
+    return linked.withColumnRenamed("id", key)
+
+
+def _near_of_one_length(rows: DataFrame, width: int, cosine: float) -> DataFrame:
+    """``id, n_links, component_id`` of vectors that all have ``width`` values."""
+    spark = rows.sparkSession
+    distinct = stash(rows.groupBy("part", "point").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
 
     total = distinct.count()
     sample = bounded_sample(distinct.select("id", "point"), TRAINING_ROWS, "id").orderBy("id").toArrow()["point"].combine_chunks()
-    model = spark.sparkContext.broadcast(ProductQuantiser(_unit(np.asarray(sample.flatten()), width), min(TRAINING_ROWS // 20, 1 + int(total ** 0.5) // 20)) if total else None)
+    model = spark.sparkContext.broadcast(ProductQuantiser(_unit(np.asarray(sample.flatten()), width), min(TRAINING_ROWS // 20, 1 + int(total ** 0.5) // 20)))
     reach = float(np.sqrt(2 - 2 * cosine))
     stored_as = np.dtype({"float": "f4", "double": "f8"}[distinct.schema["point"].dataType.elementType.simpleString()])
 
@@ -131,9 +135,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id",
     classes = (distinct.join(counts, "id", "left").join(joined, "id", "left")
                .select("part", "point", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                        F.coalesce("component", "id").alias("component_id")))
-    linked = rows.where(usable).join(classes, ["part", "point"]).select("id", "n_links", "component_id")
-    alone = rows.where(~F.coalesce(usable, F.lit(False))).select("id", F.lit(0).cast("long"), "id")
-    return linked.union(alone).withColumnRenamed("id", key)
+    return rows.join(classes, ["part", "point"]).select("id", "n_links", "component_id")
 
 
 def _file(batches, model: ProductQuantiser, width: int, reach: float):

@@ -179,6 +179,21 @@ def test_at_in_ordinary_prose(text):
     assert pii.personal_data(text) == ([], [])
 
 
+@pytest.mark.parametrize("text", [
+    "(at) " + "-" * 1_000_000, "(at) [dot] " + "a" * 1_000_000, "(at) " + "a-." * 300_000, "one (at) " + "a@-" * 300_000, "(dot) @ " + "1" * 1_000_000])
+def test_long_runs_take_little_time(text):
+    start = time.perf_counter()
+    pii.personal_data(text)
+    assert time.perf_counter() - start < 20
+
+
+def test_long_words_take_little_time():
+    model = toxicity.ToxicityModel(np.ones(toxicity.CELLS, np.int64), {"clown": 0.9}, 0.0)
+    start = time.perf_counter()
+    model.score("sooo " + "ab" * 500_000)
+    assert time.perf_counter() - start < 20
+
+
 def test_ordinary_text_holds_no_personal_data():
     for text in (None, "", "meet me at noon, the dot on it", "un un un un un un un un un", "version 1.2.3", "300.1.1.1"):
         assert pii.personal_data(text) == ([], [])
@@ -327,6 +342,18 @@ def test_words_side_by_side_in_spaced_out_text(insult_model, text, found):
     assert insult_model.restored(text) >= found
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for width, count in ((4, 60), (5, 30), (1, 3)):
+        rows += [(len(rows) + k, p.tolist(), 0) for k, p in enumerate(rng.normal(size=(count, width)) * 0.2 + 1)]
+    found = {r.vec_id: r for r in vectors_pq.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    for i, p, _ in rows:
+        cosines = {j: np.dot(p, q) / np.linalg.norm(p) / np.linalg.norm(q) for j, q, _ in rows if len(q) == len(p) and j != i}
+        assert found[i].n_links == sum(c >= 0.98 for c in cosines.values())
+    assert [found[i].component_id for i in (90, 91, 92)] == [90] * 3
+
+
 def test_languages_on_held_out_texts(spark):
     tongues = {"xx": "tala mira sono vela".split(), "yy": "krug brant schol dwerf".split()}
     rows = [(i, " ".join(random.Random(i).choices(tongues[k], k=12)), k) for i, k in enumerate(["xx", "yy"] * 60)]
