@@ -22,15 +22,20 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+# Bytes of files that one micro-batch takes, but for the last file.
+BATCH_BYTES = 1 << 30
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stored table as a streaming source of Parquet files.
 
     File streams watch a folder: a table stored as a folder is watched as
     it is, a table stored as one file is picked out of its parent folder by
-    name, so later files of the same name pattern are picked up too.
+    name, so later files of the same name pattern are picked up too. A
+    backlog is worked off in batches of about ``batch_bytes``.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir.rstrip("/"))
