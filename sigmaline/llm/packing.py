@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from sigmaline.llm.textmap import slices
 
 # Text tokenized at a time; each distinct word in it is encoded once.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 6_000_000
 
 # Punctuation that may close a word; it makes a token apart from the letters before it.
 CLOSING = "!#$%&()*+,-./:;?@[]_|\""
@@ -107,7 +107,10 @@ class WordTokenizer:
         used = segments[spot].ravel()
         sizes = counts[used]
         before = np.cumsum(sizes)
-        tokens = flat[np.repeat(first[used] - before + sizes, sizes) + np.arange(before[-1] if len(before) else 0)]
+        # 32-bit places, changed where they stand: this is the largest array of all.
+        place = np.repeat((first[used] - before + sizes).astype(np.int32), sizes)
+        place += np.arange(len(place), dtype=np.int32)
+        tokens = flat[place]
         ends = 2 * (split.offsets.to_numpy()[1:].astype(np.int64) - split.offsets[0].as_py())
         return tokens, np.r_[0, before][ends]
 
@@ -152,6 +155,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_length: int = 2048,
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(owner, pa.int32())), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
                      pa.array(ids, pa.binary()), pa.array(totals[owner], pa.int64())], schema=schema)
+        # The worker serves other tasks next; it need not hold on to this one's memory.
+        pa.default_memory_pool().release_unused()
 
     return (rows.mapInArrow(run, fields)
             .withColumn("sequence_id", F.monotonically_increasing_id())

@@ -24,7 +24,7 @@ from sigmaline.llm.packing import WordTokenizer
 from sigmaline.llm.textmap import slices
 
 # Text tokenized at a time, and documents between two entries of a row index.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 6_000_000
 INDEX_ROWS = 1_000
 
 TOKENS, PARTS = "tokens", "parts"
@@ -59,6 +59,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                      pa.array(ends - starts), pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(tokens)).cast(schema.field(4).type)],
                     schema=schema)
                 at += int(ends[-1])
+        pa.default_memory_pool().release_unused()
 
     # The second column splits a key that many documents share.
     order = [F.col(key), F.xxhash64("text")]
