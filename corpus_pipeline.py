@@ -24,25 +24,28 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return factorisation.keep_good(docs, quality_model(spark, tables_dir, docs), QUALITY_THRESHOLD)
 
 
-def _with_row_key(docs: DataFrame, purpose: str) -> DataFrame:
-    """``docs`` with a stored number for each row, as ids may be null or repeated."""
-    return stash(docs.withColumn("row_key", F.monotonically_increasing_id()), purpose)
+def _with_row_key(docs: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """``docs`` with a stored number for each row, as ids may be null or repeated, and that column's name."""
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    return stash(docs.withColumn(key, F.monotonically_increasing_id()), purpose), key
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id, rows without one last."""
-    rows = _with_row_key(docs, "keyed")
-    groups = simhash.near_duplicate_groups(rows, key="row_key").select("row_key", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
+    rows, key = _with_row_key(docs, "keyed")
+    groups = simhash.near_duplicate_groups(rows, key=key).select(key, "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
+    kept = rows.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select(F.col("first")[key].alias(key)), key, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats the benchmark."""
-    rows = _with_row_key(docs, "numbered")
-    hits = fmindex.benchmark_hits(rows, read_table(spark, tables_dir, "benchmark"), key="row_key")
-    return rows.join(hits.where(fmindex.is_contaminated()).select("row_key"), "row_key", "left_anti").select(docs.columns)
+    rows, key = _with_row_key(docs, "numbered")
+    hits = fmindex.benchmark_hits(rows, read_table(spark, tables_dir, "benchmark"), key=key)
+    return rows.join(hits.where(fmindex.is_contaminated()).select(key), key, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
