@@ -508,10 +508,10 @@ _MESSAGE = f"""concat_ws(chr(10),
     'Control chart alert',
     'Type: ' || AnomalyType,
     'Detail: ' || CASE WHEN MeasuredValue > UpperLimit
-                       THEN 'above upper limit (value ' || {_two('MeasuredValue')} || ' > upper ' || {_two('UpperLimit')} || ')'
+                       THEN {_two('MeasuredValue')} || ' is above the limit of ' || {_two('UpperLimit')}
                        WHEN MeasuredValue < LowerLimit
-                       THEN 'below lower limit (value ' || {_two('MeasuredValue')} || ' < lower ' || {_two('LowerLimit')} || ')'
-                       ELSE 'within limits but flagged' END,
+                       THEN {_two('MeasuredValue')} || ' is below the limit of ' || {_two('LowerLimit')}
+                       ELSE 'in range, yet it was flagged' END,
     'Product: ' || ProductId,
     'Time: ' || TargetTime,
     'Value: ' || {_two('MeasuredValue')},

@@ -69,7 +69,7 @@ def test_direction_and_message(spark):
     assert a.subject.endswith("B205") and empty.subject.endswith("unknown")
     assert a.message.split("\n")[1:] == [
         "Type: Provisional",
-        "Detail: above upper limit (value 51.60 > upper 51.50)",
+        "Detail: 51.60 is above the limit of 51.50",
         "Product: B205",
         "Time: 2026-02-17 12:00:46",
         "Value: 51.60",
@@ -78,7 +78,7 @@ def test_direction_and_message(spark):
         "Baseline date: 2026-02-17",
         "Sent at: 2026-04-13 09:00:00",
     ]
-    assert "within limits but flagged" in empty.message
+    assert "in range, yet it was flagged" in empty.message
 
 
 def test_rounding_half_up_in_messages(spark):

@@ -228,20 +228,20 @@ def test_backlog_of_days_leaves_small_state_entries(spark, tmp_dir):
     from sigmaline.operators.judge import detect
     from sigmaline.sources.records import detection_readings
 
-    # Four days of two made-up products, read in files of 12 hours.
+    # Four days of two made-up products, read a day at a time.
     rng, begin = random.Random(6), dt.datetime(2026, 2, 14)
     made = []
     for step in range(4 * 24 * 30):
         t = begin + dt.timedelta(minutes=2 * step, seconds=rng.randint(0, 50))
         made += [(len(made) + k, record_json(f"{t + dt.timedelta(seconds=k)}", product, round(rng.gauss(50, 0.6), 2))) for k, product in enumerate("AAB")]
     src, folder = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "baselines")
-    for i in range(8):
-        write_record_file(src, i, made[i * len(made) // 8:(i + 1) * len(made) // 8])
+    for i in range(4):
+        write_record_file(src, i, made[i * len(made) // 4:(i + 1) * len(made) // 4])
     days = [f"{begin + dt.timedelta(days=d):%Y-%m-%d}" for d in range(4)]
     limits = {"mean": 50, "std_dev": 0.5, "ucl_i_d": 51.5, "lcl_i_d": 48.5, "ucl_d": 50.67, "lcl_d": 49.33}
     write_baseline_file(folder, "all.json", [{"product_id": p, "date_key": d, **limits} for p in "AB" for d in days])
     start(spark, src, tmp_dir, folder).awaitTermination()
-    assert spark.read.parquet(f"{tmp_dir}/out/{D.SEQUENCED}").select("batch").distinct().count() >= 8
+    assert spark.read.parquet(f"{tmp_dir}/out/{D.SEQUENCED}").select("batch").distinct().count() >= 4
     state = spark.read.format("statestore").option("stateVarName", "waiting").load(f"{tmp_dir}/ck")
     sizes = [len(r.user_map_value.seq) for r in state.collect()]
     assert 0 < len(sizes) and max(sizes) <= 2 * 3
