@@ -158,3 +158,17 @@ def test_calls_hold_at_most_500(spark):
     receipts = deliver_in_chunks(df, refuse_with_size, max_attempts=1, sleep=lambda s: None).collect()
     # every record's error names the size of the call that carried it
     assert Counter(r.last_error for r in receipts) == {"500": 1000, "201": 201}
+
+
+def test_other_chunks_are_sent_while_one_waits(spark):
+    df = spark.range(30).withColumnRenamed("id", "seq").coalesce(1)
+    calls = []
+
+    def refuse_first_attempts(c, attempt):
+        calls.append(attempt)
+        return [str(len(calls)) if attempt == 1 else None] * len(c)
+
+    receipts = deliver_in_chunks(df, refuse_first_attempts, batch_size=10, base_delay=2.0, max_in_flight=1).collect()
+    assert {(r.status, r.attempts) for r in receipts} == {("delivered", 2)}
+    # every record's error is the number of the call that refused it: no chunk was kept back by another's wait
+    assert Counter(r.last_error for r in receipts) == {"1": 10, "2": 10, "3": 10}
