@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sigmaline.operators import judge as J
 from sigmaline.plans import common, streams
-from sigmaline.sources.lake import scan_event_window, scan_lake
+from sigmaline.sources.lake import archive_batch, scan_event_window, scan_lake
 from sigmaline.sources.limits import read_baseline_days, read_baseline_files
 from sigmaline.sources.records import detection_readings
 from sigmaline.streaming.line import days_to_publish
@@ -90,3 +90,24 @@ def test_days_whose_midnight_is_still_to_come_are_published_again():
     arrival = dt.datetime(2026, 3, 2, 23, 59)
     assert days_to_publish(["2026-03-02"], {"2026-03-02", "2026-03-03"}, arrival) == ["2026-03-03"]
     assert days_to_publish(["2026-03-04"], {"2026-03-02"}, None) == ["2026-03-04"]
+
+
+def test_no_single_task_aggregates_a_whole_batch_for_the_index(spark, tmp_dir):
+    # Adaptive execution is off in a stream with state.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+    before = {name: spark.conf.get(name) for name in settings}
+    write_arrivals(f"{tmp_dir}/records", 0, [(i, f"2026-03-01 {i:02d}:00:01", f"2026-03-01 {i:02d}:00:00", 50.0) for i in range(20)])
+    tracker = spark.sparkContext.statusTracker()
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup("archive", "a batch for the lake")
+        archive_batch(spark.read.parquet(f"{tmp_dir}/records"), f"{tmp_dir}/lake")
+        stages = [stage for job in tracker.getJobIdsForGroup("archive") for stage in tracker.getJobInfo(job).stageIds]
+        assert 7 in [tracker.getStageInfo(stage).numTasks for stage in stages]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    index = spark.read.parquet(f"{tmp_dir}/lake/_event_times")
+    assert index.count() == 20 and len(index.inputFiles()) == 1
